@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from projectlens.operators import analytics as an
 from projectlens.operators import progress as prog
 from projectlens.operators import reports as rep
 from projectlens.sources.tables import load_tables
@@ -93,3 +94,65 @@ def stale_progress_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def projects_without_tasks(spark: SparkSession, base_dir: str) -> DataFrame:
     return prog.projects_without_tasks(_tables(spark, base_dir))
+
+
+# ---- summaries
+
+def requirement_budget(spark: SparkSession, base_dir: str) -> DataFrame:
+    return an.requirement_budget(_tables(spark, base_dir))
+
+
+def customer_portfolio(spark: SparkSession, base_dir: str) -> DataFrame:
+    return an.customer_portfolio(_tables(spark, base_dir))
+
+
+def customers_without_projects(spark: SparkSession, base_dir: str) -> DataFrame:
+    return an.customers_without_projects(_tables(spark, base_dir))
+
+
+def employee_workload(spark: SparkSession, base_dir: str) -> DataFrame:
+    return an.employee_workload(_tables(spark, base_dir))
+
+
+def manager_span(spark: SparkSession, base_dir: str) -> DataFrame:
+    return an.manager_span(_tables(spark, base_dir))
+
+
+def department_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    return an.department_activity(_tables(spark, base_dir))
+
+
+def late_tasks_by_company(spark: SparkSession, base_dir: str) -> DataFrame:
+    return an.late_tasks_by_company(_tables(spark, base_dir))
+
+
+def overdue_open_tasks(spark: SparkSession, base_dir: str) -> DataFrame:
+    return an.overdue_open_tasks(_tables(spark, base_dir))
+
+
+def task_duration_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    return an.task_duration_stats(_tables(spark, base_dir))
+
+
+def monthly_completions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return an.monthly_completions(_tables(spark, base_dir))
+
+
+def project_staffing(spark: SparkSession, base_dir: str) -> DataFrame:
+    return an.project_staffing(_tables(spark, base_dir))
+
+
+def top_projects_per_company(spark: SparkSession, base_dir: str) -> DataFrame:
+    return an.top_projects_per_company(_tables(spark, base_dir))
+
+
+def approx_company_project_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return an.approx_company_project_counts(_tables(spark, base_dir))
+
+
+def approx_task_duration_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return an.approx_task_duration_quantiles(_tables(spark, base_dir))
+
+
+def approx_active_employees_per_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    return an.approx_active_employees_per_month(_tables(spark, base_dir))
