@@ -11,8 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from projectlens.operators import analytics as an
+from projectlens.operators import changes as ch
 from projectlens.operators import progress as prog
+from projectlens.operators import quality as qa
 from projectlens.operators import reports as rep
+from projectlens.plans import loads
+from projectlens.session import new_run_dir
+from projectlens.sources import tables as src
 from projectlens.sources.tables import load_tables
 
 
@@ -156,3 +161,95 @@ def approx_task_duration_quantiles(spark: SparkSession, base_dir: str) -> DataFr
 
 def approx_active_employees_per_month(spark: SparkSession, base_dir: str) -> DataFrame:
     return an.approx_active_employees_per_month(_tables(spark, base_dir))
+
+
+# ---- integrity rules
+
+def check_not_null(spark: SparkSession, base_dir: str) -> DataFrame:
+    return qa.check_not_null(_tables(spark, base_dir))
+
+
+def check_primary_key(spark: SparkSession, base_dir: str) -> DataFrame:
+    return qa.check_primary_key(_tables(spark, base_dir))
+
+
+def check_unique(spark: SparkSession, base_dir: str) -> DataFrame:
+    return qa.check_unique(_tables(spark, base_dir))
+
+
+def check_foreign_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    return qa.check_foreign_keys(_tables(spark, base_dir))
+
+
+def check_domain(spark: SparkSession, base_dir: str) -> DataFrame:
+    return qa.check_domain(_tables(spark, base_dir))
+
+
+def check_length(spark: SparkSession, base_dir: str) -> DataFrame:
+    return qa.check_length(_tables(spark, base_dir))
+
+
+def check_delete_restrict(spark: SparkSession, base_dir: str) -> DataFrame:
+    return qa.check_delete_restrict(_tables(spark, base_dir))
+
+
+def validate_all_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    return loads.validate_all_tables(_tables(spark, base_dir), new_run_dir(spark, "violations"))
+
+
+# ---- scans and loads
+
+def table_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+    return src.table_scan(spark, base_dir)
+
+
+def rebuild_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    return loads.rebuild_tables(_tables(spark, base_dir), new_run_dir(spark, "rebuild"))
+
+
+def refresh_derived_columns(spark: SparkSession, base_dir: str) -> DataFrame:
+    return loads.refresh_derived_columns(_tables(spark, base_dir), new_run_dir(spark, "refresh"))
+
+
+def keyed_update(spark: SparkSession, base_dir: str) -> DataFrame:
+    return loads.keyed_update(_tables(spark, base_dir), new_run_dir(spark, "project"))
+
+
+# ---- change feed
+
+def _changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return src.read_task_changes(spark, base_dir)
+
+
+def apply_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return loads.apply_changes_snapshot(_tables(spark, base_dir), _changes(spark, base_dir),
+                                        new_run_dir(spark, "task"))
+
+
+def progress_incremental(spark: SparkSession, base_dir: str) -> DataFrame:
+    return loads.progress_incremental_snapshot(_tables(spark, base_dir), _changes(spark, base_dir),
+                                               new_run_dir(spark, "project"))
+
+
+def progress_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ch.progress_as_of(_tables(spark, base_dir), _changes(spark, base_dir))
+
+
+def snapshot_diff(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ch.snapshot_diff(_tables(spark, base_dir).task, _changes(spark, base_dir))
+
+
+def change_feed_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ch.change_feed_dedup(_changes(spark, base_dir))
+
+
+def task_change_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ch.task_change_history(_changes(spark, base_dir))
+
+
+def task_moves(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ch.task_moves(_changes(spark, base_dir))
+
+
+def daily_change_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ch.daily_change_counts(_changes(spark, base_dir))
