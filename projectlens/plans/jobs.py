@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from projectlens.operators import analytics as an
 from projectlens.operators import changes as ch
 from projectlens.operators import progress as prog
+from projectlens.operators import org
 from projectlens.operators import quality as qa
 from projectlens.operators import reports as rep
 from projectlens.plans import loads
@@ -253,3 +254,21 @@ def task_moves(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def daily_change_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return ch.daily_change_counts(_changes(spark, base_dir))
+
+
+# ---- reporting graph
+
+def manager_chain_closure(spark: SparkSession, base_dir: str) -> DataFrame:
+    return org.manager_chain_closure(_tables(spark, base_dir))
+
+
+def manager_cycles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return org.manager_cycles(_tables(spark, base_dir))
+
+
+def org_depth(spark: SparkSession, base_dir: str) -> DataFrame:
+    return org.org_depth(_tables(spark, base_dir))
+
+
+def org_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+    return org.org_rollup(_tables(spark, base_dir))
