@@ -10,12 +10,11 @@ round; the driver only compares two counts per round.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from projectlens.model import Tables
-from projectlens.session import checkpoint_root
+from projectlens.session import checkpointed
 
 
 def reporting_edges(employee: DataFrame) -> DataFrame:
@@ -26,20 +25,6 @@ def reporting_edges(employee: DataFrame) -> DataFrame:
             .join(ids, "m", "left_semi").select("e", "m"))
 
 
-def _cut(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` into the reliable checkpoint folder and cut its lineage.
-
-    The frame is cached while it is checkpointed so that the checkpoint write
-    reuses the computed rows instead of evaluating the plan a second time.
-    """
-    checkpoint_root(df.sparkSession)
-    df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return df.checkpoint(eager=True)
-    finally:
-        df.unpersist()
-
-
 def _union_all(frames: list[DataFrame]) -> DataFrame:
     out = frames[0]
     for f in frames[1:]:
@@ -57,14 +42,14 @@ def chain_closure(employee: DataFrame, max_rounds: int | None = None) -> DataFra
     most 2**k steps. The walk stops at the first round that adds no pair,
     after about log2(longest chain) rounds.
     """
-    pairs = _cut(reporting_edges(employee).withColumn("depth", F.lit(1)))
+    pairs = checkpointed(reporting_edges(employee).withColumn("depth", F.lit(1)))
     rounds = 0
     while max_rounds is None or rounds < max_rounds:
         rounds += 1
         left = pairs.select("e", F.col("m").alias("mid"), F.col("depth").alias("d1"))
         right = pairs.select(F.col("e").alias("mid"), "m", F.col("depth").alias("d2"))
         composed = left.join(right, "mid").select("e", "m", (F.col("d1") + F.col("d2")).alias("depth"))
-        merged = _cut(pairs.unionByName(composed).groupBy("e", "m").agg(F.min("depth").alias("depth")))
+        merged = checkpointed(pairs.unionByName(composed).groupBy("e", "m").agg(F.min("depth").alias("depth")))
         grew = merged.count() > pairs.count()
         pairs = merged
         if not grew:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from projectlens.operators import analytics as an
 from projectlens.operators import changes as ch
+from projectlens.operators import intake as intake_ops
 from projectlens.operators import progress as prog
 from projectlens.operators import org
 from projectlens.operators import quality as qa
@@ -272,3 +273,23 @@ def org_depth(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def org_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     return org.org_rollup(_tables(spark, base_dir))
+
+
+# ---- raw task intake
+
+def _intake(spark: SparkSession, base_dir: str) -> DataFrame:
+    return src.read_task_intake(spark, base_dir)
+
+
+def conform_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    return intake_ops.conform_rows(_intake(spark, base_dir))
+
+
+def quarantine_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    return loads.quarantine_load(_tables(spark, base_dir), _intake(spark, base_dir),
+                                 new_run_dir(spark, "quarantine-load"))
+
+
+def validated_append(spark: SparkSession, base_dir: str) -> DataFrame:
+    return loads.validated_append(_tables(spark, base_dir), _intake(spark, base_dir),
+                                  new_run_dir(spark, "validated-append"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from projectlens.model import LOAD_ORDER, Tables
 from projectlens.operators import changes as ch
+from projectlens.operators import intake as intake_ops
 from projectlens.operators import quality as qa
 from projectlens.operators.progress import DEFAULT_AS_OF, project_progress, with_age, with_progress
 from projectlens.sources.tables import write_snapshot
@@ -131,3 +132,65 @@ def apply_changes_snapshot(t: Tables, changes: DataFrame, out_path: str) -> Data
 def progress_incremental_snapshot(t: Tables, changes: DataFrame, out_path: str) -> DataFrame:
     """Write the project table with touched projects' progress recomputed."""
     return write_and_read(ch.progress_incremental(t, changes), out_path)
+
+
+def _append_batches(df: DataFrame, path: str) -> None:
+    """Write rows partitioned by batch_id, replacing only the batches present.
+
+    Rerunning a load rewrites the same batch partitions instead of appending
+    them a second time.
+    """
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch_id").parquet(path))
+
+
+def quarantine_load(t: Tables, intake: DataFrame, out_dir: str) -> DataFrame:
+    """Load raw task lines one by one.
+
+    Clean lines are written, typed, to ``out_dir/task`` (new rows only; the
+    existing task table is not touched); failing lines go raw with their
+    reasons to ``out_dir/quarantine``. Returns one row per distinct line.
+    """
+    base = out_dir.rstrip("/")
+    outcome = intake_ops.quarantine_outcome(t, intake).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        loaded = outcome.filter("loaded")
+        _append_batches(intake_ops.typed_task_rows(loaded, keep=("batch_id",)), f"{base}/task")
+        raw = intake_ops.distinct_lines(intake)
+        failed = (outcome.filter(~F.col("loaded")).select("batch_id", "line_no", "reasons")
+                  .join(raw, ["batch_id", "line_no"]))
+        _append_batches(failed, f"{base}/quarantine")
+        write_snapshot(outcome.select(*intake_ops.QUARANTINE_COLUMNS), f"{base}/outcome")
+    finally:
+        outcome.unpersist()
+    return t.task.sparkSession.read.parquet(f"{base}/outcome")
+
+
+def validated_append(t: Tables, intake: DataFrame, out_dir: str) -> DataFrame:
+    """Append raw task batches, each all-or-nothing, and refresh touched progress.
+
+    Accepted batches' lines are written typed to ``out_dir/task``; the lines
+    of rejected batches go with their reasons to ``out_dir/violations``; the
+    project table with progress recomputed for the projects that accepted
+    lines touch (over existing plus appended tasks) goes to ``out_dir/project``.
+    Returns one row per batch: lines, violations, accepted.
+    """
+    base = out_dir.rstrip("/")
+    lines, batches = intake_ops.batch_outcome(t, intake)
+    lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        accepted = lines.filter(F.col("state") == "accepted")
+        _append_batches(intake_ops.typed_task_rows(accepted, keep=("batch_id",)), f"{base}/task")
+        rejected = (lines.filter(F.col("state") == "rejected").filter("fails")
+                    .select("batch_id", "line_no", "taskno", "reasons"))
+        _append_batches(rejected, f"{base}/violations")
+        new_rows = intake_ops.typed_task_rows(accepted)
+        touched = new_rows.select("pid").distinct()
+        all_tasks = t.task.join(touched, "pid", "left_semi").unionByName(new_rows)
+        refreshed = with_progress(t.project.join(touched, "pid", "left_semi"), all_tasks)
+        untouched = t.project.join(touched, "pid", "left_anti")
+        write_snapshot(untouched.unionByName(refreshed), f"{base}/project")
+        write_snapshot(batches, f"{base}/batches")
+    finally:
+        lines.unpersist()
+    return t.task.sparkSession.read.parquet(f"{base}/batches")
