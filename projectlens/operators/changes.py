@@ -232,3 +232,24 @@ SELECT coalesce(a.taskno, b.taskno) AS taskno,
 FROM a FULL OUTER JOIN b ON a.taskno = b.taskno
 WHERE a.rows IS DISTINCT FROM b.rows
 """
+
+PROGRESS_STREAM_SQL = f"WITH {_latest_cte()}, {_PROGRESS_OVER_NEW}\nSELECT pid, CAST(total AS BIGINT) AS total, " \
+    "CAST(completed AS BIGINT) AS completed, progress FROM fresh"
+
+STATUS_COUNT_STREAM_SQL = f"WITH {_latest_cte()}\nSELECT status, CAST(count(*) AS BIGINT) AS tasks FROM new_task GROUP BY status"
+
+OVERTIME_STREAM_SQL = f"""WITH {_latest_cte()}
+SELECT t.taskno, t.pid, t.finishtime, p.end_date
+FROM new_task t JOIN pm_project p ON t.pid = p.pid
+WHERE NOT coalesce(t.finishtime <= p.end_date, false)
+"""
+
+COMPANY_SUMMARY_STREAM_SQL = f"""WITH {_latest_cte()}
+SELECT c.cid AS comid, c.c_name AS comname, CAST(count(DISTINCT p.pid) AS INTEGER) AS projectcounting,
+       CAST(coalesce(sum(p.cost), 0) AS DECIMAL(19,2)) AS totalcost
+FROM pm_company c LEFT JOIN pm_department d ON c.cid = d.cid
+LEFT JOIN pm_employee e ON d.did = e.did
+LEFT JOIN new_task t ON e.eid = t.eid
+LEFT JOIN pm_project p ON t.pid = p.pid
+GROUP BY c.cid, c.c_name
+"""

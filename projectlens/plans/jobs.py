@@ -19,6 +19,8 @@ from projectlens.operators import quality as qa
 from projectlens.operators import reports as rep
 from projectlens.plans import loads
 from projectlens.session import new_run_dir
+from projectlens.streaming import task_stream as stream
+from projectlens.streaming import views
 from projectlens.sources import tables as src
 from projectlens.sources.tables import load_tables
 
@@ -293,3 +295,34 @@ def quarantine_load(spark: SparkSession, base_dir: str) -> DataFrame:
 def validated_append(spark: SparkSession, base_dir: str) -> DataFrame:
     return loads.validated_append(_tables(spark, base_dir), _intake(spark, base_dir),
                                   new_run_dir(spark, "validated-append"))
+
+
+# ---- streams over the change feed
+
+def _change_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    return stream.read_change_stream(spark, src.table_path(base_dir, "pm_task_changes"))
+
+
+def _run_view(spark: SparkSession, base_dir: str, name: str, make_view) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return views.run_view(spark, t, _change_stream(spark, base_dir), new_run_dir(spark, name), make_view(t))
+
+
+def apply_changes_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _run_view(spark, base_dir, "task-stream", lambda t: views.task_rows_view())
+
+
+def progress_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _run_view(spark, base_dir, "progress-stream", views.progress_view)
+
+
+def status_count_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _run_view(spark, base_dir, "status-stream", lambda t: views.status_count_view())
+
+
+def overtime_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _run_view(spark, base_dir, "overtime-stream", views.overtime_view)
+
+
+def company_summary_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _run_view(spark, base_dir, "company-stream", views.company_summary_view)

@@ -1,0 +1,60 @@
+"""The task-derived views kept current by the change stream.
+
+Each view is the batch computation over the current task table, plus a rule
+saying which view keys a task row feeds, so a micro-batch refreshes only
+the view rows its changes touch.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from projectlens.functions.expressions import deadline_label, OVER_TIME
+from projectlens.model import Tables
+from projectlens.operators.changes import TASK_COLUMNS
+from projectlens.operators.progress import project_progress
+from projectlens.operators.reports import company_summary
+from projectlens.streaming.task_stream import View, consume
+
+
+def task_rows_view() -> View:
+    """The task table itself: per batch, the current rows of the changed task numbers."""
+    return View(compute=lambda tasks: tasks.select(*TASK_COLUMNS),
+                keys=lambda rows: rows.select("taskno"), key_columns=("taskno",))
+
+
+def progress_view(t: Tables) -> View:
+    return View(compute=lambda tasks: project_progress(t.replace(task=tasks)),
+                keys=lambda rows: rows.select("pid"), key_columns=("pid",))
+
+
+def status_count_view() -> View:
+    return View(compute=lambda tasks: tasks.groupBy("status").agg(F.count(F.lit(1)).alias("tasks")),
+                keys=lambda rows: rows.select("status"), key_columns=("status",))
+
+
+def late_tasks(tasks: DataFrame, project: DataFrame) -> DataFrame:
+    """(task row, project row) pairs on pid that are late: not finished by the end date."""
+    pairs = tasks.select("taskno", "pid", "finishtime").join(project.select("pid", "end_date"), "pid")
+    return (pairs.filter(deadline_label(F.col("finishtime"), F.col("end_date")) == F.lit(OVER_TIME))
+            .select("taskno", "pid", "finishtime", "end_date"))
+
+
+def overtime_view(t: Tables) -> View:
+    return View(compute=lambda tasks: late_tasks(tasks, t.project),
+                keys=lambda rows: rows.select("taskno"), key_columns=("taskno",))
+
+
+def company_summary_view(t: Tables) -> View:
+    def companies_of(rows: DataFrame) -> DataFrame:
+        return (rows.select("eid").join(t.employee.select("eid", "did"), "eid")
+                .join(t.department.select("did", "cid"), "did").select(F.col("cid").alias("comid")))
+    return View(compute=lambda tasks: company_summary(t.replace(task=tasks)),
+                keys=companies_of, key_columns=("comid",))
+
+
+def run_view(spark: SparkSession, t: Tables, changes: DataFrame, state_dir: str, view: View) -> DataFrame:
+    """Consume the change stream into ``state_dir`` and return the view's final state."""
+    tasks = consume(spark, t.task, changes, state_dir, view)
+    return view.compute(tasks)
