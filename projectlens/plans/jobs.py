@@ -17,9 +17,11 @@ from projectlens.operators import progress as prog
 from projectlens.operators import org
 from projectlens.operators import quality as qa
 from projectlens.operators import reports as rep
-from projectlens.plans import loads
+from projectlens.operators import search
+from projectlens.plans import loads, sql_functions
 from projectlens.session import new_run_dir
 from projectlens.streaming import task_stream as stream
+from projectlens.streaming import intake_stream as intake_streaming
 from projectlens.streaming import views
 from projectlens.sources import tables as src
 from projectlens.sources.tables import load_tables
@@ -326,3 +328,23 @@ def overtime_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def company_summary_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return _run_view(spark, base_dir, "company-stream", views.company_summary_view)
+
+
+def intake_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    lines = intake_streaming.read_intake_stream(spark, src.table_path(base_dir, "pm_task_intake"))
+    return intake_streaming.consume_intake(spark, t, lines, new_run_dir(spark, "intake-stream"))
+
+
+# ---- search
+
+def entity_search(spark: SparkSession, base_dir: str) -> DataFrame:
+    return search.entity_search(_tables(spark, base_dir), src.read_lookup_requests(spark, base_dir))
+
+
+def batch_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
+    return search.batch_lookup(_tables(spark, base_dir), src.read_lookup_requests(spark, base_dir))
+
+
+def sql_table_functions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sql_functions.function_row_counts(spark, _tables(spark, base_dir))
