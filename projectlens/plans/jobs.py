@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from projectlens.operators import analytics as an
 from projectlens.operators import changes as ch
+from projectlens.operators import forecast
 from projectlens.operators import intake as intake_ops
 from projectlens.operators import progress as prog
 from projectlens.operators import org
@@ -348,3 +349,9 @@ def batch_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sql_table_functions(spark: SparkSession, base_dir: str) -> DataFrame:
     return sql_functions.function_row_counts(spark, _tables(spark, base_dir))
+
+
+# ---- forecasting
+
+def task_overrun_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    return forecast.task_overrun_forecast(_tables(spark, base_dir))
