@@ -16,7 +16,8 @@ from projectlens.model import LOAD_ORDER, Tables
 from projectlens.operators import changes as ch
 from projectlens.operators import intake as intake_ops
 from projectlens.operators import quality as qa
-from projectlens.operators.progress import DEFAULT_AS_OF, project_progress, with_age, with_progress
+from projectlens.operators.progress import (DEFAULT_AS_OF, age_sql_expr, project_progress, with_age,
+                                            with_progress)
 from projectlens.sources.tables import write_snapshot
 
 
@@ -194,3 +195,57 @@ def validated_append(t: Tables, intake: DataFrame, out_dir: str) -> DataFrame:
     finally:
         lines.unpersist()
     return t.task.sparkSession.read.parquet(f"{base}/batches")
+
+
+# ---------------------------------------------------------------- oracle SQL (DuckDB)
+
+_KEYS = {"company": "cid", "department": "did", "customer": "customerid", "requirement": "rid",
+         "project": "pid", "employee": "eid", "task": "taskno"}
+
+TABLE_SCAN_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{n}' AS table_name, CAST(count(*) AS BIGINT) AS row_count, "
+    f"CAST(count(*) FILTER (WHERE {k} IS NULL) AS BIGINT) AS null_keys FROM pm_{n}" for n, k in _KEYS.items())
+
+KEYED_UPDATE_SQL = """
+WITH upd AS (
+  SELECT pid, CAST(CAST((count(*) FILTER (WHERE status = 'Complete') * 20000 + count(*)) // (2 * count(*))
+                        AS DECIMAL(7,0)) * 0.01 AS DECIMAL(5,2)) AS progress
+  FROM pm_task GROUP BY pid
+)
+SELECT p.pid, p.p_name, p.cost, p.rid, p.start_date, p.end_date, coalesce(u.progress, p.progress) AS progress
+FROM pm_project p LEFT JOIN upd u ON u.pid = p.pid
+"""
+
+
+def _rebuild_sql() -> str:
+    rows = "\nUNION ALL\n".join(f"SELECT '{n}' AS table_name, count(*) AS rows_in FROM pm_{n}" for n in _KEYS)
+    return f"""
+WITH v AS ({qa.VALIDATE_ALL_TABLES_SQL}),
+counts AS (SELECT table_name, count(*) AS n FROM v GROUP BY table_name),
+r AS ({rows})
+SELECT r.table_name, CAST(r.rows_in AS BIGINT) AS rows_in, CAST(coalesce(c.n, 0) AS BIGINT) AS violations,
+       (SELECT count(*) FROM v) = 0 AS written
+FROM r LEFT JOIN counts c ON c.table_name = r.table_name
+"""
+
+
+REBUILD_TABLES_SQL = _rebuild_sql()
+
+REFRESH_DERIVED_COLUMNS_SQL = f"""
+WITH derived AS (
+  SELECT pid, CAST(CAST((count(*) FILTER (WHERE status = 'Complete') * 20000 + count(*)) // (2 * count(*))
+                        AS DECIMAL(7,0)) * 0.01 AS DECIMAL(5,2)) AS progress
+  FROM pm_task GROUP BY pid
+)
+SELECT 'customer' AS table_name, CAST(count(*) AS BIGINT) AS rows_written,
+       CAST(count(*) FILTER (WHERE age IS NULL OR age IS DISTINCT FROM {age_sql_expr()}) AS BIGINT) AS changed
+FROM pm_customer
+UNION ALL
+SELECT 'employee', count(*), count(*) FILTER (WHERE age IS NULL OR age IS DISTINCT FROM {age_sql_expr()})
+FROM pm_employee
+UNION ALL
+SELECT 'project', count(*),
+       count(*) FILTER (WHERE p.progress IS NULL
+                        OR p.progress IS DISTINCT FROM coalesce(d.progress, CAST(0 AS DECIMAL(5,2))))
+FROM pm_project p LEFT JOIN derived d ON d.pid = p.pid
+"""
