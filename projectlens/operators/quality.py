@@ -118,9 +118,14 @@ def foreign_key_violations(t: Tables, name: str) -> list[DataFrame]:
     parts = []
     for fk in spec.foreign_keys:
         parent_keys = t.get(fk.parent).select(F.col(fk.parent_column).alias("_ref")).distinct()
+        refs = child.filter(F.col(fk.column).isNotNull()).select(F.col(fk.column).alias("_ref"))
+        # Missing values are found among the distinct references first, so the
+        # child rows are only matched against the (usually tiny) set of
+        # orphan values instead of being shuffled by reference.
+        missing = refs.distinct().join(parent_keys, "_ref", "left_anti")
         orphans = (child.filter(F.col(fk.column).isNotNull())
                    .select(F.col(spec.key).alias("row_key"), F.col(fk.column).alias("_ref"))
-                   .join(parent_keys, "_ref", "left_anti"))
+                   .join(missing, "_ref", "left_semi"))
         parts.append(orphans.select(F.lit(name).alias("table_name"), F.lit("foreign_key").alias("rule"),
                                     F.lit(fk.column).alias("column_name"), "row_key",
                                     F.col("_ref").alias("value")))

@@ -294,7 +294,9 @@ def company_task_roster(t: Tables) -> DataFrame:
     task_cols = [c for c in t.task.columns if c != "eid"]
     rows = (t.company.join(t.department, "cid").join(t.employee, "did").join(t.task, "eid"))
     cols = list(t.company.columns) + ["did", "d_name"] + emp_cols + task_cols
-    return rows.select(*cols).orderBy("cid")
+    # Rows only need to be in company order; the finer sort keys let range
+    # partitioning split a company that holds a large share of the rows.
+    return rows.select(*cols).orderBy("cid", "did", "eid", "taskno")
 
 
 # ---------------------------------------------------------------- oracle SQL (DuckDB)

@@ -75,14 +75,8 @@ def test_batch_lookup_equals_single_calls(spark, sf_tables, report):
     mine = requests.filter((F.col("report") == report) & F.col("identifier").isNotNull()).orderBy("request_id")
     picked = mine.limit(4).collect()
     batch = search.lookup(t, mine.filter(F.col("request_id").isin([r.request_id for r in picked])), report)
-    fn = search._lookup_targets(t)[report][0]
     for r in picked:
-        if report == "timeliness_by_id":
-            single = rep.timeliness(t, "ID", r.identifier)
-        elif report == "timeliness_by_name":
-            single = rep.timeliness(t, "Name", r.identifier)
-        else:
-            single = fn(t, r.identifier)
+        single = search.single_call(t, report, r.identifier)
         got = bag(tuple(x)[2:] for x in batch.filter(F.col("request_id") == r.request_id).collect())
         assert got == bag(single.collect()), (report, r.identifier)
 
@@ -100,3 +94,16 @@ def test_sql_functions_equal_dataframe_api(spark, sf_tables):
         assert bag(spark.sql(f"SELECT * FROM {call}").collect()) == bag(df.collect()), call
     with pytest.raises(Exception):
         spark.sql("SELECT * FROM task_overtime_select('id', 'E7')").collect()
+
+
+def test_batch_lookup_json_rows_equal_single_calls(spark, sf_tables):
+    t, requests = sf_tables
+    picked = (requests.filter(F.col("identifier").isNotNull())
+              .filter(F.col("report").isin("company_summary", "customer_details", "timeliness_by_name"))
+              .orderBy("request_id").limit(6).collect())
+    batch = search.batch_lookup(t, requests.filter(F.col("request_id").isin([r.request_id for r in picked])))
+    for r in picked:
+        single = search.single_call(t, r.report, r.identifier)
+        want = sorted(x.j for x in single.select(F.to_json(F.struct(*single.columns)).alias("j")).collect())
+        got = sorted(x.result for x in batch.filter(F.col("request_id") == r.request_id).collect())
+        assert got == want, (r.report, r.identifier)
