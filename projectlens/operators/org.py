@@ -2,8 +2,8 @@
 
 Edges go from an employee id to its manager's id (when the manager names an
 existing employee). The transitive closure with shortest distances is found
-by path doubling, so the number of rounds grows with the logarithm of the
-longest chain. Each round's result is checkpointed to the shared checkpoint
+by semi-naive path doubling, so the number of rounds grows with the
+logarithm of the longest chain and each round only composes the newest pairs. Each round's result is checkpointed to the shared checkpoint
 folder, which keeps the lineage (and a lost executor's recomputation) to one
 round; the driver only compares two counts per round.
 """
@@ -35,26 +35,31 @@ def _union_all(frames: list[DataFrame]) -> DataFrame:
 def chain_closure(employee: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """All (e, m, depth): m is reachable from e in ``depth`` >= 1 steps, shortest only.
 
-    Path doubling: after round k the table holds every pair whose shortest
-    distance is at most 2**k, with that distance. Composing the table with
-    itself (joined on the middle employee, keeping the minimum summed depth)
-    gives round k + 1, since any shortest path splits into two halves of at
-    most 2**k steps. The walk stops at the first round that adds no pair,
-    after about log2(longest chain) rounds.
+    Semi-naive path doubling. After round k the table (the union of each
+    round's checkpointed new pairs) holds every pair whose
+    shortest distance is at most 2**k, and ``delta`` the pairs first found in
+    round k (distance in (2**(k-1), 2**k]). A pair at distance L in
+    (2**k, 2**(k+1)] splits into a ``delta`` pair of exactly 2**k steps and a
+    known pair of L - 2**k steps, so composing only ``delta`` with the table
+    (joined on the middle employee, minimum summed depth) finds every new pair
+    with its exact distance. The walk stops when a round finds nothing new,
+    after about log2 of the longest chain rounds.
     """
-    pairs = checkpointed(reporting_edges(employee).withColumn("depth", F.lit(1)))
+    delta = checkpointed(reporting_edges(employee).withColumn("depth", F.lit(1)))
+    pieces = [delta]
     rounds = 0
     while max_rounds is None or rounds < max_rounds:
         rounds += 1
-        left = pairs.select("e", F.col("m").alias("mid"), F.col("depth").alias("d1"))
+        pairs = _union_all(pieces)
+        left = delta.select("e", F.col("m").alias("mid"), F.col("depth").alias("d1"))
         right = pairs.select(F.col("e").alias("mid"), "m", F.col("depth").alias("d2"))
-        composed = left.join(right, "mid").select("e", "m", (F.col("d1") + F.col("d2")).alias("depth"))
-        merged = checkpointed(pairs.unionByName(composed).groupBy("e", "m").agg(F.min("depth").alias("depth")))
-        grew = merged.count() > pairs.count()
-        pairs = merged
-        if not grew:
+        composed = (left.join(right, "mid")
+                    .groupBy("e", "m").agg(F.min(F.col("d1") + F.col("d2")).alias("depth")))
+        delta = checkpointed(composed.join(pairs.select("e", "m"), ["e", "m"], "left_anti"))
+        if delta.isEmpty():
             break
-    return pairs
+        pieces.append(delta)
+    return _union_all(pieces)
 
 
 def manager_chain_closure(t: Tables) -> DataFrame:

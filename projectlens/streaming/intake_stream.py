@@ -2,8 +2,9 @@
 
 Arriving lines are logged per micro-batch (partitioned by batch id, so a
 replayed batch rewrites its own partition). After logging, the sink judges
-the lines that share a task number with the batch's lines against every
-line seen so far, with the same rules as the one-off quarantine load:
+the batch's lines together with every earlier line sharing one of their
+task numbers (the only lines that can affect them), with the same rules as
+the one-off quarantine load:
 clean lines go to ``task/batch_id=N``, failing lines with their reasons to
 ``quarantine/batch_id=N``. The outcome over the whole log equals the
 quarantine load over the whole intake, whatever the arrival order.
@@ -53,8 +54,12 @@ def run_intake_stream(spark: SparkSession, t: Tables, lines: DataFrame, state_di
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             _write_partition(batch, f"{base}/lines", batch_id)
+            # only lines sharing a task number with this batch can change its verdicts
+            numbers = batch.select(intake_ops.strip_ws(F.col("taskno")).alias("_no")).distinct()
             seen = _logged_lines(spark, f"{base}/lines", upto=batch_id)
-            outcome = intake_ops.quarantine_outcome(t, seen)
+            related = (seen.withColumn("_no", intake_ops.strip_ws(F.col("taskno")))
+                       .join(numbers, "_no", "left_semi").drop("_no"))
+            outcome = intake_ops.quarantine_outcome(t, related.unionByName(batch.select(*related.columns)))
             mine = outcome.join(batch.select("batch_id", "line_no").distinct(), ["batch_id", "line_no"],
                                 "left_semi")
             mine = mine.persist(StorageLevel.MEMORY_AND_DISK)
