@@ -109,14 +109,27 @@ class View:
     compute: Callable[[DataFrame], DataFrame]
     keys: Callable[[DataFrame], DataFrame]
     key_columns: tuple[str, ...]
+    rows_for: Callable[[DataFrame, DataFrame], DataFrame] | None = None
+
+    def task_rows_for(self, tasks: DataFrame, touched: DataFrame) -> DataFrame:
+        """The task rows feeding the touched view keys (by default: same key columns)."""
+        if self.rows_for is not None:
+            return self.rows_for(tasks, touched)
+        return _null_safe_semi(tasks, touched, self.key_columns)
 
 
 def _null_safe_semi(df: DataFrame, keys: DataFrame, cols: tuple[str, ...]) -> DataFrame:
+    """Rows of ``df`` whose ``cols`` equal a row of ``keys`` (nulls equal to nulls).
+
+    The key side is renamed first, so the condition stays a real equi-join
+    even when ``keys`` was derived from ``df``.
+    """
+    renamed = keys.select(*[F.col(c).alias(f"_key_{c}") for c in cols])
     cond = None
     for c in cols:
-        part = df[c].eqNullSafe(keys[c])
+        part = F.col(c).eqNullSafe(F.col(f"_key_{c}"))
         cond = part if cond is None else cond & part
-    return df.join(keys, cond, "left_semi")
+    return df.join(renamed, cond, "left_semi")
 
 
 def run_task_stream(spark: SparkSession, base_task: DataFrame, changes: DataFrame, state_dir: str,
@@ -140,10 +153,14 @@ def run_task_stream(spark: SparkSession, base_task: DataFrame, changes: DataFram
                                                                                            "left_semi"))
                 now = current_tasks(base_task, overlay.read(spark))
                 touched = view.keys(previous.unionByName(now.join(keys, "taskno", "left_semi"))).distinct()
-                refreshed = _null_safe_semi(view.compute(now), touched, view.key_columns)
+                touched = touched.persist(StorageLevel.MEMORY_AND_DISK)
+                # aggregate only the task rows that feed the touched keys
+                refreshed = _null_safe_semi(view.compute(view.task_rows_for(now, touched)), touched,
+                                            view.key_columns)
                 (refreshed.withColumn("batch_id", F.lit(batch_id).cast("long"))
                  .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                  .partitionBy("batch_id").parquet(updates))
+                touched.unpersist()
         finally:
             batch.unpersist()
 

@@ -47,11 +47,17 @@ def overtime_view(t: Tables) -> View:
 
 
 def company_summary_view(t: Tables) -> View:
+    staff = (t.employee.select("eid", "did").join(t.department.select("did", "cid"), "did")
+             .select("eid", F.col("cid").alias("comid")))
+
     def companies_of(rows: DataFrame) -> DataFrame:
-        return (rows.select("eid").join(t.employee.select("eid", "did"), "eid")
-                .join(t.department.select("did", "cid"), "did").select(F.col("cid").alias("comid")))
+        return rows.select("eid").join(staff, "eid").select("comid")
+
+    def rows_for(tasks: DataFrame, touched: DataFrame) -> DataFrame:
+        return tasks.join(staff.join(touched, "comid", "left_semi").select("eid"), "eid", "left_semi")
+
     return View(compute=lambda tasks: company_summary(t.replace(task=tasks)),
-                keys=companies_of, key_columns=("comid",))
+                keys=companies_of, key_columns=("comid",), rows_for=rows_for)
 
 
 def run_view(spark: SparkSession, t: Tables, changes: DataFrame, state_dir: str, view: View) -> DataFrame:
