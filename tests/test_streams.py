@@ -61,6 +61,10 @@ def test_stream_with_restart_equals_batch(spark, feed, scratch):
     same_bag(spark_rows(final), spark_rows(batch))
     updates = spark.read.parquet(f"{state}/updates")
     assert updates.select("batch_id").distinct().count() >= 4
+    # the last emitted row of every touched project equals its final progress
+    last = (updates.groupBy("pid").agg(F.max_by(F.struct("total", "completed", "progress"), "batch_id").alias("u"))
+            .select("pid", "u.total", "u.completed", "u.progress"))
+    same_bag(spark_rows(last), spark_rows(batch.join(last.select("pid"), "pid", "left_semi")))
 
 
 def test_intake_stream_equals_one_off_load(spark, sf001, scratch):
