@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import glob
 import os
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -71,25 +72,74 @@ def latest_of(log: DataFrame) -> DataFrame:
             .select("taskno", "last.seq", "last.op", "last.after"))
 
 
+_LATEST_COLUMNS = ("taskno", "seq", "op", "after")
+
+
 @dataclass
 class Overlay:
-    """The durable log of per-key latest changes written by the stream."""
+    """The durable log of per-key latest changes written by the stream.
+
+    Batch ``b`` is written to ``path/batch_id=b``. Every ``compact_every``
+    batches the latest change per key up to that batch is also written as
+    ``path_compacted/upto=b``, so reads cost the newest compacted version
+    plus the batches after it rather than the whole history.
+    """
 
     path: str
+    compact_every: int = 50
+
+    @property
+    def compacted_root(self) -> str:
+        return self.path.rstrip("/") + "_compacted"
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(self.path))
 
-    def read(self, spark: SparkSession, before_batch: int | None = None) -> DataFrame:
+    def _versions(self, spark: SparkSession) -> list[int]:
+        """Compacted versions present, from the file listing (no data is read)."""
         try:
-            log = spark.read.parquet(self.path)
+            files = spark.read.parquet(self.compacted_root).inputFiles()
         except AnalysisException:
+            return []
+        return sorted({int(m.group(1)) for f in files if (m := re.search(r"/upto=(\d+)/", f))})
+
+    def read(self, spark: SparkSession, before_batch: int | None = None,
+             newest_version: int | None = None) -> DataFrame:
+        """Latest change per key over batches below ``before_batch`` (all when None)."""
+        versions = [v for v in self._versions(spark)
+                    if (before_batch is None or v < before_batch)
+                    and (newest_version is None or v <= newest_version)]
+        parts = []
+        floor = -1
+        if versions:
+            floor = versions[-1]
+            parts.append(spark.read.parquet(f"{self.compacted_root}/upto={floor}").select(*_LATEST_COLUMNS))
+        try:
+            log = spark.read.parquet(self.path).filter(F.col("batch_id") > F.lit(floor))
+            if before_batch is not None:
+                log = log.filter(F.col("batch_id") < F.lit(before_batch))
+            parts.append(log.select(*_LATEST_COLUMNS))
+        except AnalysisException:
+            pass
+        if not parts:
             return spark.createDataFrame([], LATEST)
-        if before_batch is not None:
-            log = log.filter(F.col("batch_id") < F.lit(before_batch))
-        return latest_of(log.select("taskno", "seq", "op", "after"))
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return latest_of(out)
+
+    def maybe_compact(self, spark: SparkSession, batch_id: int) -> None:
+        """Write the compacted version for ``batch_id`` when one is due.
+
+        Built only from strictly older versions and the log, so a version left
+        half-written by a failure is never read; the replayed batch rewrites it.
+        """
+        if (batch_id + 1) % self.compact_every:
+            return
+        latest = self.read(spark, before_batch=batch_id + 1, newest_version=batch_id - 1)
+        latest.write.mode("overwrite").parquet(f"{self.compacted_root}/upto={batch_id}")
 
 
 def current_tasks(base_task: DataFrame, latest: DataFrame) -> DataFrame:
@@ -134,12 +184,12 @@ def _null_safe_semi(df: DataFrame, keys: DataFrame, cols: tuple[str, ...]) -> Da
 
 def run_task_stream(spark: SparkSession, base_task: DataFrame, changes: DataFrame, state_dir: str,
                     view: View | None = None, available_now: bool = True,
-                    processing_time: str | None = None):
+                    processing_time: str | None = None, compact_every: int = 50):
     """Start the stream; returns (query, overlay). ``state_dir`` holds the
     query checkpoint, the overlay log and per-batch view updates; reusing it
     resumes the stream where it stopped."""
     base = state_dir.rstrip("/")
-    overlay = Overlay(f"{base}/overlay")
+    overlay = Overlay(f"{base}/overlay", compact_every)
     updates = f"{base}/updates"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -161,6 +211,7 @@ def run_task_stream(spark: SparkSession, base_task: DataFrame, changes: DataFram
                  .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                  .partitionBy("batch_id").parquet(updates))
                 touched.unpersist()
+            overlay.maybe_compact(spark, batch_id)
         finally:
             batch.unpersist()
 

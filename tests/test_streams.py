@@ -52,7 +52,7 @@ def test_stream_with_restart_equals_batch(spark, feed, scratch):
         for p in batch:
             os.rename(f"{scratch}/staged/{p}", f"{landing}/{p}")
         stream = ts.read_change_stream(spark, landing, max_files_per_trigger=1)
-        q, overlay = ts.run_task_stream(spark, t.task, stream, state, view)
+        q, overlay = ts.run_task_stream(spark, t.task, stream, state, view, compact_every=2)
         q.awaitTermination()
     current = ts.current_tasks(t.task, overlay.read(spark))
     same_bag(spark_rows(current), spark_rows(ch.apply_changes(t.task, changes)))
@@ -61,6 +61,7 @@ def test_stream_with_restart_equals_batch(spark, feed, scratch):
     same_bag(spark_rows(final), spark_rows(batch))
     updates = spark.read.parquet(f"{state}/updates")
     assert updates.select("batch_id").distinct().count() >= 4
+    assert os.path.isdir(f"{state}/overlay_compacted/upto=1")
     # the last emitted row of every touched project equals its final progress
     last = (updates.groupBy("pid").agg(F.max_by(F.struct("total", "completed", "progress"), "batch_id").alias("u"))
             .select("pid", "u.total", "u.completed", "u.progress"))
