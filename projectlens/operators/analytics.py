@@ -228,7 +228,7 @@ def approx_active_employees_per_month(t: Tables, lg_k: int = 15) -> DataFrame:
             .select("month", F.col("employees_approx").cast("long")))
 
 
-# ---------------------------------------------------------------- oracle SQL (DuckDB)
+# ---------------------------------------------------------------- SQL stating each result (checked in DuckDB by the tests)
 
 REQUIREMENT_BUDGET_SQL = """
 WITH per AS (SELECT rid, count(*) AS n, sum(cost) AS c FROM pm_project GROUP BY rid)

@@ -142,7 +142,7 @@ def daily_change_counts(changes: DataFrame) -> DataFrame:
             .agg(F.count_distinct("seq").alias("changes")))
 
 
-# ---------------------------------------------------------------- oracle SQL (DuckDB)
+# ---------------------------------------------------------------- SQL stating each result (checked in DuckDB by the tests)
 
 _COLS = ", ".join(TASK_COLUMNS)
 _AFTER_COLS = ", ".join(f"after.{c} AS {c}" for c in TASK_COLUMNS)

@@ -190,7 +190,7 @@ def batch_outcome(t: Tables, intake: DataFrame, max_rounds: int = 1000) -> tuple
     return lines, batches
 
 
-# ---------------------------------------------------------------- oracle SQL (DuckDB)
+# ---------------------------------------------------------------- SQL stating each result (checked in DuckDB by the tests)
 
 _CONFORM_CTE = r"""
 raw AS (

@@ -114,7 +114,7 @@ def org_rollup(t: Tables, closure: DataFrame | None = None) -> DataFrame:
                         for x in ("direct_reports", "all_reports", "team_tasks", "team_projects")])
 
 
-# ---------------------------------------------------------------- oracle SQL (DuckDB)
+# ---------------------------------------------------------------- SQL stating each result (checked in DuckDB by the tests)
 
 _CLOSURE_CTE = """
 edges AS (

@@ -176,7 +176,7 @@ def violation_counts(violations: DataFrame) -> DataFrame:
     return violations.groupBy("table_name").agg(F.count(F.lit(1)).alias("violations"))
 
 
-# ---------------------------------------------------------------- oracle SQL (DuckDB)
+# ---------------------------------------------------------------- SQL stating each result (checked in DuckDB by the tests)
 
 def _sql_row_rules(name: str, rules: tuple[str, ...]) -> list[str]:
     spec = SPECS[name]

@@ -101,7 +101,7 @@ def task_timeliness(t: Tables, taskno=ALL, *, matched: DataFrame | None = None,
                        deadline_label(F.col("finishtime"), F.col("end_date")).alias("status"))
 
 
-def _employee_task_rows(t: Tables, employees: DataFrame, carry: Sequence[str]) -> DataFrame:
+def _employee_task_rows(t: Tables, employees: DataFrame) -> DataFrame:
     task = t.task.select("eid", "t_name", "finishtime", "pid")
     return employees.join(task, "eid").join(_deadlines(t), "pid")
 
@@ -110,13 +110,13 @@ def employee_timeliness(t: Tables, eid=ALL, *, matched: DataFrame | None = None,
                         carry: Sequence[str] = ()) -> DataFrame:
     """Timeliness of each task of an employee (by exact id)."""
     emp = matched if matched is not None else t.employee.filter(exact(F.col("eid"), eid))
-    rows = _employee_task_rows(t, emp.select(*carry, "eid"), carry)
+    rows = _employee_task_rows(t, emp.select(*carry, "eid"))
     return rows.select(*_carry(carry), "eid", F.col("t_name").alias("taskname"),
                        deadline_label(F.col("finishtime"), F.col("end_date")).alias("status"))
 
 
 def _timeliness_named(t: Tables, emp: DataFrame, carry: Sequence[str]) -> DataFrame:
-    rows = _employee_task_rows(t, emp.select(*carry, "eid", "first_name", "last_name"), carry)
+    rows = _employee_task_rows(t, emp.select(*carry, "eid", "first_name", "last_name"))
     return rows.select(*_carry(carry), F.col("eid").alias("empid"),
                        full_name_strict(F.col("first_name"), F.col("last_name")).alias("empname"),
                        F.col("t_name").alias("taskname"),
@@ -175,7 +175,7 @@ def employee_tasks(t: Tables, q=ALL, *, matched: DataFrame | None = None,
     """Tasks of matching employees with job, manager name and a timeliness label."""
     emp = matched if matched is not None else match_employees(t, q)
     emp = emp.select(*carry, "eid", "first_name", "last_name", "job", "manager")
-    rows = _employee_task_rows(t, emp, carry)
+    rows = _employee_task_rows(t, emp)
     rows = _with_manager_name(rows, t)
     return rows.select(*_carry(carry), F.col("eid").alias("emp_id"),
                        full_name_strict(F.col("first_name"), F.col("last_name")).alias("emp_name"),
@@ -299,7 +299,7 @@ def company_task_roster(t: Tables) -> DataFrame:
     return rows.select(*cols).orderBy("cid", "did", "eid", "taskno")
 
 
-# ---------------------------------------------------------------- oracle SQL (DuckDB)
+# ---------------------------------------------------------------- SQL stating each result (checked in DuckDB by the tests)
 
 _DERIVED_PROGRESS = """
 derived AS (

@@ -9,7 +9,7 @@ write, so each source table is read a single time per job.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from projectlens.model import LOAD_ORDER, Tables
@@ -197,7 +197,7 @@ def validated_append(t: Tables, intake: DataFrame, out_dir: str) -> DataFrame:
     return t.task.sparkSession.read.parquet(f"{base}/batches")
 
 
-# ---------------------------------------------------------------- oracle SQL (DuckDB)
+# ---------------------------------------------------------------- SQL stating each result (checked in DuckDB by the tests)
 
 _KEYS = {"company": "cid", "department": "did", "customer": "customerid", "requirement": "rid",
          "project": "pid", "employee": "eid", "task": "taskno"}

@@ -3,7 +3,6 @@
 import pytest
 from pyspark.sql import functions as F
 
-from builders import tables
 from projectlens.model import SPECS
 from projectlens.operators import analytics as an
 from projectlens.operators import reports as rep
