@@ -7,6 +7,7 @@ and reports agree on one definition.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -128,22 +129,39 @@ SPECS: dict[str, TableSpec] = {
 LOAD_ORDER = ("company", "department", "customer", "requirement", "project", "employee", "task")
 
 
-@dataclass
 class Tables:
-    """The seven entity tables as DataFrames."""
+    """The seven entity tables as DataFrames.
 
-    company: DataFrame
-    department: DataFrame
-    customer: DataFrame
-    requirement: DataFrame
-    project: DataFrame
-    employee: DataFrame
-    task: DataFrame
+    Tables can be given directly or produced on first use by ``loader`` (a
+    function of the table name), so a job only reads the tables it touches.
+    """
+
+    def __init__(self, loader: Callable[[str], DataFrame] | None = None, **frames: DataFrame):
+        unknown = set(frames) - set(LOAD_ORDER)
+        if unknown:
+            raise TypeError(f"unknown tables {sorted(unknown)}")
+        self._loader = loader
+        self._frames = dict(frames)
 
     def get(self, name: str) -> DataFrame:
-        return getattr(self, name)
+        if name not in LOAD_ORDER:
+            raise KeyError(name)
+        if name not in self._frames:
+            if self._loader is None:
+                raise KeyError(f"table {name} was not given")
+            self._frames[name] = self._loader(name)
+        return self._frames[name]
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_"):
+            raise AttributeError(name)
+        try:
+            return self.get(name)
+        except KeyError as exc:
+            raise AttributeError(name) from exc
 
     def replace(self, **frames: DataFrame) -> "Tables":
-        values = {n: self.get(n) for n in LOAD_ORDER}
-        values.update(frames)
-        return Tables(**values)
+        """A copy with some tables replaced; the others are shared (and still lazy)."""
+        out = Tables(self._loader, **self._frames)
+        out._frames.update(frames)
+        return out

@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from projectlens.model import (LOAD_ORDER, LOOKUP_REQUESTS, SPECS, TASK_CHANGES, TASK_INTAKE,
-                               Tables)
+from projectlens.model import LOAD_ORDER, LOOKUP_REQUESTS, SPECS, TASK_CHANGES, TASK_INTAKE, Tables
 
 
 class SchemaMismatch(ValueError):
@@ -49,8 +48,9 @@ def read_entity(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def load_tables(spark: SparkSession, base_dir: str) -> Tables:
-    """The seven entity tables from ``base_dir``, each with its declared schema."""
-    return Tables(**{name: read_entity(spark, base_dir, name) for name in LOAD_ORDER})
+    """The seven entity tables from ``base_dir``, each read with its declared
+    schema when a job first uses it."""
+    return Tables(loader=lambda name: read_entity(spark, base_dir, name))
 
 
 def read_task_changes(spark: SparkSession, base_dir: str) -> DataFrame:
