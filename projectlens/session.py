@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark import StorageLevel
@@ -43,17 +44,22 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and job outputs.
 
     Read from the session (``spark.checkpoint.dir`` or the context's
-    checkpoint directory). Raises when neither is set: these jobs never fall
-    back to a machine-local folder on their own.
+    checkpoint directory). A local-mode session without one (a single
+    machine, as in tests) gets a fresh folder of its own; on a cluster an
+    unset folder is an error, since a machine-local folder would not be
+    shared between executors.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
+        if not root and spark.sparkContext.master.startswith("local"):
+            root = tempfile.mkdtemp(prefix="projectlens-")
+            spark.conf.set("spark.checkpoint.dir", root)
         if root:
             spark.sparkContext.setCheckpointDir(root)
             root = spark.sparkContext.getCheckpointDir() or root
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
+        raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder shared by the cluster")
     return root
 
 
