@@ -190,6 +190,35 @@ def top_projects_per_company(t: Tables, k: int = 3, salt_buckets: int = 64) -> D
     return ranked.filter(F.col("rank") <= k).select("cid", F.col("rank").cast("int"), "pid", "cost")
 
 
+def employee_open_load(t: Tables) -> DataFrame:
+    """Per employee and month: task rows still open at the end of that month.
+
+    A task row is open at a month's end when it was accepted by then and is
+    not finished by then (no finish time, or a later one; a finish before
+    acceptance counts as finishing at acceptance). Each row contributes +1 in
+    its acceptance month and -1 in its finish month; the open count is the
+    running sum per employee over every month from the employee's first
+    acceptance to the last month in the data. Months with no open task are
+    left out. Employee ids missing from the employee table are kept.
+    """
+    month = lambda c: F.trunc(c.cast("date"), "month")
+    tasks = t.task.filter(F.col("eid").isNotNull() & F.col("accepttime").isNotNull())
+    finish = F.greatest(F.col("finishtime"), F.col("accepttime"))
+    events = (tasks.select("eid", month(F.col("accepttime")).alias("month"), F.lit(1).alias("d"))
+              .unionByName(tasks.filter(F.col("finishtime").isNotNull())
+                           .select("eid", month(finish).alias("month"), F.lit(-1).alias("d"))))
+    deltas = events.groupBy("eid", "month").agg(F.sum("d").alias("d"))
+    last = t.task.agg(F.greatest(F.max(month(F.col("accepttime"))),
+                                 F.max(month(F.col("finishtime")))).alias("last"))
+    months = (deltas.groupBy("eid").agg(F.min("month").alias("first")).crossJoin(last)
+              .select("eid", F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 MONTH"))).alias("month")))
+    running = F.sum(F.coalesce("d", F.lit(0))).over(
+        Window.partitionBy("eid").orderBy("month").rowsBetween(Window.unboundedPreceding, 0))
+    return (months.join(deltas, ["eid", "month"], "left")
+            .select("eid", "month", running.cast("long").alias("open_tasks"))
+            .filter(F.col("open_tasks") > 0))
+
+
 # ---------------------------------------------------------------- approximate aggregates
 
 def approx_company_project_counts(t: Tables, lg_k: int = 12) -> DataFrame:
@@ -354,3 +383,21 @@ ranked AS (
 )
 SELECT cid, CAST(rank AS INTEGER) AS rank, pid, cost FROM ranked WHERE rank <= 3
 """
+
+EMPLOYEE_OPEN_LOAD_SQL = """
+WITH months AS (
+  SELECT CAST(m AS DATE) AS month
+  FROM range((SELECT date_trunc('month', min(accepttime)) FROM pm_task),
+             (SELECT greatest(max(date_trunc('month', accepttime)), max(date_trunc('month', finishtime)))
+              FROM pm_task) + INTERVAL 1 MONTH, INTERVAL 1 MONTH) r(m)
+),
+tasks AS (
+  SELECT eid, CAST(date_trunc('month', accepttime) AS DATE) AS a,
+         CAST(CASE WHEN finishtime IS NOT NULL
+                   THEN date_trunc('month', greatest(finishtime, accepttime)) END AS DATE) AS f
+  FROM pm_task WHERE eid IS NOT NULL AND accepttime IS NOT NULL
+)
+SELECT t.eid, m.month, CAST(count(*) AS BIGINT) AS open_tasks
+FROM tasks t JOIN months m ON m.month >= t.a AND (t.f IS NULL OR t.f > m.month)
+GROUP BY t.eid, m.month
+"""

@@ -154,6 +154,10 @@ def project_staffing(spark: SparkSession, base_dir: str) -> DataFrame:
     return an.project_staffing(_tables(spark, base_dir))
 
 
+def employee_open_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    return an.employee_open_load(_tables(spark, base_dir))
+
+
 def top_projects_per_company(spark: SparkSession, base_dir: str) -> DataFrame:
     return an.top_projects_per_company(_tables(spark, base_dir))
 
