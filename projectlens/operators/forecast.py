@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from projectlens.model import Tables
+from projectlens.session import checkpointed
 
 FEATURES = ("slack_days", "span_days", "log_cost", "early_accept", "project_tasks_log", "employee_tasks_log",
             "accept_month")
@@ -51,7 +52,7 @@ def _pipeline() -> Pipeline:
     return Pipeline(stages=[
         VectorAssembler(inputCols=list(FEATURES), outputCol="raw", handleInvalid="skip"),
         StandardScaler(inputCol="raw", outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="late", maxIter=50, regParam=0.01),
+        LogisticRegression(featuresCol="features", labelCol="late", maxIter=30, regParam=0.01),
     ])
 
 
@@ -68,7 +69,11 @@ def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 
 def task_overrun_forecast(t: Tables) -> DataFrame:
-    """Open tasks (no finish time) ranked by their risk of finishing after the deadline."""
-    feats = task_features(t)
+    """Open tasks (no finish time) with their risk of finishing after the deadline.
+
+    The feature table is checkpointed once, so fitting the scaler, fitting
+    the model and scoring all read it instead of recomputing its joins.
+    """
+    feats = checkpointed(task_features(t))
     model = fit(feats)
     return score(model, feats.filter(F.col("late").isNull()))

@@ -139,9 +139,10 @@ def _append_batches(df: DataFrame, path: str) -> None:
     """Write rows partitioned by batch_id, replacing only the batches present.
 
     Rerunning a load rewrites the same batch partitions instead of appending
-    them a second time.
+    them a second time; rows are grouped by batch first so each batch is one
+    file rather than one file per task.
     """
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (df.repartition("batch_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id").parquet(path))
 
 
