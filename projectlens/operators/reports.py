@@ -419,5 +419,5 @@ SELECT c.cid, c.c_name, c.country, c.city, c.address, c.type, d.did, d.d_name,
        t.taskno, t.t_name, t.accepttime, t.finishtime, t.status, t.pid
 FROM pm_company c JOIN pm_department d ON c.cid = d.cid JOIN pm_employee e ON d.did = e.did
 JOIN pm_task t ON e.eid = t.eid
-ORDER BY c.cid
+ORDER BY c.cid, d.did, e.eid, t.taskno
 """
