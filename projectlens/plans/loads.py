@@ -69,7 +69,7 @@ def rebuild_tables(t: Tables, target_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame
         clean = all(r["violations"] == 0 for r in summary)
         if clean:
             for n in LOAD_ORDER:
-                write_snapshot(derived.get(n), f"{target_dir.rstrip('/')}/{n}")
+                write_snapshot(derived.get(n), f"{target_dir.rstrip('/')}/{n}", replace=True)
     finally:
         qa.unpersist(cached)
     order = {n: i for i, n in enumerate(LOAD_ORDER)}
@@ -162,7 +162,7 @@ def quarantine_load(t: Tables, intake: DataFrame, out_dir: str) -> DataFrame:
         failed = (outcome.filter(~F.col("loaded")).select("batch_id", "line_no", "reasons")
                   .join(raw, ["batch_id", "line_no"]))
         _append_batches(failed, f"{base}/quarantine")
-        write_snapshot(outcome.select(*intake_ops.QUARANTINE_COLUMNS), f"{base}/outcome")
+        write_snapshot(outcome.select(*intake_ops.QUARANTINE_COLUMNS), f"{base}/outcome", replace=True)
     finally:
         outcome.unpersist()
     return t.task.sparkSession.read.parquet(f"{base}/outcome")
@@ -191,8 +191,8 @@ def validated_append(t: Tables, intake: DataFrame, out_dir: str) -> DataFrame:
         all_tasks = t.task.join(touched, "pid", "left_semi").unionByName(new_rows)
         refreshed = with_progress(t.project.join(touched, "pid", "left_semi"), all_tasks)
         untouched = t.project.join(touched, "pid", "left_anti")
-        write_snapshot(untouched.unionByName(refreshed), f"{base}/project")
-        write_snapshot(batches, f"{base}/batches")
+        write_snapshot(untouched.unionByName(refreshed), f"{base}/project", replace=True)
+        write_snapshot(batches, f"{base}/batches", replace=True)
     finally:
         lines.unpersist()
     return t.task.sparkSession.read.parquet(f"{base}/batches")

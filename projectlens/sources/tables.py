@@ -84,6 +84,11 @@ def table_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     return out
 
 
-def write_snapshot(df: DataFrame, path: str) -> None:
-    """Write ``df`` as a complete new snapshot at ``path`` (replacing any earlier one)."""
-    df.write.mode("overwrite").parquet(path)
+def write_snapshot(df: DataFrame, path: str, replace: bool = False) -> None:
+    """Write ``df`` as a complete snapshot at ``path``.
+
+    An existing path is an error unless ``replace`` is set; only loads that
+    are meant to be rerun over their own earlier output (full reloads,
+    batch appends) replace what they wrote before.
+    """
+    df.write.mode("overwrite" if replace else "errorifexists").parquet(path)

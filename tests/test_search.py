@@ -62,6 +62,7 @@ def test_plan_has_no_cartesian_product(spark):
     plan = search.entity_search(t, requests)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan.replace(
         "BroadcastNestedLoopJoin BuildRight, Cross", "")
+    assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
 
 
 @pytest.fixture(scope="module")
