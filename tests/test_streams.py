@@ -75,3 +75,15 @@ def test_intake_stream_equals_one_off_load(spark, sf001, scratch):
     lines = istream.read_intake_stream(spark, folder, max_files_per_trigger=1)
     got = istream.consume_intake(spark, t, lines, f"{scratch}/state")
     same_bag(spark_rows(got), spark_rows(quarantine_outcome(t, intake).select(*QUARANTINE_COLUMNS)))
+
+
+def test_daily_change_counts_stream_equals_batch(spark, feed, scratch):
+    from projectlens.operators.changes import daily_change_counts
+    from projectlens.streaming import change_counts
+
+    t, changes, doubled = feed
+    folder = land(doubled, f"{scratch}/feed", 3, order=[1, 2, 0])
+    stream = ts.read_change_stream(spark, folder, max_files_per_trigger=1)
+    change_counts.run_daily_change_counts(spark, stream, f"{scratch}/counts").awaitTermination()
+    got = change_counts.current_counts(spark, f"{scratch}/counts")
+    same_bag(spark_rows(got), spark_rows(daily_change_counts(changes)))
