@@ -8,7 +8,10 @@ from projectlens.session import build_session, ensure_checkpoint_dir
 
 @pytest.fixture(scope="session")
 def spark():
-    s = build_session("local[4]", app_name="projectlens-tests", shuffle_partitions=8)
+    # One JVM serves the whole suite (batch jobs and streams); the 1 GB
+    # default heap is too small to hold its broadcast tables and state.
+    s = build_session("local[4]", app_name="projectlens-tests", shuffle_partitions=8,
+                      extra={"spark.driver.memory": "4g"})
     s.sparkContext.setLogLevel("ERROR")
     ensure_checkpoint_dir(s, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     yield s
