@@ -90,3 +90,14 @@ def checkpointed(df: DataFrame) -> DataFrame:
         return df.checkpoint(eager=True)
     finally:
         df.unpersist()
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once into a fresh folder all executors share and read it back.
+
+    Cuts the lineage, so a lost executor costs no earlier work, and gives a
+    table that several later steps can read with only the columns they need.
+    """
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
