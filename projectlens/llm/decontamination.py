@@ -12,11 +12,10 @@ Built from SQL functions only.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from projectlens.llm.columns import let
 from projectlens.session import stored
 
 SPAN, GRAM = 10, 5
@@ -24,11 +23,6 @@ BREAKS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of a value that is computed once, however often it is used."""
-    return F.transform(F.array(value), body)[0]
-
-
 def words_of(text: Column) -> Column:
     """Runs of letters, digits and characters outside ASCII."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), BREAKS), "")

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from projectlens.llm import decontamination
+from projectlens.llm import chat, decontamination
 from projectlens.llm import exact_dedup as exact
-from projectlens.llm import mixing
+from projectlens.llm import language, language_model, mixing
 from projectlens.llm import near_dedup as near
-from projectlens.llm import quality
+from projectlens.llm import quality, toxicity
 from projectlens.sources.tables import table_path
 
 
@@ -62,3 +62,45 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     scores = quality.quality_scores(docs, model, keep_text=False)
     return scores.select("others.doc_id", F.col("expected").alias("expected_grade"),
                          F.col("reaches").alias("readable_probability"), (F.col("reaches") >= 0.5).alias("kept"))
+
+
+def held_out(parts: int, part: int) -> Column:
+    """Whether a document is kept from training, by the checksum of its key."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == part
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the language its text reads like."""
+    docs = read(spark, folder, "documents").select("doc_id", "lang", "text")
+    model = language.train_languages(docs.where(~held_out(4, 2)))
+    found = language.identify_languages(docs.select("doc_id", "text"), model)
+    return (found.select("others.doc_id", F.col("language").alias("lang_pred"), "score")
+            .select("doc_id", held_out(4, 2).alias("held_out"), "lang_pred", "score"))
+
+
+def chat_texts(conversations: DataFrame) -> DataFrame:
+    """Digests of all conversations, read back from their rendered training text."""
+    events = conversations.select("conv_id", "turn", F.lit(0).alias("seq"), F.lit("message").alias("event"), "role", "text")
+    told = chat.read_back(chat.render(chat.fold_events(events)))
+    turns = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    learned = F.array_join("learned", "")
+    return told.select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(turns, 256).alias("turns_sha256"),
+                       F.length(learned).cast("long").alias("loss_chars"), F.sha2(learned, 256).alias("loss_sha256"),
+                       F.length("formatted").cast("long").alias("formatted_chars"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the probability that readers label it toxic."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    learned = docs.where(~held_out(3, 1))
+    scores = toxicity.toxicity_scores(docs, toxicity.train_toxicity(learned, read(spark, folder, "labels")))
+    return (scores.select("others.doc_id", "score")
+            .select("doc_id", held_out(3, 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")))
+
+
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its log-probability under a letter model and a word model of the corpus."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    scored = language_model.score_texts(docs, ~held_out(5, 1))
+    return scored.select("others.doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score").select(
+        "doc_id", held_out(5, 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

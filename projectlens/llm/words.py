@@ -87,6 +87,15 @@ def _flat(rows: pa.RecordBatch, column: str) -> Block:
     return Block(rows, data, bounds - bounds[0])
 
 
+def letters(block: Block, column: str = "text") -> Block:
+    """The block in lower case with everything but letters turned into spaces;
+    all characters outside ASCII count as letters."""
+    lowered = pc.utf8_lower(pc.fill_null(block.rows.column(column), ""))
+    flat = _flat(pa.RecordBatch.from_arrays([lowered], [column]), column)
+    kept = (flat.data >= 128) | ((flat.data >= 97) & (flat.data <= 122))
+    return Block(block.rows, np.where(kept, flat.data, 32).astype(np.uint8), flat.bounds)
+
+
 def blocks(batches: Iterable[pa.RecordBatch], column: str = "text", most_bytes: int = BLOCK_BYTES) -> Iterator[Block]:
     """Cut batches into blocks of about ``most_bytes`` of text; a longer text
     forms a block of its own."""
