@@ -9,7 +9,7 @@ from projectlens.llm import chat, decontamination
 from projectlens.llm import exact_dedup as exact
 from projectlens.llm import language, language_model, mixing
 from projectlens.llm import near_dedup as near
-from projectlens.llm import quality, toxicity
+from projectlens.llm import quality, secrets, toxicity
 from projectlens.sources.tables import table_path
 
 
@@ -104,3 +104,15 @@ def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     scored = language_model.score_texts(docs, ~held_out(5, 1))
     return scored.select("others.doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score").select(
         "doc_id", held_out(5, 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the secrets it holds, counted by form and by place."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    found = secrets.find_secrets(docs, secrets.train_ratios(secrets.labelled_samples(docs)))
+    label = lambda s: F.concat_ws(":", s["name"], s["start"].cast("string"), s["end"].cast("string"))
+    told = lambda spans: F.array_join(F.transform(spans, label), ",")
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
+    return found.select("others.doc_id", count(0).alias("n_assign"), count(1).alias("n_access"), count(2).alias("n_hex"),
+                        F.sha2(told(F.filter("secrets", lambda s: s["kind"] < 3)), 256).alias("base_sha256"),
+                        told("secrets").alias("spans"), count(3).alias("n_random"))
