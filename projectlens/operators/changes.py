@@ -12,7 +12,7 @@ Keys without changes keep their snapshot rows through an anti-join.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from projectlens.model import TASK, Tables
@@ -253,3 +253,23 @@ LEFT JOIN new_task t ON e.eid = t.eid
 LEFT JOIN pm_project p ON t.pid = p.pid
 GROUP BY c.cid, c.c_name
 """
+
+
+def task_versions(task: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every version of every task with the commits between which it was valid.
+
+    Task rows are valid from the start (``valid_from`` null) until the first
+    change of their number; the row after an insert or update is valid until
+    the next change; a delete only ends versions. Repeated deliveries count
+    once, and changes without a task number are ignored.
+    """
+    deleted = F.col("op") == "delete"
+    feed = changes.dropDuplicates(["seq"]).withColumn(
+        "number", F.when(deleted, F.col("before.taskno")).otherwise(F.col("after.taskno"))).where("number IS NOT NULL")
+    following = F.lead("seq").over(Window.partitionBy("number").orderBy("seq"))
+    later = (feed.withColumn("valid_to", following).where(~deleted)
+             .select("after.*", F.col("seq").alias("valid_from"), "valid_to"))
+    first = feed.groupBy(F.col("number").alias("taskno")).agg(F.min("seq").alias("valid_to"))
+    loaded = task.join(first, "taskno", "left").select(*task.columns, F.lit(None).cast("long").alias("valid_from"),
+                                                       "valid_to")
+    return loaded.unionByName(later.select(loaded.columns))

@@ -50,7 +50,7 @@ def task_features(t: Tables) -> DataFrame:
 
 def _pipeline() -> Pipeline:
     return Pipeline(stages=[
-        VectorAssembler(inputCols=list(FEATURES), outputCol="raw", handleInvalid="skip"),
+        VectorAssembler(inputCols=list(FEATURES), outputCol="raw", handleInvalid="error"),
         StandardScaler(inputCol="raw", outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="late", maxIter=30, regParam=0.01),
     ])
@@ -71,9 +71,10 @@ def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
 def task_overrun_forecast(t: Tables) -> DataFrame:
     """Open tasks (no finish time) with their risk of finishing after the deadline.
 
-    The feature table is checkpointed once, so fitting the scaler, fitting
+    A missing feature counts as 0, so every open task is scored. The feature
+    table is checkpointed once, so fitting the scaler, fitting
     the model and scoring all read it instead of recomputing its joins.
     """
-    feats = checkpointed(task_features(t))
+    feats = checkpointed(task_features(t).fillna(0.0, list(FEATURES)))
     model = fit(feats)
     return score(model, feats.filter(F.col("late").isNull()))

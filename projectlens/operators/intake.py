@@ -139,7 +139,7 @@ def _batch_state(lines: DataFrame, status: DataFrame) -> DataFrame:
         F.min(F.when(F.col("state") != "rejected", F.col("batch_no"))).alias("first_open"))
 
 
-def batch_outcome(t: Tables, intake: DataFrame, max_rounds: int = 1000) -> tuple[DataFrame, DataFrame]:
+def batch_outcome(t: Tables, intake: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Accept or reject each batch as a whole, in ascending batch number.
 
     Returns (lines, batches). A line fails on its own rules, on a task number
@@ -161,9 +161,7 @@ def batch_outcome(t: Tables, intake: DataFrame, max_rounds: int = 1000) -> tuple
     status = checkpointed(lines.groupBy("batch_no").agg(F.max(F.col("own_fail").cast("int")).alias("_f"))
                   .select("batch_no", F.when(F.col("_f") == 1, F.lit("rejected"))
                           .otherwise(F.lit("open")).alias("state")))
-    for _ in range(max_rounds):
-        if status.filter(F.col("state") == "open").isEmpty():
-            break
+    while not status.filter(F.col("state") == "open").isEmpty():
         state = _batch_state(lines, status)
         verdict = (lines.select("batch_no", "taskno").join(state, "taskno", "left")
                    .select("batch_no",

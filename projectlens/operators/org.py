@@ -32,7 +32,7 @@ def _union_all(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
-def chain_closure(employee: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def chain_closure(employee: DataFrame) -> DataFrame:
     """All (e, m, depth): m is reachable from e in ``depth`` >= 1 steps, shortest only.
 
     Semi-naive path doubling. After round k the table (the union of each
@@ -47,9 +47,7 @@ def chain_closure(employee: DataFrame, max_rounds: int | None = None) -> DataFra
     """
     delta = checkpointed(reporting_edges(employee).withColumn("depth", F.lit(1)))
     pieces = [delta]
-    rounds = 0
-    while max_rounds is None or rounds < max_rounds:
-        rounds += 1
+    while True:
         pairs = _union_all(pieces)
         left = delta.select("e", F.col("m").alias("mid"), F.col("depth").alias("d1"))
         right = pairs.select(F.col("e").alias("mid"), "m", F.col("depth").alias("d2"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from projectlens.operators import analytics as an
 from projectlens.operators import changes as ch
-from projectlens.operators import forecast
+from projectlens.operators import forecast, merging
 from projectlens.operators import intake as intake_ops
 from projectlens.operators import progress as prog
 from projectlens.operators import org
@@ -20,7 +20,7 @@ from projectlens.operators import quality as qa
 from projectlens.operators import reports as rep
 from projectlens.operators import search
 from projectlens.plans import loads, sql_functions
-from projectlens.session import new_run_dir
+from projectlens.session import new_run_dir, stored
 from projectlens.streaming import task_stream as stream
 from projectlens.streaming import intake_stream as intake_streaming
 from projectlens.streaming import views
@@ -359,3 +359,17 @@ def sql_table_functions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def task_overrun_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     return forecast.task_overrun_forecast(_tables(spark, base_dir))
+
+
+# ---- merging and history
+
+def customer_merge(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write all requirements under their surviving customers, then report per customer."""
+    t = _tables(spark, base_dir)
+    survivors = stored(merging.customer_survivors(t), "customer-survivors")
+    requirements = stored(merging.merged_requirements(t, survivors), "merged-requirements")
+    return merging.merge_summary(survivors, requirements)
+
+
+def task_versions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ch.task_versions(_tables(spark, base_dir).task, src.read_task_changes(spark, base_dir))
