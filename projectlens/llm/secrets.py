@@ -53,8 +53,8 @@ def known_secrets(text: Column) -> Column:
 def labelled_samples(docs: DataFrame, key: str = "doc_id", text: str = "text", most_rows: int = 4000) -> DataFrame:
     """Samples (value, random) from at most ``most_rows`` documents, picked by a
     hash of their key: values of known secrets, and words of letters only."""
-    texts = docs.select(F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text")).orderBy(
-        F.xxhash64("key"), "key").limit(most_rows)
+    picked = docs.select(F.col(key).alias("key")).orderBy(F.xxhash64("key"), "key").limit(most_rows).distinct()
+    texts = docs.select(F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text")).join(picked, "key")
     found = texts.select(F.explode(known_secrets(F.col("text"))).alias("s"))
     value = F.when(F.col("s.kind") == 0, F.regexp_extract("s.value", ASSIGN, 1)).otherwise(F.col("s.value"))
     words = texts.select(F.explode(F.regexp_extract_all("text", F.lit("[A-Za-z_]{6,}"), F.lit(0))).alias("value"))
