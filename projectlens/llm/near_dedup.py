@@ -35,7 +35,7 @@ from projectlens.operators.components import connected_components
 from projectlens.session import stored
 
 COORDINATES, MATCHES, PIVOTS = 32, 14, 8
-BLOCK_TEXTS = 2048
+BLOCK_TEXTS, BITMAPS = 2048, 1024
 LAST = (1 << 63) - 1
 _ODD = np.random.default_rng(7).integers(1, 1 << 62, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -87,6 +87,23 @@ def _lister(size: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.Recor
     return shingles
 
 
+def _perhaps_among(texts: DataFrame, named: DataFrame) -> DataFrame:
+    """``texts`` without most rows that ``named`` does not hold, and with all that it does.
+
+    The rows named are marked in a bitmap of ``BITMAPS`` pieces of 32768 bits
+    (4 MB, whatever the input), which is small enough to broadcast. The fuller
+    it gets, the fewer rows it saves from the shuffle of the join that follows.
+    """
+    place = F.pmod(F.xxhash64("row"), F.lit(BITMAPS << 15)) + 1
+    marked = (named.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("piece"))
+              .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")))
+    bit = F.bitmap_bit_position("place")
+    byte = F.conv(F.hex(F.substring("bits", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return (texts.withColumn("place", place).withColumn("piece", F.bitmap_bucket_number("place"))
+            .join(F.broadcast(marked), "piece")
+            .where(F.getbit(byte, (bit % 8).cast("int")) == 1).select(*texts.columns))
+
+
 def _posting_lists(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Texts under their rarest shared signature values (key, row, spread), and
     the pivots of each list with their rank, 1 for the most widely shared."""
@@ -200,16 +217,17 @@ def near_groups(docs: DataFrame, keep_text: bool = True, text: str = "text", ord
                            T.StructField("signature", T.ArrayType(T.LongType()))])
     signed = stored(rows.mapInArrow(_signer(words), schema), "near-signed")
     sets = stored(signed.where("n_shingles > 0").groupBy("digest").agg(
-        F.min("order").alias("lowest"), F.min_by("id", "order").alias("first"), F.min("id").alias("row")),
-        "near-classes")
+        F.min("order").alias("lowest"), F.min_by("id", "order").alias("first"), F.min("id").alias("row"),
+        F.any_value("n_shingles").alias("n_shingles"), F.any_value("signature").alias("signature")), "near-classes")
     texts = signed.withColumnRenamed("id", "row")
-    classes = stored(texts.select("row", "n_shingles", "signature").join(sets.select("row"), "row"), "near-classes")
+    classes = sets.select("row", "n_shingles", "signature")
+    sets = sets.drop("n_shingles", "signature")
     lists, pivots = _posting_lists(classes)
     pairs = stored(_candidates(lists, pivots, classes, least_percent), "near-candidates")
     long_keys = lists.groupBy("key").agg(F.count(F.lit(1)).alias("texts")).where(F.col("texts") > PIVOTS + 1)
     members = stored(lists.join(long_keys, "key").select("key", "row"), "near-long")
-    named = pairs.select("row").union(pairs.select("pivot")).union(members.select("row")).distinct()
-    runs = stored(texts.select("row", "text").join(named, "row").mapInArrow(
+    named = stored(pairs.select("row").union(pairs.select("pivot")).union(members.select("row")).distinct(), "near-named")
+    runs = stored(_perhaps_among(texts.select("row", "text"), named).join(named, "row").mapInArrow(
         _lister(words), "row long, runs array<int>"), "near-shingles")
     links = stored(_confirmed(pairs, runs, least_percent), "near-links")
     components = connected_components(links, "row", "pivot")
