@@ -9,15 +9,18 @@ write, so each source table is read a single time per job.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from projectlens.model import LOAD_ORDER, Tables
+from projectlens.model import LOAD_ORDER, SPECS, Tables
 from projectlens.operators import changes as ch
 from projectlens.operators import intake as intake_ops
 from projectlens.operators import quality as qa
 from projectlens.operators.progress import (DEFAULT_AS_OF, age_sql_expr, project_progress, with_age,
                                             with_progress)
+from projectlens.session import checkpointed
 from projectlens.sources.tables import write_snapshot
 
 
@@ -146,25 +149,44 @@ def _append_batches(df: DataFrame, path: str) -> None:
      .partitionBy("batch_id").parquet(path))
 
 
+def loaded_tasks(spark: SparkSession, path: str) -> DataFrame:
+    """Task rows that loads have written to ``path``, with their batch; none before the first load."""
+    schema = T.StructType([*SPECS["task"].schema.fields, T.StructField("batch_id", T.StringType())])
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def _with_earlier_loads(t: Tables, intake: DataFrame, path: str) -> Tables:
+    """Tables whose tasks include those of earlier loads to ``path``.
+
+    Batches that ``intake`` holds again are left out, since this load judges
+    them anew and replaces what they wrote.
+    """
+    earlier = loaded_tasks(t.task.sparkSession, path).join(intake.select("batch_id").distinct(), "batch_id", "left_anti")
+    return t.replace(task=t.task.unionByName(earlier.select(*t.task.columns)))
+
+
 def quarantine_load(t: Tables, intake: DataFrame, out_dir: str) -> DataFrame:
     """Load raw task lines one by one.
 
     Clean lines are written, typed, to ``out_dir/task`` (new rows only; the
     existing task table is not touched); failing lines go raw with their
-    reasons to ``out_dir/quarantine``. Returns one row per distinct line.
+    reasons to ``out_dir/quarantine``. A task number that an earlier load
+    wrote there counts as taken. Returns one row per distinct line.
     """
     base = out_dir.rstrip("/")
-    outcome = intake_ops.quarantine_outcome(t, intake).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        loaded = outcome.filter("loaded")
-        _append_batches(intake_ops.typed_task_rows(loaded, keep=("batch_id",)), f"{base}/task")
-        raw = intake_ops.distinct_lines(intake)
-        failed = (outcome.filter(~F.col("loaded")).select("batch_id", "line_no", "reasons")
-                  .join(raw, ["batch_id", "line_no"]))
-        _append_batches(failed, f"{base}/quarantine")
-        write_snapshot(outcome.select(*intake_ops.QUARANTINE_COLUMNS), f"{base}/outcome", replace=True)
-    finally:
-        outcome.unpersist()
+    known = _with_earlier_loads(t, intake, f"{base}/task")
+    outcome = checkpointed(intake_ops.quarantine_outcome(known, intake))
+    _append_batches(intake_ops.typed_task_rows(outcome.filter("loaded"), keep=("batch_id",)), f"{base}/task")
+    raw = intake_ops.distinct_lines(intake)
+    failed = (outcome.filter(~F.col("loaded")).select("batch_id", "line_no", "reasons")
+              .join(raw, ["batch_id", "line_no"]))
+    _append_batches(failed, f"{base}/quarantine")
+    write_snapshot(outcome.select(*intake_ops.QUARANTINE_COLUMNS), f"{base}/outcome", replace=True)
     return t.task.sparkSession.read.parquet(f"{base}/outcome")
 
 
@@ -173,12 +195,13 @@ def validated_append(t: Tables, intake: DataFrame, out_dir: str) -> DataFrame:
 
     Accepted batches' lines are written typed to ``out_dir/task``; the lines
     of rejected batches go with their reasons to ``out_dir/violations``; the
-    project table with progress recomputed for the projects that accepted
-    lines touch (over existing plus appended tasks) goes to ``out_dir/project``.
+    project table with progress recomputed for the projects that loaded lines
+    touch (over existing plus loaded tasks) goes to ``out_dir/project``. Tasks
+    that earlier loads wrote to ``out_dir`` count throughout.
     Returns one row per batch: lines, violations, accepted.
     """
     base = out_dir.rstrip("/")
-    lines, batches = intake_ops.batch_outcome(t, intake)
+    lines, batches = intake_ops.batch_outcome(_with_earlier_loads(t, intake, f"{base}/task"), intake)
     lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         accepted = lines.filter(F.col("state") == "accepted")
@@ -186,9 +209,9 @@ def validated_append(t: Tables, intake: DataFrame, out_dir: str) -> DataFrame:
         rejected = (lines.filter(F.col("state") == "rejected").filter("fails")
                     .select("batch_id", "line_no", "taskno", "reasons"))
         _append_batches(rejected, f"{base}/violations")
-        new_rows = intake_ops.typed_task_rows(accepted)
-        touched = new_rows.select("pid").distinct()
-        all_tasks = t.task.join(touched, "pid", "left_semi").unionByName(new_rows)
+        loaded = loaded_tasks(t.task.sparkSession, f"{base}/task").drop("batch_id")
+        touched = loaded.select("pid").distinct()
+        all_tasks = t.task.join(touched, "pid", "left_semi").unionByName(loaded)
         refreshed = with_progress(t.project.join(touched, "pid", "left_semi"), all_tasks)
         untouched = t.project.join(touched, "pid", "left_anti")
         write_snapshot(untouched.unionByName(refreshed), f"{base}/project", replace=True)

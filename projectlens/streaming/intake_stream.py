@@ -5,9 +5,12 @@ replayed batch rewrites its own partition). After logging, the sink judges
 the batch's lines together with every earlier line sharing one of their
 task numbers (the only lines that can affect them), with the same rules as
 the one-off quarantine load:
-clean lines go to ``task/batch_id=N``, failing lines with their reasons to
-``quarantine/batch_id=N``. The outcome over the whole log equals the
-quarantine load over the whole intake, whatever the arrival order.
+for each task number, the line that now loads (or that none does) goes to
+``task/stream_batch=N``, failing lines with their reasons to
+``quarantine/stream_batch=N``. ``current_tasks`` reads the latest entry of
+each number, so a resent line loads once and an earlier line that arrives
+late takes the place of a later one. The outcome over the whole log equals
+the quarantine load over the whole intake, whatever the arrival order.
 """
 
 from __future__ import annotations
@@ -45,6 +48,20 @@ def _logged_lines(spark: SparkSession, path: str, upto: int | None = None) -> Da
     return log.select(*[f.name for f in TASK_INTAKE.fields])
 
 
+def _line_in_force(outcome: DataFrame) -> DataFrame:
+    """Per task number the line that loads; ``loaded`` is false where none does."""
+    rows = intake_ops.typed_task_rows(outcome.filter(F.col("taskno").isNotNull()), keep=("batch_id", "loaded"))
+    return rows.groupBy("taskno").agg(F.max_by(F.struct(*rows.columns), "loaded").alias("line")).select("line.*")
+
+
+def current_tasks(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The tasks loaded so far, each task number once, with the batch it came in."""
+    log = spark.read.parquet(f"{state_dir.rstrip('/')}/task")
+    columns = [c for c in log.columns if c != "stream_batch"]
+    latest = log.groupBy("taskno").agg(F.max_by(F.struct(*columns), "stream_batch").alias("line"))
+    return latest.select("line.*").filter("loaded").drop("loaded")
+
+
 def run_intake_stream(spark: SparkSession, t: Tables, lines: DataFrame, state_dir: str,
                       available_now: bool = True):
     """Start the intake stream; reusing ``state_dir`` resumes where it stopped."""
@@ -64,8 +81,7 @@ def run_intake_stream(spark: SparkSession, t: Tables, lines: DataFrame, state_di
                                 "left_semi")
             mine = mine.persist(StorageLevel.MEMORY_AND_DISK)
             try:
-                _write_partition(intake_ops.typed_task_rows(mine.filter("loaded"), keep=("batch_id",)),
-                                 f"{base}/task", batch_id)
+                _write_partition(_line_in_force(outcome), f"{base}/task", batch_id)
                 _write_partition(mine.filter(~F.col("loaded")).select(
                     "batch_id", "line_no", "taskno", "reasons"), f"{base}/quarantine", batch_id)
             finally:

@@ -11,6 +11,7 @@ from projectlens.model import TASK_INTAKE
 from projectlens.operators import intake as intake_ops
 from projectlens.plans import loads
 from projectlens.sources.tables import load_tables, read_task_intake
+from projectlens.streaming import intake_stream
 
 
 def test_conform_rows_parsing(spark):
@@ -104,3 +105,30 @@ def test_validated_append_matches_sequential(spark, data_root, scratch, folder):
     # a rerun rewrites the same batches instead of appending them again
     loads.validated_append(t, read_task_intake(spark, path), f"{scratch}/out")
     assert spark.read.parquet(f"{scratch}/out/task").count() == appended
+
+
+def _line(batch, number, taskno, name="n"):
+    return (batch, number, taskno, name, "2024-01-01", "", "Complete", "P1", "E1")
+
+
+@pytest.mark.parametrize("load", [loads.validated_append, loads.quarantine_load])
+def test_a_later_load_counts_what_earlier_ones_wrote(spark, scratch, load):
+    t = tables(spark, project=[project("P1"), project("P2")], employee=[employee("E1")])
+    for lines in ([_line("B1", 1, "T1")], [_line("B2", 1, "T1"), _line("B3", 1, "T2")]):
+        load(t, spark.createDataFrame(lines, TASK_INTAKE), scratch)
+    written = loads.loaded_tasks(spark, f"{scratch}/task")
+    assert sorted((r.taskno, r.batch_id) for r in written.collect()) == [("T1", "B1"), ("T2", "B3")]
+
+
+def test_stream_holds_each_loaded_task_once(spark, scratch):
+    t = tables(spark, project=[project("P1")], employee=[employee("E1")])
+    arrivals = [[_line("B5", 1, "T1"), _line("B5", 2, "T2"), _line("B5", 3, "T3")],
+                [_line("B5", 1, "T1"), _line("B2", 1, "T2")],       # resent, and an earlier line arriving late
+                [_line("B1", 1, "T3", "x" * 51)]]                   # earlier still, but too long to load
+    for lines in arrivals:
+        spark.createDataFrame(lines, TASK_INTAKE).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        source = intake_stream.read_intake_stream(spark, f"{scratch}/in")
+        outcome = intake_stream.consume_intake(spark, t, source, f"{scratch}/state")
+    got = sorted((r.taskno, r.batch_id) for r in intake_stream.current_tasks(spark, f"{scratch}/state").collect())
+    assert got == [("T1", "B5"), ("T2", "B2")]
+    assert got == sorted((r.taskno, r.batch_id) for r in outcome.filter("loaded").collect())
