@@ -64,7 +64,7 @@ def _signer(size: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.Recor
                 for at in range(0, len(runs), 4096):
                     part = runs[at: at + 4096, None] * _ODD
                     minima = np.minimum(minima, part.min(axis=0))
-                signatures.append((minima >> np.uint64(32)).astype(np.int64))
+                signatures.append((minima >> np.uint64(32)).astype(np.uint32).view(np.int32))
             flat = pa.array(np.concatenate(signatures))
             offsets = pa.array(np.arange(len(counts) + 1, dtype=np.int32) * COORDINATES)
             yield pa.RecordBatch.from_arrays(
@@ -88,7 +88,7 @@ def _lister(size: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.Recor
 
 
 def _perhaps_among(texts: DataFrame, named: DataFrame) -> DataFrame:
-    """``texts`` without most rows that ``named`` does not hold, and with all that it does.
+    """``texts`` (by ``row``) without most rows that ``named`` does not hold, and with all that it does.
 
     The rows named are marked in a bitmap of ``BITMAPS`` pieces of 32768 bits
     (4 MB, whatever the input), which is small enough to broadcast. The fuller
@@ -128,8 +128,9 @@ def _posting_lists(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
 def _candidates(lists: DataFrame, pivots: DataFrame, classes: DataFrame, least_percent: int) -> DataFrame:
     """Pairs (row, pivot) that share a posting list and agree in ``MATCHES`` coordinates."""
     pivots = pivots.select("key", F.col("row").alias("pivot"), F.col("spread").alias("width"))
-    pairs = (lists.join(pivots, "key")
-             .where("width > spread OR (width = spread AND pivot < row)").select("row", "pivot").distinct())
+    pairs = stored(lists.join(pivots, "key").where("width > spread OR (width = spread AND pivot < row)")
+                   .select("row", "pivot").distinct(), "near-met")
+    classes = _perhaps_among(classes, pairs.select("row").union(pairs.select("pivot")))
     mine = classes.select("row", F.col("signature").alias("mine"), F.col("n_shingles").alias("n"))
     theirs = classes.select(F.col("row").alias("pivot"), F.col("signature").alias("theirs"), F.col("n_shingles").alias("m"))
     agreeing = F.size(F.filter(F.zip_with("mine", "theirs", lambda a, b: a == b), lambda same: same))
@@ -214,7 +215,7 @@ def near_groups(docs: DataFrame, keep_text: bool = True, text: str = "text", ord
                        F.monotonically_increasing_id().alias("id"))
     schema = T.StructType([*rows.schema.fields, T.StructField("n_shingles", T.LongType()),
                            T.StructField("digest", T.BinaryType()),
-                           T.StructField("signature", T.ArrayType(T.LongType()))])
+                           T.StructField("signature", T.ArrayType(T.IntegerType()))])
     signed = stored(rows.mapInArrow(_signer(words), schema), "near-signed")
     sets = stored(signed.where("n_shingles > 0").groupBy("digest").agg(
         F.min("order").alias("lowest"), F.min_by("id", "order").alias("first"), F.min("id").alias("row"),
