@@ -138,6 +138,32 @@ def task_duration_stats(t: Tables) -> DataFrame:
         "pid", "finished", "mean_hours", "min_hours", "max_hours")
 
 
+def project_idle_periods(t: Tables) -> DataFrame:
+    """The longest stretches of each project's planned time in which none of its tasks ran.
+
+    A project is planned from its smallest start to its largest end. A task
+    runs from acceptance to finish, without end while open. Runs that overlap
+    or touch are merged per project and month of acceptance first, so that a
+    project with very many tasks is not sorted in one task.
+    """
+    open_end = F.lit("9999-12-31 00:00:00").cast("timestamp_ntz")
+    runs = (t.task.select("pid", F.col("accepttime").alias("start"), F.coalesce("finishtime", open_end).alias("stop"))
+            .where("stop > start").withColumn("month", F.trunc(F.col("start").cast("date"), "month")))
+    order = Window.partitionBy("pid", "month").orderBy("start", "stop")
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    merged = (runs.withColumn("apart", F.col("start") > F.max("stop").over(before))
+              .withColumn("spell", F.count_if("apart").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+              .groupBy("pid", "month", "spell").agg(F.min("start").alias("start"), F.max("stop").alias("stop")))
+    plans = (t.project.where("pid IS NOT NULL").groupBy("pid")
+             .agg(F.min("start_date").alias("opens"), F.max("end_date").alias("closes")).where("opens < closes"))
+    spells = merged.join(plans, "pid").where("start < closes AND stop > opens").select("pid", "opens", "start", "stop")
+    ends = plans.select("pid", "opens", F.col("closes").alias("start"), F.col("closes").alias("stop"))
+    before = Window.partitionBy("pid").orderBy("start", "stop").rowsBetween(Window.unboundedPreceding, -1)
+    return (spells.union(ends)
+            .select("pid", F.greatest("opens", F.max("stop").over(before)).alias("idle_from"), F.col("start").alias("idle_to"))
+            .where("idle_from < idle_to"))
+
+
 def monthly_completions(t: Tables) -> DataFrame:
     """Per calendar month of finish time: tasks finished, and those with status 'Complete'."""
     return (t.task.filter(F.col("finishtime").isNotNull())
@@ -401,3 +427,23 @@ SELECT t.eid, m.month, CAST(count(*) AS BIGINT) AS open_tasks
 FROM tasks t JOIN months m ON m.month >= t.a AND (t.f IS NULL OR t.f > m.month)
 GROUP BY t.eid, m.month
 """
+
+PROJECT_IDLE_PERIODS_SQL = """
+WITH plans AS (
+  SELECT pid, min(start_date) AS opens, max(end_date) AS closes FROM pm_project WHERE pid IS NOT NULL
+  GROUP BY pid HAVING min(start_date) < max(end_date)
+),
+runs AS (
+  SELECT DISTINCT pid, accepttime AS a, coalesce(finishtime, TIMESTAMP '9999-12-31 00:00:00') AS b
+  FROM pm_task WHERE accepttime IS NOT NULL AND (finishtime IS NULL OR finishtime > accepttime)
+),
+starts AS (
+  SELECT pid, opens AS s, closes FROM plans
+  UNION
+  SELECT p.pid, r.b, p.closes FROM plans p JOIN runs r ON r.pid = p.pid WHERE r.b > p.opens AND r.b < p.closes
+)
+SELECT s.pid, s.s AS idle_from, least(s.closes, coalesce(min(r.a) FILTER (WHERE r.a > s.s), s.closes)) AS idle_to
+FROM starts s LEFT JOIN runs r ON r.pid = s.pid
+GROUP BY s.pid, s.s, s.closes
+HAVING count(*) FILTER (WHERE r.a <= s.s AND r.b > s.s) = 0
+"""

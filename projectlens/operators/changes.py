@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from projectlens.model import TASK, Tables
 from projectlens.operators.progress import project_progress, task_counts
-from projectlens.functions.expressions import percent
+from projectlens.functions.expressions import is_complete, percent
 
 TASK_COLUMNS = [f.name for f in TASK.fields]
 
@@ -72,8 +72,7 @@ def progress_incremental(t: Tables, changes: DataFrame) -> DataFrame:
     table (0.00 when no task remains); every other row keeps its stored value.
     """
     touched = touched_pids(changes)
-    new_task = apply_changes(t.task, changes)
-    counts = task_counts(new_task.join(touched, "pid", "left_semi"))
+    counts = task_counts(apply_changes(t.task, changes))
     fresh = (touched.join(counts, "pid", "left")
              .select("pid", percent(F.coalesce("completed", F.lit(0)), F.coalesce("total", F.lit(0)))
                      .alias("_fresh")))
@@ -88,6 +87,46 @@ def progress_as_of(t: Tables, changes: DataFrame, max_seq: int | None = None) ->
     return project_progress(t.replace(task=new_task)).select("pid", "progress")
 
 
+def progress_history(t: Tables, changes: DataFrame) -> DataFrame:
+    """Progress of every project on the first day of the feed and on each day it changes.
+
+    A day's tasks are those after all changes dated up to that day; of one
+    task's changes the largest seq wins, so a late delivery counts on its own
+    day unless a later commit came before. Every change of a task's state adds
+    and removes counts on its day; running sums per project give the totals,
+    with at most one row per project and day to sort. No changes, no rows.
+    """
+    day = F.col("changed_at").cast("date")
+    first_day = F.lit(changes.agg(F.min(day)).first()[0]).cast("date")
+    daily = (changes.groupBy(change_key().alias("taskno"), day.alias("day"))
+             .agg(F.max_by(F.struct("seq", "op", "after.pid", "after.status"), "seq").alias("last"))
+             .select("taskno", "day", "last.*"))
+    by_task = Window.partitionBy("taskno").orderBy("day")
+    earlier = F.max("seq").over(by_task.rowsBetween(Window.unboundedPreceding, -1))
+    states = (daily.withColumn("earlier", earlier).where("earlier IS NULL OR seq > earlier")
+              .withColumn("until", F.lead("day").over(by_task)))
+    present = states.where("op <> 'delete'")
+    replaced = t.task.join(states.where("earlier IS NULL").select("taskno", "day"), "taskno")
+
+    def events(rows: DataFrame, on, sign: int) -> DataFrame:
+        done = F.when(is_complete(F.col("status")), sign).otherwise(0)
+        return rows.where("pid IS NOT NULL").select("pid", on.alias("day"), F.lit(sign).alias("total"),
+                                                    done.alias("completed"), F.lit(False).alias("known"))
+
+    projects = t.project.select("pid", first_day.alias("day"), F.lit(0).alias("total"), F.lit(0).alias("completed"),
+                                F.lit(True).alias("known"))
+    moved = (projects.union(events(t.task, first_day, 1)).union(events(replaced, F.col("day"), -1))
+             .union(events(present, F.col("day"), 1)).union(events(present.where("until IS NOT NULL"), F.col("until"), -1))
+             .groupBy("pid", "day").agg(F.sum("total").alias("more"), F.sum("completed").alias("more_completed"),
+                                        F.max("known").alias("known")))
+    so_far = Window.partitionBy("pid").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return (moved.withColumn("total", F.sum("more").over(so_far)).withColumn("completed", F.sum("more_completed").over(so_far))
+            .withColumn("project", F.max("known").over(so_far))
+            .where(F.col("project") & (F.col("known") | (F.col("more") != 0) | (F.col("more_completed") != 0)))
+            .where(F.col("day").isNotNull())
+            .select("pid", "day", "total", "completed", percent(F.col("completed"), F.col("total")).alias("progress")))
+
+
 def snapshot_diff(task: DataFrame, changes: DataFrame) -> DataFrame:
     """Task numbers whose rows differ between the snapshot and the snapshot after the feed.
 
@@ -273,3 +312,37 @@ def task_versions(task: DataFrame, changes: DataFrame) -> DataFrame:
     loaded = task.join(first, "taskno", "left").select(*task.columns, F.lit(None).cast("long").alias("valid_from"),
                                                        "valid_to")
     return loaded.unionByName(later.select(loaded.columns))
+
+PROGRESS_HISTORY_SQL = """
+WITH keyed AS (
+  SELECT CASE WHEN op = 'delete' THEN before.taskno ELSE after.taskno END AS taskno, CAST(changed_at AS DATE) AS day,
+         seq, op, after.pid AS pid, after.status AS status
+  FROM pm_task_changes
+),
+days AS (SELECT DISTINCT day FROM keyed),
+latest AS (
+  SELECT d.day, k.taskno, arg_max({'op': k.op, 'pid': k.pid, 'status': k.status}, k.seq) AS last
+  FROM days d JOIN keyed k ON k.day <= d.day GROUP BY d.day, k.taskno
+),
+tasks AS (
+  SELECT d.day, t.pid, t.status FROM days d CROSS JOIN pm_task t
+  WHERE NOT EXISTS (SELECT 1 FROM latest l WHERE l.day = d.day AND l.taskno = t.taskno)
+  UNION ALL
+  SELECT day, last.pid, last.status FROM latest WHERE last.op <> 'delete'
+),
+counts AS (
+  SELECT day, pid, count(*) AS total, count(*) FILTER (WHERE status = 'Complete') AS completed FROM tasks GROUP BY day, pid
+),
+filled AS (
+  SELECT p.pid, d.day, coalesce(c.total, 0) AS total, coalesce(c.completed, 0) AS completed
+  FROM (SELECT DISTINCT pid FROM pm_project) p CROSS JOIN days d LEFT JOIN counts c ON c.pid = p.pid AND c.day = d.day
+),
+compared AS (
+  SELECT *, lag(total) OVER w AS total_before, lag(completed) OVER w AS completed_before
+  FROM filled WINDOW w AS (PARTITION BY pid ORDER BY day)
+)
+SELECT pid, day, total, completed,
+       CASE WHEN total = 0 THEN CAST(0 AS DECIMAL(5,2))
+            ELSE CAST(CAST((completed * 20000 + total) // (2 * total) AS DECIMAL(7,0)) * 0.01 AS DECIMAL(5,2)) END AS progress
+FROM compared WHERE total IS DISTINCT FROM total_before OR completed IS DISTINCT FROM completed_before
+"""

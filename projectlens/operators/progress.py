@@ -82,7 +82,7 @@ def stale_progress_report(t: Tables) -> DataFrame:
 
 def projects_without_tasks(t: Tables) -> DataFrame:
     return (t.project.select("pid").filter(F.col("pid").isNotNull()).distinct()
-            .join(t.task.select("pid"), "pid", "left_anti"))
+            .join(t.task.select("pid").distinct(), "pid", "left_anti"))
 
 
 _PROGRESS_CTE = """

@@ -23,7 +23,9 @@ from pyspark.sql import functions as F
 from projectlens.functions.expressions import (ALL, OVERTIME, deadline_label, exact, full_name,
                                                full_name_strict, id_or_name, name_contains)
 from projectlens.model import Tables
-from projectlens.operators.progress import progress_by_pid
+from projectlens.operators.progress import progress_by_pid, task_counts
+
+PART_TASKS = 1_000_000
 
 
 def _zero_money():
@@ -45,6 +47,24 @@ def _attach_progress(df: DataFrame, t: Tables) -> DataFrame:
             .withColumn("progress", F.coalesce("progress", F.lit(0).cast("decimal(5,2)"))))
 
 
+def _join_projects(rows: DataFrame, t: Tables) -> DataFrame:
+    """Task-grain ``rows`` (with pid and eid) joined to their projects and derived progress.
+
+    A project with more than ``PART_TASKS`` tasks is repeated once per so many
+    tasks and its rows are dealt over the copies by employee, so they spread
+    over several tasks. The list of such projects is broadcast; it has at most
+    one row per ``PART_TASKS`` rows of the task table.
+    """
+    parts = F.ceil(F.col("total") / PART_TASKS)
+    projects = _attach_progress(_project_cols(t), t)
+    large = F.broadcast(task_counts(t.task).where(parts > 1).select("pid", parts.alias("parts")))
+    copies = F.sequence(F.lit(0).cast("long"), F.coalesce("parts", F.lit(1)) - 1)
+    projects = projects.join(large, "pid", "left").withColumn("part", F.explode(copies)).drop("parts")
+    dealt = rows.join(large, "pid", "left").withColumn(
+        "part", F.pmod(F.xxhash64("eid"), F.coalesce("parts", F.lit(1)))).drop("parts")
+    return dealt.join(projects, ["pid", "part"]).drop("part")
+
+
 def _managers(t: Tables) -> DataFrame:
     """Employee rows renamed for the manager side of a self-join."""
     return t.employee.select(F.col("eid").alias("m_eid"), F.col("first_name").alias("m_first"),
@@ -175,8 +195,7 @@ def employee_tasks(t: Tables, q=ALL, *, matched: DataFrame | None = None,
     """Tasks of matching employees with job, manager name and a timeliness label."""
     emp = matched if matched is not None else match_employees(t, q)
     emp = emp.select(*carry, "eid", "first_name", "last_name", "job", "manager")
-    rows = _employee_task_rows(t, emp)
-    rows = _with_manager_name(rows, t)
+    rows = _employee_task_rows(t, _with_manager_name(emp, t))
     return rows.select(*_carry(carry), F.col("eid").alias("emp_id"),
                        full_name_strict(F.col("first_name"), F.col("last_name")).alias("emp_name"),
                        "job", "manager_name", F.col("t_name").alias("task_name"),
@@ -194,8 +213,7 @@ def contributor_projects(t: Tables, q=ALL, *, matched: DataFrame | None = None,
     """Per task of each matching non-manager: the project with cost and progress."""
     emp = matched if matched is not None else match_employees(t, q)
     emp = non_managers(emp.select(*carry, "eid", "first_name", "last_name", "job", "manager"), t)
-    rows = emp.join(t.task.select("eid", "pid"), "eid").join(_project_cols(t), "pid")
-    rows = _attach_progress(_with_manager_name(rows, t), t)
+    rows = _join_projects(_with_manager_name(emp, t).join(t.task.select("eid", "pid"), "eid"), t)
     return rows.select(*_carry(carry), F.col("eid").alias("employee_id"),
                        full_name_strict(F.col("first_name"), F.col("last_name")).alias("employee_name"),
                        "job", "manager_name", F.col("p_name").alias("project_name"), "cost", "progress")
@@ -208,10 +226,8 @@ def manager_projects(t: Tables, q=ALL, *, matched: DataFrame | None = None,
     mgr = mgr.select(*carry, F.col("eid").alias("manager_id"), F.col("first_name").alias("m_first"),
                      F.col("last_name").alias("m_last"), F.col("job"))
     reports = t.employee.select(F.col("eid"), F.col("manager").alias("manager_id"))
-    rows = (mgr.join(reports, "manager_id")
-            .join(t.task.select("eid", "pid"), "eid")
-            .join(_project_cols(t), "pid"))
-    return _attach_progress(rows, t).select(
+    rows = mgr.join(reports, "manager_id").join(t.task.select("eid", "pid"), "eid")
+    return _join_projects(rows, t).select(
         *_carry(carry), "manager_id",
         full_name_strict(F.col("m_first"), F.col("m_last")).alias("manager_name"),
         "job", F.col("p_name").alias("project_name"), "cost", "progress")
@@ -240,11 +256,10 @@ def _company_task_project_weights(t: Tables, companies: DataFrame, carry: Sequen
     ew = employee_company_weights(t, companies, carry)
     tasks = t.task.groupBy("eid", "pid").agg(F.count(F.lit(1)).alias("n_t"))
     proj = t.project.groupBy("pid").agg(F.count(F.lit(1)).alias("n_p"), F.sum("cost").alias("cost_sum"))
-    x = ew.join(tasks, "eid").join(proj, "pid")
-    weight = (F.col("w") * F.col("n_t")).cast("decimal(20,0)")
-    return (x.groupBy(*carry, "cid", "pid")
-            .agg(F.sum(weight * F.col("n_p")).alias("chains"),
-                 F.sum(weight * F.col("cost_sum")).alias("cost")))
+    reached = (ew.join(tasks, "eid").groupBy(*carry, "cid", "pid")
+               .agg(F.sum((F.col("w") * F.col("n_t")).cast("decimal(20,0)")).alias("weight")))
+    return reached.join(proj, "pid").select(*carry, "cid", "pid", (F.col("weight") * F.col("n_p")).alias("chains"),
+                                            (F.col("weight") * F.col("cost_sum")).alias("cost"))
 
 
 def company_summary(t: Tables, q=ALL, *, distinct_cost: bool = False, matched: DataFrame | None = None,

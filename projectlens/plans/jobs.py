@@ -154,6 +154,10 @@ def project_staffing(spark: SparkSession, base_dir: str) -> DataFrame:
     return an.project_staffing(_tables(spark, base_dir))
 
 
+def project_idle_periods(spark: SparkSession, base_dir: str) -> DataFrame:
+    return an.project_idle_periods(_tables(spark, base_dir))
+
+
 def employee_open_load(spark: SparkSession, base_dir: str) -> DataFrame:
     return an.employee_open_load(_tables(spark, base_dir))
 
@@ -246,6 +250,10 @@ def progress_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
     return ch.progress_as_of(_tables(spark, base_dir), _changes(spark, base_dir))
 
 
+def progress_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ch.progress_history(_tables(spark, base_dir), _changes(spark, base_dir))
+
+
 def snapshot_diff(spark: SparkSession, base_dir: str) -> DataFrame:
     return ch.snapshot_diff(_tables(spark, base_dir).task, _changes(spark, base_dir))
 

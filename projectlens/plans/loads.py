@@ -18,7 +18,7 @@ from projectlens.model import LOAD_ORDER, SPECS, Tables
 from projectlens.operators import changes as ch
 from projectlens.operators import intake as intake_ops
 from projectlens.operators import quality as qa
-from projectlens.operators.progress import (DEFAULT_AS_OF, age_sql_expr, project_progress, with_age,
+from projectlens.operators.progress import (DEFAULT_AS_OF, age_sql_expr, progress_by_pid, with_age,
                                             with_progress)
 from projectlens.session import checkpointed
 from projectlens.sources.tables import write_snapshot
@@ -120,8 +120,7 @@ def _with_change_flag(old: DataFrame, derive, col: str) -> DataFrame:
 
 def keyed_update(t: Tables, out_path: str) -> DataFrame:
     """New project snapshot whose progress is replaced for projects that have tasks."""
-    updates = (project_progress(t).join(t.task.select("pid"), "pid", "left_semi")
-               .select("pid", F.col("progress").alias("_new")))
+    updates = progress_by_pid(t.task).withColumnRenamed("progress", "_new")
     cols = t.project.columns
     snapshot = (t.project.join(updates, "pid", "left")
                 .withColumn("progress", F.coalesce("_new", "progress")).select(*cols))

@@ -113,3 +113,11 @@ def test_task_timeliness_exact_id(t):
     assert rows(rep.task_timeliness(t, "T3")) == [("T3", "Task T3", "Over Time")]
     assert rows(rep.task_timeliness(t, "t3")) == []
     assert len(rep.task_timeliness(t, ALL).collect()) == 5  # T6 names no project
+
+
+def test_large_projects_are_dealt_without_changing_reports(t, monkeypatch):
+    reports = (rep.contributor_projects, rep.manager_projects)
+    whole = [sorted(map(str, report(t).collect())) for report in reports]
+    monkeypatch.setattr(rep, "PART_TASKS", 1)
+    assert [sorted(map(str, report(t).collect())) for report in reports] == whole
+    assert all(whole)
