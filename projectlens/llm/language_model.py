@@ -4,10 +4,10 @@ Smoothed letter n-grams become states, one per context, with a failure arc to
 the next shorter context that carries the backoff weight. One pass from left
 to right follows arcs and adds up log-probabilities. On top of it lie whole
 words: a word met in training has its discounted share of all tokens, and the
-mass that discounting frees goes to new words and, by the letter states, to
-rare ones, so a rare word that is spelt like the language costs less. All new
-words are one token, whose share is that of words met once. A text is its
-words in lower case and an end.
+mass that discounting frees goes, by the letter states, to new words and to
+rare ones, so such a word costs less when it is spelt like the language. New
+words together have the share of words met once. A text is its words in lower
+case and an end.
 
 Counts cover every training text. A context becomes a state when its share of
 all characters reaches ``RAREST_STATE``, at any corpus size, which also bounds
@@ -278,8 +278,8 @@ def score_texts(docs: DataFrame, training: Column, text: str = "text") -> DataFr
     count = F.coalesce("n", F.lit(0))
     base = F.log10((count + 0.5) / F.lit(size.N + 0.5 * (size.V + 1)))
     new, known = model.freed()
-    score = F.log10(F.when(F.col("n").isNull(), F.lit(new)).otherwise(
-        (F.col("n") - WORD_DISCOUNT) / size.N + known * F.pow(F.lit(10.0), F.col("letters"))))
+    score = F.when(F.col("n").isNull(), F.log10(F.lit(new)) + F.col("letters")).otherwise(
+        F.log10((F.col("n") - WORD_DISCOUNT) / size.N + known * F.pow(F.lit(10.0), F.col("letters"))))
     rare = (read.select("row", F.inline("rare")).join(words, "name", "left").groupBy("row")
             .agg(F.sum(base).alias("rare_base"), F.sum(score).alias("rare_score"), F.count("n").alias("n_rare")))
     whole = lambda common, more: (F.col(common) + F.coalesce(more, F.lit(0)))

@@ -148,6 +148,17 @@ def test_automaton_spreads_all_probability(spark, words):
     assert language_model.score_texts(table, F.lit(False)).count() == 63
 
 
+def test_random_strings_are_less_likely_than_prose(spark, words):
+    rng = random.Random(6)
+    coined = lambda: "".join(rng.choices(("ta", "ri", "mo", "sen"), k=6))
+    prose = lambda: " ".join(rng.choices(words[:50], k=30) + [coined() for _ in range(10)])
+    noise = lambda: " ".join("".join(rng.choices("qwxzkvjpyu", k=12)) for _ in range(40))  # made-up random strings
+    table = docs(spark, [prose() for _ in range(70)] + [noise() for _ in range(10)])
+    scores = {r.doc_id: r.score for r in language_model.score_texts(table, F.col("doc_id") < 60).select(
+        "others.doc_id", "score").collect()}
+    assert max(scores[i] for i in range(70, 80)) < min(scores[i] for i in range(60, 70))
+
+
 def test_toxic_words_are_learned(spark, words):
     rng = random.Random(6)
     insults = ["zzurk", "zzurkel", "zzorpus"]  # made up for the test
