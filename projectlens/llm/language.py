@@ -9,6 +9,7 @@ Pieces of many texts walk the automata side by side, one character a step.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
@@ -121,25 +122,43 @@ def build_model(samples: dict[str, np.ndarray]) -> LanguageModel:
                          np.array(restarts, np.int64), np.array(cost))
 
 
+def _spans(shares: dict[str, int]) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Of each text the letters of one span, as long as the share of its language,
+    that begins where the hash ``place`` says."""
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches):
+            plain = letters(block)
+            data, bounds = _squeezed(plain.data, plain.bounds)
+            names = block.rows.column("lang")
+            share = np.array([shares[x] for x in names.to_pylist()])
+            spare = np.maximum(np.diff(bounds) - share, 0)
+            starts = bounds[:-1] + block.rows.column("place").to_numpy() % (spare + 1)
+            ends = np.minimum(starts + share, bounds[1:])
+            spans = [data[a:b].tobytes() for a, b in zip(starts, ends)]
+            yield pa.RecordBatch.from_arrays([names, block.rows.column("place"), pa.array(spans, pa.binary())],
+                                             names=["lang", "place", "span"])
+    return cut
+
+
 def train_languages(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang",
                     texts: int = 64, characters: int = 30000) -> LanguageModel | None:
     """Learn from up to ``texts`` documents per language, picked by a hash of
-    their key, and ``characters`` bytes of them in equal shares. None without labels."""
-    place = F.xxhash64(key)
-    picked = (docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
+    their key, and ``characters`` bytes of them in equal shares. Each share is a
+    span from anywhere in its text, as openings are often headers or licences in
+    another language. None without labels."""
+    place, labelled = F.xxhash64(key), F.col(lang).isNotNull() & F.col(text).isNotNull()
+    picked = (docs.where(labelled)
               .groupBy(F.col(lang).alias("lang"), F.pmod(place, F.lit(texts)).alias("part"))
               .agg(F.min_by(key, place).alias("key")).select("lang", "key").collect())
-    labels = {r.key: r.lang for r in picked}
-    rows = docs.where(F.col(key).isin(list(labels))).select(
-        F.col(key).alias("key"), F.substring(text, 1, characters).alias("text")).toArrow()
+    parts = Counter(r.lang for r in picked)
+    shares = {x: max(1, characters // n) for x, n in parts.items()}
+    rows = docs.where(labelled & F.col(key).isin([r.key for r in picked])).select(
+        F.col(lang).alias("lang"), F.xxhash64(F.lit("span"), key).alias("place"), F.col(text).alias("text"))
+    spans = rows.mapInArrow(_spans(shares), "lang string, place long, span binary").toArrow()
     samples: dict[str, list[np.ndarray]] = {}
-    for block in blocks(rows.sort_by("key").to_batches()):
-        plain = letters(block)
-        data, bounds = _squeezed(plain.data, plain.bounds)
-        for i, name in enumerate(block.rows.column("key").to_pylist()):
-            samples.setdefault(labels[name], []).append(data[bounds[i]: bounds[i + 1]])
-    share = {x: max(1, characters // len(parts)) for x, parts in samples.items()}
-    joined = {x: np.concatenate([p[: share[x]] for p in parts]) for x, parts in samples.items()}
+    for r in spans.sort_by([("lang", "ascending"), ("place", "ascending")]).to_pylist():
+        samples.setdefault(r["lang"], []).append(np.frombuffer(r["span"], np.uint8))
+    joined = {x: np.concatenate(found) for x, found in samples.items()}
     joined = {x: sample for x, sample in joined.items() if len(sample)}
     return build_model(joined) if joined else None
 

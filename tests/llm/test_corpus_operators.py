@@ -137,6 +137,18 @@ def test_language_is_recognised(spark, words):
     assert language.train_languages(learned.limit(0)) is None
 
 
+def test_language_is_learned_past_a_foreign_opening(spark):
+    rng = random.Random(8)
+    tongues = {"x": "abcde", "y": "defgh"}
+    text = lambda t, n: " ".join("".join(rng.choices(tongues[t], k=4)) for _ in range(n))
+    opening = text("y", 200)
+    learned = spark.createDataFrame([(i, opening + " " + text("x", 2000), "x") for i in range(64)]
+                                    + [(i, text("x", 200) + " " + text("y", 2000), "y") for i in range(64, 128)],
+                                    "doc_id long, text string, lang string")
+    found = language.identify_languages(docs(spark, [text(t, 60) for t in "xyxy"]), language.train_languages(learned))
+    assert [r.language for r in found.orderBy("others.doc_id").collect()] == ["x", "y", "x", "y"]
+
+
 def test_automaton_spreads_all_probability(spark, words):
     rng = random.Random(4)
     table = docs(spark, [" ".join(rng.choices(words[:50], k=40)) for _ in range(60)] + [None, "", "never seen"])
