@@ -99,7 +99,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document with its log-probability under a letter model and a word model of the corpus."""
+    """Every document with its log-probability under a model with word contexts and a plain word model of the corpus."""
     docs = read(spark, folder, "documents").select("doc_id", "text")
     scored = language_model.score_texts(docs, ~held_out(5, 1))
     return scored.select("others.doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score").select(

@@ -1,23 +1,20 @@
 """Scoring texts with a language model that runs as a weighted automaton.
 
-Smoothed letter n-grams become states, one per context, with a failure arc to
-the next shorter context that carries the backoff weight. One pass from left
-to right follows arcs and adds up log-probabilities. On top of it lie whole
-words: a word met in training has its discounted share of all tokens, and the
-mass that discounting frees goes, by the letter states, to new words and to
-rare ones, so such a word costs less when it is spelt like the language. New
-words together have the share of words met once. A text is its words in lower
-case and an end.
-
-Counts cover every training text. A context becomes a state when its share of
-all characters reaches ``RAREST_STATE``, at any corpus size, which also bounds
-the automaton: at most ``1 / RAREST_STATE`` states per context length.
+States are single words. From a word, arcs lead to the words that followed it in
+training; any other word is reached by a failure arc and then by its share of
+all tokens. Words not met in training share the mass of words met once and are
+spelt out by letter runs of up to ``ORDER`` signs that back off in the same way.
+A text is its words in lower case and an end.
+
+An arc weighs what it adds to the way over the failure arc. So the score of a
+text is a plain sum over its words and word pairs, and the weights can stay in
+a table that grows with the corpus: every run of letters, word and pair counts,
+however rare. Texts look theirs up by a join.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -25,16 +22,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from projectlens.llm.words import IS_SPACE, Block, blocks
+from projectlens.llm.words import IS_SPACE, Block, blocks, mix
 from projectlens.session import stored
 
 ORDER = 5
-RAREST_STATE, RAREST_ARC = 1 / 16384, 1 / 1_000_000
-COMMON_WORD = 1 / 400_000
-DISCOUNT, WORD_DISCOUNT = 0.5, 0.75
-PIECE = 256
+COMMON = 1 / 400_000
+LETTER_BACKOFF = 4.0
+PAIR_BACKOFFS = [10.0 ** (i / 2) for i in range(2, 15)]
 END = 10
 END_WORD = 0
+SUMS = ["known", "base", "weight"]
 
 
 def _stream(block: Block) -> tuple[np.ndarray, np.ndarray]:
@@ -59,180 +56,118 @@ def _stream(block: Block) -> tuple[np.ndarray, np.ndarray]:
     return out, bounds
 
 
-def _grams(data: np.ndarray, bounds: np.ndarray, order: int) -> np.ndarray:
-    """Keys of the last ``order`` signs at each position, the end sign standing before each text."""
+def _runs(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of the last ``ORDER`` signs at each sign of a word, spaces standing
+    before the word, and the token that each belongs to."""
+    begins = np.ones(len(data), bool)
+    begins[1:] = (data[:-1] == 32) | (data[:-1] == END)
+    token = np.cumsum(begins) - 1
+    place = np.arange(len(data)) - np.flatnonzero(begins)[token]
     keys = data.astype(np.uint64)
-    first = np.repeat(bounds[:-1], np.diff(bounds))
-    place = np.arange(len(data)) - first
-    for back in range(1, order):
-        part = np.full(len(data), END, np.uint64)
+    for back in range(1, ORDER):
+        part = np.full(len(data), 32, np.uint64)
         part[back:] = data[: len(data) - back]
-        part[place < back] = END
+        part[place < back] = 32
         keys |= part << np.uint64(8 * back)
-    return keys
+    kept = data != END
+    return keys[kept], token[kept]
+
+
+def _tokens(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Words and ends of all texts, the pair that each forms with the token before it, and its text."""
+    hashes, bounds = block.word_hashes()
+    tokens = np.insert(hashes, bounds[1:], np.uint64(END_WORD))
+    before = np.concatenate([np.array([END_WORD], np.uint64), tokens[:-1]])
+    pairs = mix(before * np.uint64(0x9E3779B97F4A7C15) + tokens + np.uint64(1))
+    return tokens, pairs, np.repeat(np.arange(len(bounds) - 1), np.diff(bounds) + 1)
 
 
 def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of words and of letter runs, merged over a few blocks each."""
-    def merged(kind: int, parts: list[np.ndarray]) -> pa.RecordBatch:
-        names, counts = np.unique(np.concatenate(parts), return_counts=True)
-        return pa.RecordBatch.from_pydict({"kind": pa.array(np.full(len(names), kind, np.int32)),
-                                           "name": names.view(np.int64), "n": counts.astype(np.int64)})
+    """Counts of words (kind 0) and of letter runs (kind 1)."""
+    for block in blocks(batches):
+        for kind, found in enumerate((_tokens(block)[0], _runs(_stream(block)[0])[0])):
+            names, counts = np.unique(found, return_counts=True)
+            yield pa.RecordBatch.from_pydict({"kind": pa.array(np.full(len(names), kind, np.int32)),
+                                              "name": names.view(np.int64), "n": counts.astype(np.int64)})
+
+
+def _count_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in blocks(batches):
+        tokens, pairs, _ = _tokens(block)
+        names, first, counts = np.unique(pairs, return_index=True, return_counts=True)
+        yield pa.RecordBatch.from_pydict({"pair": names.view(np.int64), "name": tokens[first].view(np.int64),
+                                          "times": counts.astype(np.int64)})
+
 
-    words, grams = [], []
+def _list_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The different words of each block."""
+    for block in blocks(batches):
+        data = _stream(block)[0]
+        ends = np.flatnonzero((data == 32) | (data == END)) + 1
+        names, first = np.unique(_tokens(block)[0], return_index=True)
+        starts = np.concatenate([[0], ends])
+        yield pa.RecordBatch.from_pydict({"name": names.view(np.int64), "text": pa.array(
+            [data[starts[i]: ends[i] - 1].tobytes() for i in first], pa.binary()).cast(pa.string())})
+
+
+def _list_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The letter runs of each word in a table of words."""
     for block in blocks(batches):
-        hashes, _ = block.word_hashes()
         data, bounds = _stream(block)
-        words += [hashes, np.full(block.rows.num_rows, END_WORD, np.uint64)]
-        grams.append(_grams(data, bounds, ORDER))
-        if len(grams) == 4:
-            yield merged(0, words)
-            yield merged(1, grams)
-            words, grams = [], []
-    if grams:
-        yield merged(0, words)
-        yield merged(1, grams)
-
-
-@dataclass
-class Automaton:
-    """Arcs (state, symbol) with their target and log10 weight, failures resolved.
-
-    ``symbols`` maps bytes to columns; the last column pads and weighs nothing."""
-
-    symbols: np.ndarray
-    targets: np.ndarray
-    weights: np.ndarray
-    start: int
-
-    def weigh(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Log10 probability of each sign. Pieces of long texts walk side by side,
-        each after the few signs before it that decide its state."""
-        width, lead = self.targets.shape[1], ORDER - 1
-        sizes = np.diff(bounds)
-        pieces = -(-sizes // PIECE)
-        text = np.repeat(np.arange(len(sizes)), pieces)
-        order = np.arange(len(text)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-        starts = bounds[text] + order * PIECE
-        left = np.minimum(bounds[text + 1] - starts, PIECE)
-        padded = np.concatenate([np.full(lead, width - 1), self.symbols[data], np.full(PIECE, width - 1)])
-        state, found = np.full(len(text), self.start, np.int64), np.zeros(len(data), np.float32)
-        targets, weights = self.targets.ravel(), self.weights.ravel()
-        for step in range(-lead, int(left.max(initial=0))):
-            live = (step < left) & ((step >= 0) | (order > 0))
-            at = state * width + np.where(live, padded[starts + step + lead], width - 1)
-            if step >= 0:
-                found[(starts + step)[live]] = weights[at[live]]
-            state = targets[at].astype(np.int64)
-        return found
-
-
-def build_automaton(grams: np.ndarray, counts: np.ndarray) -> Automaton:
-    """Interpolated, discounted n-grams of orders 1 to ``ORDER`` as an automaton."""
-    total = counts.sum()
-    by_order = [(grams, counts)]
-    for order in range(ORDER - 1, 0, -1):
-        keys, back = np.unique(grams & np.uint64((1 << 8 * order) - 1), return_inverse=True)
-        by_order.insert(0, (keys, np.bincount(back, counts)))
-    signs = np.zeros(256)
-    signs[by_order[0][0].astype(np.int64)] = by_order[0][1]
-    named = np.flatnonzero(signs > total * RAREST_ARC * 10)
-    named = np.union1d(named, [32, END])
-    width = len(named) + 2
-    symbols = np.full(256, width - 2)
-    symbols[named] = np.arange(len(named))
-    share = np.bincount(symbols, signs + 0.5, width)[: width - 1]
-    rest = 256 - len(named)
-    chance = share / share.sum()
-    chance[-1] /= max(rest, 1)
-    tables, states = [chance[None, :]], [np.zeros(1, np.uint64)]
-    for order in range(2, ORDER + 1):
-        keys, n = by_order[order - 1]
-        heads, head = np.unique(keys >> np.uint64(8), return_inverse=True)
-        often = np.bincount(head, n) >= total * RAREST_STATE
-        heads_kept = heads[often]
-        place = np.cumsum(often) - 1
-        use = often[head]
-        row, column, n = place[head[use]], symbols[(keys[use] & np.uint64(255)).astype(np.int64)], n[use]
-        seen = np.bincount(row * (width - 1) + column, n, len(heads_kept) * (width - 1)).reshape(-1, width - 1)
-        shorter = heads_kept & np.uint64((1 << 8 * (order - 2)) - 1)
-        below = tables[-1][np.searchsorted(states[-1], shorter)]
-        spread = seen.sum(axis=1, keepdims=True)
-        cut = np.minimum(seen, DISCOUNT)
-        kinds = np.ones(width - 1)
-        kinds[-1] = max(rest, 1)
-        tables.append((seen - cut) / kinds / spread + cut.sum(axis=1, keepdims=True) / spread * below)
-        states.append(heads_kept)
-    sizes = np.cumsum([0, *map(len, states)])
-    targets = np.zeros((sizes[-1], width), np.int32)
-    bytes_of = np.append(named, 0).astype(np.uint64)
-    for length, own in enumerate(states):
-        rows = slice(sizes[length], sizes[length + 1])
-        for keep in range(min(length + 1, ORDER - 1), 0, -1):
-            after = ((own[:, None] << np.uint64(8)) | bytes_of) & np.uint64((1 << 8 * keep) - 1)
-            at = np.minimum(np.searchsorted(states[keep], after), max(len(states[keep]) - 1, 0))
-            hit = (states[keep][at] == after) & (targets[rows, :-1] == 0) if len(states[keep]) else np.zeros(after.shape, bool)
-            targets[rows, :-1][hit] = (at + sizes[keep])[hit]
-        targets[rows, width - 2] = 0
-        targets[rows, -1] = np.arange(sizes[length], sizes[length + 1])
-    weights = np.zeros((sizes[-1], width), np.float32)
-    weights[:, :-1] = np.log10(np.concatenate(tables))
-    start, opening = 0, sum(END << 8 * i for i in range(ORDER - 1))
-    for length in range(1, ORDER):
-        at = np.searchsorted(states[length], np.uint64(opening & ((1 << 8 * length) - 1)))
-        if at < len(states[length]) and states[length][at] == np.uint64(opening & ((1 << 8 * length) - 1)):
-            start = int(at + sizes[length])
-    return Automaton(symbols, targets, weights, start)
-
-
-@dataclass
-class WordModel:
-    """Counts of common words; the tokens ``total`` of training, its different
-    words ``kinds``, and how many of those it met ``once``."""
-
-    names: np.ndarray
-    counts: np.ndarray
-    total: int
-    kinds: int
-    once: int
-
-    def base(self, count: np.ndarray) -> np.ndarray:
-        return np.log10((count + 0.5) / (self.total + 0.5 * (self.kinds + 1)))
-
-    def freed(self) -> tuple[float, float]:
-        """The mass for new words, and the mass that letters spread over known ones."""
-        mass = WORD_DISCOUNT * self.kinds / self.total
-        new = min(max(self.once / (WORD_DISCOUNT * self.kinds), 0.01), 0.99)
-        return mass * new, mass * (1 - new)
-
-    def score(self, count: np.ndarray, letters: np.ndarray) -> np.ndarray:
-        return np.log10((count - WORD_DISCOUNT) / self.total + self.freed()[1] * 10.0 ** letters)
-
-
-def _reader(automaton: Automaton, words: WordModel) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Scores common words at once and lists the others with the weight of their letters."""
+        runs, _ = _runs(data)
+        word = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds) - 1)
+        yield pa.RecordBatch.from_pydict({"name": block.rows.column("name").to_numpy()[word], "run": runs.view(np.int64)})
+
+
+def _join_common(rows: DataFrame, table: DataFrame, on: str, common: Column) -> DataFrame:
+    """Inner join that sends the ``common`` rows of ``table`` to every task, so that
+    the many rows asking for one of them need not meet in one place."""
+    few = F.broadcast(table.where(common))
+    asked = rows.join(F.broadcast(table.where(common).select(on)), on, "left_anti")
+    return rows.join(few, on).unionByName(asked.join(table.where(~common), on))
+
+
+def _parts(run: str) -> Column:
+    """Keys of the runs of 1 to ``ORDER`` signs that end a run, each followed by that of its context."""
+    parts = []
+    for size in range(1, ORDER + 1):
+        ending = F.col(run).bitwiseAND(F.lit((1 << 8 * size) - 1))
+        parts += [ending + F.lit(2 * size << 48), F.shiftright(ending, 8) + F.lit(2 * size + 1 << 48)]
+    return F.array(*parts)
+
+
+def _spelling(words: DataFrame, runs: DataFrame) -> DataFrame:
+    """Log10 probability of the letters of each of ``words`` by the counts of all letter runs."""
+    counts = runs.select(F.explode(_parts("name")).alias("part"), "n").groupBy("part").agg(F.sum("n").alias("n"))
+    spelt = stored(words.mapInArrow(_list_runs, "name long, run long"), "model-spelling")
+    asked = spelt.select("run").distinct().select("run", F.posexplode(_parts("run")).alias("place", "part"))
+    short = F.col("part") < F.lit(6 << 48)
+    found = _join_common(asked, counts, "part", short).groupBy("run").agg(
+        *[F.coalesce(F.sum(F.when(F.col("place") == i, F.col("n"))), F.lit(0)).alias(f"n{i}") for i in range(2 * ORDER)])
+    for size in range(ORDER):
+        shorter = F.col("chance") if size else F.lit(1 / 256)
+        found = found.withColumn("chance", (F.col(f"n{2 * size}") + LETTER_BACKOFF * shorter)
+                                 / (F.col(f"n{2 * size + 1}") + LETTER_BACKOFF))
+    chances = asked.select("run").distinct().join(found.select("run", "chance"), "run", "left")
+    letter = F.log10(F.coalesce("chance", F.lit(1 / 256)))
+    return spelt.join(chances, "run").groupBy("name").agg(F.sum(letter).alias("letters"))
+
+
+def _reader(names: np.ndarray, sums: list[np.ndarray]) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Adds up the common words and pairs of each text and lists the others."""
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
-            hashes, bounds = block.word_hashes()
-            n = block.rows.num_rows
-            tokens = np.insert(hashes, bounds[1:], np.uint64(END_WORD))
-            text = np.repeat(np.arange(n), np.diff(bounds) + 1)
-            data, ends = _stream(block)
-            begins = np.ones(len(data), bool)
-            begins[1:] = (data[:-1] == 32) | (data[:-1] == END)
-            letters = np.add.reduceat(automaton.weigh(data, ends), np.flatnonzero(begins), dtype=np.float64)
-            at = np.minimum(np.searchsorted(words.names, tokens), len(words.names) - 1)
-            common = words.names[at] == tokens
-            count = words.counts[at[common]]
-            sums = [np.bincount(text[common], part, n) for part in (words.base(count), words.score(count, letters[common]))]
+            tokens, pairs, text = _tokens(block)
+            n, asked = block.rows.num_rows, np.stack([tokens, pairs], axis=1).ravel()
+            text = np.repeat(text, 2)
+            at = np.minimum(np.searchsorted(names, asked), len(names) - 1)
+            common = names[at] == asked
             split = np.concatenate([[0], np.cumsum(np.bincount(text[~common], minlength=n))]).astype(np.int32)
-            rare = pa.StructArray.from_arrays([pa.array(tokens[~common].view(np.int64)), pa.array(letters[~common])],
-                                              names=["name", "letters"])
             yield pa.RecordBatch.from_arrays(
-                [block.rows.column("others"), block.rows.column("row"), pa.array(np.diff(bounds) + 1),
-                 pa.array(np.bincount(text[common], minlength=n)), *map(pa.array, sums),
-                 pa.ListArray.from_arrays(pa.array(split), rare)],
-                names=["others", "row", "n_tokens", "n_common", "common_base", "common_score", "rare"])
+                [block.rows.column("others"), block.rows.column("row"), pa.array(np.bincount(text, minlength=n) // 2),
+                 *[pa.array(np.bincount(text[common], part[at[common]], n)) for part in sums],
+                 pa.ListArray.from_arrays(pa.array(split), pa.array(asked[~common].view(np.int64)))],
+                names=["others", "row", "n_tokens", *SUMS, "rare"])
     return read
 
 
@@ -246,8 +181,10 @@ def score_texts(docs: DataFrame, training: Column, text: str = "text") -> DataFr
     is N. Null texts are empty: just an end. Without training rows N and both
     scores are 0.
 
-    Counts of common words go to every task; by their share of all tokens they
-    are at most ``1 / COMMON_WORD``. Other words are looked up by a join.
+    How much a word's followers count against the shares of all words is the
+    value under which each training pair is likeliest given all the others.
+    Weights of common words and pairs go to every task; by their share of all
+    tokens they are at most ``2 / COMMON``. Others are looked up by a join.
     """
     learned = docs.where(training).select(F.col(text).alias("text"))
     counts = stored(learned.mapInArrow(_count, "kind int, name long, n long").groupBy("kind", "name")
@@ -255,35 +192,45 @@ def score_texts(docs: DataFrame, training: Column, text: str = "text") -> DataFr
     words = counts.where("kind = 0").select("name", "n")
     size = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("N"), F.count(F.lit(1)).alias("V"),
                      F.count_if(F.col("n") == 1).alias("once")).first()
-    often = words.where(F.col("n") >= size.N * COMMON_WORD).toArrow()
-    grams = counts.where("kind = 1")
-    signs = grams.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n")).first().n
-    arcs = grams.where(F.col("n") >= signs * RAREST_ARC).select("name", "n").toArrow()
-    names = often.column("name").to_numpy().view(np.uint64)
-    order = np.argsort(names)
-    model = WordModel(names[order], often.column("n").to_numpy()[order], size.N, size.V, size.once)
     others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text]).alias("others")
     if not size.N:
         n_tokens = F.size(F.array_remove(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), "")) + 1
         none = F.lit(0).cast("long")
         return docs.select(others, n_tokens.cast("long").alias("n_tokens"), none.alias("n_known"),
                            none.alias("train_tokens"), F.lit(0.0).alias("base_score"), F.lit(0.0).alias("score"))
-    automaton = build_automaton(arcs.column("name").to_numpy().view(np.uint64), arcs.column("n").to_numpy())
+    new = (size.once + 0.5) / (size.N + 1)
+    common = F.col("n") >= size.N * COMMON
+    share = F.col("n") * ((1 - new) / size.N)
+    followers = learned.mapInArrow(_count_pairs, "pair long, name long, times long").groupBy("pair", "name").agg(
+        F.sum("times").alias("times"))
+    pairs = stored(_join_common(followers, words, "name", common).select(
+        F.col("pair").alias("name"), F.col("times").alias("n"), share.cast("float").alias("share")), "model-pairs")
+    fit = lambda table, rest: table.agg(*[F.sum(F.col("n") * F.log10(F.col("n") - 1 + b * rest)) for b in PAIR_BACKOFFS]).first()
+    fits = np.array(fit(pairs, F.col("share"))) - np.array(fit(words, F.lit(1.0)))
+    backoff = PAIR_BACKOFFS[int(fits.argmax())]
+    base = lambda n: F.log10((n + 0.5) / F.lit(size.N + 0.5 * (size.V + 1)))
+    zero = F.lit(0.0)
+    known = words.select("name", "n", F.lit(1.0).alias("known"), base(F.col("n")).alias("base"),
+                         (F.log10(share) + F.log10(backoff / (F.col("n") + backoff))).alias("weight")).unionByName(
+        pairs.select("name", "n", zero.alias("known"), zero.alias("base"),
+                     F.log10(1 + F.col("n") / (backoff * F.col("share"))).alias("weight")))
+    often = known.where(common).toArrow()
+    names = often.column("name").to_numpy().view(np.uint64)
+    order = np.argsort(names)
     rows = docs.select(others, F.col(text).alias("text"), F.monotonically_increasing_id().alias("row"))
-    read = stored(rows.mapInArrow(_reader(automaton, model), T.StructType([
-        rows.schema["others"], *[T.StructField(c, T.LongType()) for c in ("row", "n_tokens", "n_common")],
-        *[T.StructField(c, T.DoubleType()) for c in ("common_base", "common_score")],
-        T.StructField("rare", T.ArrayType(T.StructType([T.StructField("name", T.LongType()),
-                                                        T.StructField("letters", T.DoubleType())])))])), "model-read")
-    count = F.coalesce("n", F.lit(0))
-    base = F.log10((count + 0.5) / F.lit(size.N + 0.5 * (size.V + 1)))
-    new, known = model.freed()
-    score = F.when(F.col("n").isNull(), F.log10(F.lit(new)) + F.col("letters")).otherwise(
-        F.log10((F.col("n") - WORD_DISCOUNT) / size.N + known * F.pow(F.lit(10.0), F.col("letters"))))
-    rare = (read.select("row", F.inline("rare")).join(words, "name", "left").groupBy("row")
-            .agg(F.sum(base).alias("rare_base"), F.sum(score).alias("rare_score"), F.count("n").alias("n_rare")))
-    whole = lambda common, more: (F.col(common) + F.coalesce(more, F.lit(0)))
+    read = stored(rows.mapInArrow(_reader(names[order], [often.column(c).to_numpy()[order] for c in SUMS]), T.StructType([
+        rows.schema["others"], T.StructField("row", T.LongType()), T.StructField("n_tokens", T.LongType()),
+        *[T.StructField(c, T.DoubleType()) for c in SUMS], T.StructField("rare", T.ArrayType(T.LongType()))])), "model-read")
+    unseen = (docs.where(~F.coalesce(training, F.lit(False))).select(F.col(text).alias("text"))
+              .mapInArrow(_list_words, "name long, text string").groupBy("name").agg(F.first("text").alias("text"))
+              .join(words, "name", "left_anti"))
+    spelt = _spelling(unseen, counts.where("kind = 1")).select(
+        "name", zero.alias("known"), base(F.lit(0)).alias("base"), (F.col("letters") + float(np.log10(new))).alias("weight"))
+    weights = known.where(~common).drop("n").unionByName(spelt)
+    rare = (read.select("row", F.explode("rare").alias("name")).join(weights, "name").groupBy("row")
+            .agg(*[F.sum(c).alias(f"rare_{c}") for c in SUMS]))
+    whole = lambda c: F.col(c) + F.coalesce(f"rare_{c}", zero)
     return (read.drop("rare").join(rare, "row", "left")
-            .select("others", "n_tokens", whole("n_common", "n_rare").alias("n_known"),
-                    F.lit(size.N).cast("long").alias("train_tokens"), whole("common_base", "rare_base").alias("base_score"),
-                    whole("common_score", "rare_score").alias("score")))
+            .select("others", "n_tokens", whole("known").cast("long").alias("n_known"),
+                    F.lit(size.N).cast("long").alias("train_tokens"), whole("base").alias("base_score"),
+                    whole("weight").alias("score")))

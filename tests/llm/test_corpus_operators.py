@@ -171,6 +171,21 @@ def test_random_strings_are_less_likely_than_prose(spark, words):
     assert max(scores[i] for i in range(70, 80)) < min(scores[i] for i in range(60, 70))
 
 
+def test_word_order_counts(spark, words):
+    rng = random.Random(7)
+    follows = {w: rng.sample(words, 2) for w in words}
+    def prose():
+        told = [rng.choice(words)]
+        while len(told) < 60:
+            told.append(rng.choice(follows[told[-1]]))
+        return told
+    plain = [prose() for _ in range(120)]
+    mixed = [rng.sample(t, len(t)) for t in plain[100:]]
+    scores = {r.doc_id: r.score for r in language_model.score_texts(
+        docs(spark, [" ".join(t) for t in plain + mixed]), F.col("doc_id") < 100).select("others.doc_id", "score").collect()}
+    assert all(scores[i] > scores[i + 20] + 20 for i in range(100, 120))
+
+
 def test_toxic_words_are_learned(spark, words):
     rng = random.Random(6)
     insults = ["zzurk", "zzurkel", "zzorpus"]  # made up for the test
