@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from hashlib import sha256
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from projectlens.llm import chat, decontamination
 from projectlens.llm import exact_dedup as exact
-from projectlens.llm import language, language_model, mixing
+from projectlens.llm import language, language_model, licenses, mixing
 from projectlens.llm import near_dedup as near
-from projectlens.llm import quality, secrets, toxicity
+from projectlens.llm import prefix_tree, quality, resampling, secrets, toxicity
 from projectlens.sources.tables import table_path
 
 
@@ -116,3 +120,54 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("others.doc_id", count(0).alias("n_assign"), count(1).alias("n_access"), count(2).alias("n_hex"),
                         F.sha2(told(F.filter("secrets", lambda s: s["kind"] < 3)), 256).alias("base_sha256"),
                         told("secrets").alias("spans"), count(3).alias("n_random"))
+
+
+def benchmark_like(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its importance for the benchmark's distribution, and its rank if it is drawn."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    drawn = resampling.resample(docs, read(spark, folder, "benchmark"), keep_text=False)
+    return drawn.select("others.doc_id", "n_features", "weight", "score", "rank")
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the places of plain licence names, and the labels of all licences it names or quotes."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    found = licenses.find_licenses(docs, keep_text=False)
+    names = F.filter("licenses", lambda place: place["template"] < len(licenses.SHORT_NAMES))
+    labels = lambda places: F.array_join(F.array_sort(F.array_distinct(places["label"])), ",")
+    return (found.select("others.doc_id", "n_words", "licenses", names.alias("names"))
+            .select("doc_id", "n_words", F.size("names").cast("long").alias("n_base"),
+                    F.array_min("names.start").cast("long").alias("first_word"),
+                    F.array_max("names.start").cast("long").alias("last_word"),
+                    labels(F.col("names")).alias("base_labels"), labels(F.col("licenses")).alias("labels"),
+                    F.coalesce(F.array_max("licenses.coverage"), F.lit(0.0)).alias("score")))
+
+
+def _joined_digests(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """SHA-256 of each node's blocks of ids, which arrive in order, joined by commas."""
+    at, digest = None, sha256()
+    for batch in batches:
+        done = []
+        for node, ids in zip(batch.column("node").to_pylist(), batch.column("ids").to_pylist()):
+            if node != at:
+                done += [(at, digest.hexdigest())] * (at is not None)
+                at, digest = node, sha256(ids.encode())
+            else:
+                digest.update(b"," + ids.encode())
+        yield pa.RecordBatch.from_pydict({"node": [n for n, _ in done], "ends_sha256": [d for _, d in done]},
+                                         pa.schema([("node", pa.string()), ("ends_sha256", pa.string())]))
+    if at is not None:
+        yield pa.RecordBatch.from_pydict({"node": [at], "ends_sha256": [digest.hexdigest()]})
+
+
+def conversation_tree(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """The tree of shared openings, with a digest of the conversations that end at each node."""
+    ends = prefix_tree.conversation_ends(turns, conversations)
+    ids = F.array_join(F.array_sort(F.collect_list("conv_id")).cast("array<string>"), ",")
+    blocks = ends.groupBy("node", F.shiftright("conv_id", 16).alias("block")).agg(ids.alias("ids"))
+    digests = blocks.repartition("node").sortWithinPartitions("node", "block").mapInArrow(
+        _joined_digests, "node string, ends_sha256 string")
+    return prefix_tree.prefix_tree(ends).join(digests, "node", "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves",
+        F.col("saved_size").alias("saved_tokens"),
+        F.coalesce("ends_sha256", F.sha2(F.lit("").cast("binary"), 256)).alias("ends_sha256"))
