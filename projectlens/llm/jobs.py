@@ -14,6 +14,7 @@ from projectlens.llm import exact_dedup as exact
 from projectlens.llm import language, language_model, licenses, mixing
 from projectlens.llm import near_dedup as near
 from projectlens.llm import prefix_tree, quality, resampling, secrets, toxicity
+from projectlens.session import stored
 from projectlens.sources.tables import table_path
 
 
@@ -162,7 +163,7 @@ def _joined_digests(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def conversation_tree(turns: DataFrame, conversations: DataFrame) -> DataFrame:
     """The tree of shared openings, with a digest of the conversations that end at each node."""
-    ends = prefix_tree.conversation_ends(turns, conversations)
+    ends = stored(prefix_tree.conversation_ends(turns, conversations), "conversation-ends")
     ids = F.array_join(F.array_sort(F.collect_list("conv_id")).cast("array<string>"), ",")
     blocks = ends.groupBy("node", F.shiftright("conv_id", 16).alias("block")).agg(ids.alias("ids"))
     digests = blocks.repartition("node").sortWithinPartitions("node", "block").mapInArrow(
