@@ -45,6 +45,12 @@ def _row_rule_candidates(name: str, rules: tuple[str, ...]) -> list[Column]:
     return out
 
 
+def broken_row_rules(name: str) -> Column:
+    """Names of the row-level rules that a row of table ``name`` breaks."""
+    found = F.filter(F.array(*_row_rule_candidates(name, ROW_RULES)), lambda v: v.isNotNull())
+    return F.array_distinct(F.transform(found, lambda v: v["rule"]))
+
+
 def row_rule_violations(df: DataFrame, name: str, rules: tuple[str, ...] = ROW_RULES) -> DataFrame:
     """Violations of the row-level rules of table ``name``, in one pass over ``df``."""
     spec = SPECS[name]
@@ -178,6 +184,16 @@ def violation_counts(violations: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- SQL stating each result (checked in DuckDB by the tests)
 
+def sql_row_rules(name: str) -> list[tuple[str, str]]:
+    """(rule, condition that a row breaks it) for every row-level rule of a table."""
+    spec = SPECS[name]
+    out = [("not_null", f"{c} IS NULL") for c in spec.required]
+    out += [("length", f"length(rtrim({c})) > {n}") for c, n in spec.lengths.items()]
+    if spec.person:
+        out += [("domain", "gender NOT IN ('Male', 'Female', 'Trans')"), ("domain", "birthday < DATE '0001-01-01'")]
+    return out
+
+
 def _sql_row_rules(name: str, rules: tuple[str, ...]) -> list[str]:
     spec = SPECS[name]
     table = f"pm_{name}"

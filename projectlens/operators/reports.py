@@ -249,30 +249,34 @@ def employee_company_weights(t: Tables, companies: DataFrame, carry: Sequence[st
             .groupBy(*carry, "cid", "eid").agg(F.sum(F.col("n_d") * F.col("n_e")).alias("w")))
 
 
-def _company_task_project_weights(t: Tables, companies: DataFrame, carry: Sequence[str]) -> DataFrame:
+def _company_task_project_weights(t: Tables, companies: DataFrame, carry: Sequence[str],
+                                  reached: DataFrame | None = None) -> DataFrame:
     """(carry, cid, pid, chains, cost): chains reaching each existing project, and
     the project cost summed over those chains (cost counted once per task row
-    and per repeated row)."""
-    ew = employee_company_weights(t, companies, carry)
-    tasks = t.task.groupBy("eid", "pid").agg(F.count(F.lit(1)).alias("n_t"))
+    and per repeated row). ``reached`` gives the chains to task rows, if known."""
     proj = t.project.groupBy("pid").agg(F.count(F.lit(1)).alias("n_p"), F.sum("cost").alias("cost_sum"))
-    reached = (ew.join(tasks, "eid").groupBy(*carry, "cid", "pid")
-               .agg(F.sum((F.col("w") * F.col("n_t")).cast("decimal(20,0)")).alias("weight")))
-    return reached.join(proj, "pid").select(*carry, "cid", "pid", (F.col("weight") * F.col("n_p")).alias("chains"),
-                                            (F.col("weight") * F.col("cost_sum")).alias("cost"))
+    if reached is None:
+        ew = employee_company_weights(t, companies, carry)
+        tasks = t.task.groupBy("eid", "pid").agg(F.count(F.lit(1)).alias("n_t"))
+        reached = (ew.join(tasks, "eid").groupBy(*carry, "cid", "pid")
+                   .agg(F.sum((F.col("w") * F.col("n_t")).cast("decimal(20,0)")).alias("weight")))
+    weight = F.col("weight").cast("decimal(20,0)")
+    return reached.join(proj, "pid").select(*carry, "cid", "pid", (weight * F.col("n_p")).alias("chains"),
+                                            (weight * F.col("cost_sum")).alias("cost"))
 
 
 def company_summary(t: Tables, q=ALL, *, distinct_cost: bool = False, matched: DataFrame | None = None,
-                    carry: Sequence[str] = ()) -> DataFrame:
+                    carry: Sequence[str] = (), reached: DataFrame | None = None) -> DataFrame:
     """Per matching company: distinct projects its staff work on and their cost.
 
     ``totalcost`` adds a project's cost once per task (and per repeated row)
     that links the company to it; with ``distinct_cost`` each distinct project
-    row counts once. Idle companies give 0 and 0.00.
+    row counts once. Idle companies give 0 and 0.00. ``reached`` can give the
+    number of task chains (``weight``) per cid and pid, if it is known.
     """
     comp = matched if matched is not None else match_companies(t, q)
     comp = comp.select(*carry, "cid", "c_name")
-    per_pid = _company_task_project_weights(t, comp, carry)
+    per_pid = _company_task_project_weights(t, comp, carry, reached)
     if distinct_cost:
         distinct_rows = (t.project.select("pid", "p_name", "cost", "rid", "start_date", "end_date")
                          .distinct().groupBy("pid").agg(F.sum("cost").alias("distinct_cost")))

@@ -9,6 +9,7 @@ session's shared checkpoint folder and return a summary or the final table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from projectlens.operators import analytics as an
 from projectlens.operators import changes as ch
@@ -23,7 +24,8 @@ from projectlens.plans import loads, sql_functions
 from projectlens.session import new_run_dir, stored
 from projectlens.streaming import task_stream as stream
 from projectlens.streaming import intake_stream as intake_streaming
-from projectlens.streaming import views
+from projectlens.streaming import signed_views as views
+from projectlens.streaming.live_projects import LiveProjects
 from projectlens.sources import tables as src
 from projectlens.sources.tables import load_tables
 
@@ -292,6 +294,12 @@ def org_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     return org.org_rollup(_tables(spark, base_dir))
 
 
+# ---- loads of all tables
+
+def entity_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    return loads.entity_load(_tables(spark, base_dir), new_run_dir(spark, "entity-load"))
+
+
 # ---- raw task intake
 
 def _intake(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -318,29 +326,42 @@ def _change_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return stream.read_change_stream(spark, src.table_path(base_dir, "pm_task_changes"))
 
 
-def _run_view(spark: SparkSession, base_dir: str, name: str, make_view) -> DataFrame:
+def _consume(spark: SparkSession, base_dir: str, name: str, state_dir: str | None, make_view=None) -> DataFrame:
+    """Read the feed to its end; a job given the ``state_dir`` of an earlier run goes on where that stopped."""
     t = _tables(spark, base_dir)
-    return views.run_view(spark, t, _change_stream(spark, base_dir), new_run_dir(spark, name), make_view(t))
+    return stream.consume(spark, t.task, _change_stream(spark, base_dir), state_dir or new_run_dir(spark, name),
+                          make_view and make_view(t))
+
+
+def apply_changes_stream(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
+    return _consume(spark, base_dir, "task-stream", state_dir)
 
 
-def apply_changes_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _run_view(spark, base_dir, "task-stream", lambda t: views.task_rows_view())
+def progress_stream(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
+    return _consume(spark, base_dir, "progress-stream", state_dir, views.progress_view)
 
 
-def progress_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _run_view(spark, base_dir, "progress-stream", views.progress_view)
+def status_count_stream(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
+    return _consume(spark, base_dir, "status-stream", state_dir, lambda t: views.status_count_view())
 
 
-def status_count_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _run_view(spark, base_dir, "status-stream", lambda t: views.status_count_view())
+def overtime_stream(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
+    return _consume(spark, base_dir, "overtime-stream", state_dir, views.overtime_view)
 
 
-def overtime_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _run_view(spark, base_dir, "overtime-stream", views.overtime_view)
+def company_summary_stream(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
+    return _consume(spark, base_dir, "company-stream", state_dir, views.company_summary_view)
 
 
-def company_summary_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _run_view(spark, base_dir, "company-stream", views.company_summary_view)
+def live_project_table(spark: SparkSession, base_dir: str, state_dir: str | None = None, calls: int = 2) -> DataFrame:
+    """Load the task intake in ``calls`` parts, in the order of its batches, then follow the change feed."""
+    live = LiveProjects(_tables(spark, base_dir), state_dir or new_run_dir(spark, "live-projects"))
+    intake, number = _intake(spark, base_dir), intake_ops.batch_number(F.col("batch_id"))
+    last = intake.agg(F.max(number)).first()[0] or 0
+    for call in range(calls):
+        live.load(intake.where((number > last * call // calls - (call == 0)) & (number <= last * (call + 1) // calls)))
+    live.follow(_change_stream(spark, base_dir))
+    return live.read()
 
 
 def intake_stream(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -8,8 +8,9 @@ write, so each source table is read a single time per job.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,9 +19,11 @@ from projectlens.model import LOAD_ORDER, SPECS, Tables
 from projectlens.operators import changes as ch
 from projectlens.operators import intake as intake_ops
 from projectlens.operators import quality as qa
+from projectlens.operators.entity_load import judge_entities
 from projectlens.operators.progress import (DEFAULT_AS_OF, age_sql_expr, progress_by_pid, with_age,
                                             with_progress)
 from projectlens.session import checkpointed
+from projectlens.sources.published import FolderLog, Releases, read_if_there
 from projectlens.sources.tables import write_snapshot
 
 
@@ -50,10 +53,9 @@ def rebuild_tables(t: Tables, target_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame
     """All-or-nothing reload of the seven tables into ``target_dir``.
 
     Derives age and progress, validates every rule over the whole input, and
-    writes all seven tables (parents first, each replacing its previous
-    version) only when no rule fails. Otherwise nothing is written and the
-    previous tables stay as they were. Returns per table: rows_in,
-    violations, written.
+    publishes all seven tables as one release (parents written first) only
+    when no rule fails. Otherwise, and if the load breaks off, readers keep
+    the release before. Returns per table: rows_in, violations, written.
     """
     spark = t.task.sparkSession
     cached = qa.persisted(t)
@@ -71,8 +73,7 @@ def rebuild_tables(t: Tables, target_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame
                    .collect())
         clean = all(r["violations"] == 0 for r in summary)
         if clean:
-            for n in LOAD_ORDER:
-                write_snapshot(derived.get(n), f"{target_dir.rstrip('/')}/{n}", replace=True)
+            Releases(spark, target_dir).publish({n: derived.get(n) for n in LOAD_ORDER})
     finally:
         qa.unpersist(cached)
     order = {n: i for i, n in enumerate(LOAD_ORDER)}
@@ -81,6 +82,26 @@ def rebuild_tables(t: Tables, target_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame
     return spark.createDataFrame(data, "table_name string, rows_in bigint, violations bigint, written boolean")
 
 
+def entity_load(t: Tables, out_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Load deliveries of all seven tables row by row, so that what is loaded breaks no rule.
+
+    Publishes one release under ``out_dir``: the seven tables with age and
+    progress derived, and per table ``<name>_rejected``, the rows left out
+    with their ``reasons``. Returns one row per distinct delivered row:
+    table_name, row_key, loaded, reasons.
+    """
+    judged = judge_entities(t)
+    none = {"age": F.lit(None).cast("int"), "progress": F.lit(None).cast("decimal(5,2)")}
+    loaded = derive_all(Tables(**{
+        name: rows.where(F.size("reasons") == 0).withColumns({c: none[c] for c in SPECS[name].derived})
+        .select(*SPECS[name].columns) for name, rows in judged.items()}), as_of)
+    rejected = {f"{name}_rejected": rows.where(F.size("reasons") > 0) for name, rows in judged.items()}
+    Releases(t.task.sparkSession, out_dir).publish({name: loaded.get(name) for name in LOAD_ORDER} | rejected)
+    outcome = [rows.select(F.lit(name).alias("table_name"), F.col(SPECS[name].key).alias("row_key"),
+                           (F.size("reasons") == 0).alias("loaded"), "reasons") for name, rows in judged.items()]
+    return reduce(DataFrame.unionByName, outcome)
+
+
 def refresh_derived_columns(t: Tables, out_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Write customer, employee and project snapshots with age / progress recomputed.
 
@@ -137,87 +158,95 @@ def progress_incremental_snapshot(t: Tables, changes: DataFrame, out_path: str)
     return write_and_read(ch.progress_incremental(t, changes), out_path)
 
 
-def _append_batches(df: DataFrame, path: str) -> None:
-    """Write rows partitioned by batch_id, replacing only the batches present.
+LOADED = T.StructType([*SPECS["task"].schema.fields, T.StructField("batch_id", T.StringType()),
+                       T.StructField("line_no", T.LongType())])
 
-    Rerunning a load rewrites the same batch partitions instead of appending
-    them a second time; rows are grouped by batch first so each batch is one
-    file rather than one file per task.
-    """
-    (df.repartition("batch_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(path))
 
-
-def loaded_tasks(spark: SparkSession, path: str) -> DataFrame:
-    """Task rows that loads have written to ``path``, with their batch; none before the first load."""
-    schema = T.StructType([*SPECS["task"].schema.fields, T.StructField("batch_id", T.StringType())])
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
+def loaded_tasks(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Task rows that loads have added under ``out_dir``, with their batch and line; none before the first load."""
+    return read_if_there(spark, LOADED, *[f"{e.folder}/task" for e in FolderLog(spark, out_dir).entries()])
 
 
-def _with_earlier_loads(t: Tables, intake: DataFrame, path: str) -> Tables:
-    """Tables whose tasks include those of earlier loads to ``path``.
-
-    Batches that ``intake`` holds again are left out, since this load judges
-    them anew and replaces what they wrote.
-    """
-    earlier = loaded_tasks(t.task.sparkSession, path).join(intake.select("batch_id").distinct(), "batch_id", "left_anti")
-    return t.replace(task=t.task.unionByName(earlier.select(*t.task.columns)))
+def _new_lines(t: Tables, intake: DataFrame, earlier: DataFrame) -> tuple[Tables, DataFrame]:
+    """Tables that count the tasks loaded ``earlier``, and the lines that are not among them."""
+    known = t.replace(task=t.task.unionByName(earlier.select(*t.task.columns)))
+    return known, intake.join(earlier.select("batch_id", "line_no"), ["batch_id", "line_no"], "left_anti")
 
 
 def quarantine_load(t: Tables, intake: DataFrame, out_dir: str) -> DataFrame:
     """Load raw task lines one by one.
 
-    Clean lines are written, typed, to ``out_dir/task`` (new rows only; the
-    existing task table is not touched); failing lines go raw with their
-    reasons to ``out_dir/quarantine``. A task number that an earlier load
-    wrote there counts as taken. Returns one row per distinct line.
+    Each call publishes one folder under ``out_dir``: clean lines, typed, as
+    ``task`` (see ``loaded_tasks``; the existing task table is not touched),
+    failing lines, raw and with their reasons, as ``quarantine``. What earlier
+    calls loaded stays, its task numbers are taken, and a line that is sent
+    again loads no second time. Returns one row per distinct line.
     """
-    base = out_dir.rstrip("/")
-    known = _with_earlier_loads(t, intake, f"{base}/task")
-    outcome = checkpointed(intake_ops.quarantine_outcome(known, intake))
-    _append_batches(intake_ops.typed_task_rows(outcome.filter("loaded"), keep=("batch_id",)), f"{base}/task")
-    raw = intake_ops.distinct_lines(intake)
-    failed = (outcome.filter(~F.col("loaded")).select("batch_id", "line_no", "reasons")
-              .join(raw, ["batch_id", "line_no"]))
-    _append_batches(failed, f"{base}/quarantine")
-    write_snapshot(outcome.select(*intake_ops.QUARANTINE_COLUMNS), f"{base}/outcome", replace=True)
-    return t.task.sparkSession.read.parquet(f"{base}/outcome")
-
-
-def validated_append(t: Tables, intake: DataFrame, out_dir: str) -> DataFrame:
-    """Append raw task batches, each all-or-nothing, and refresh touched progress.
-
-    Accepted batches' lines are written typed to ``out_dir/task``; the lines
-    of rejected batches go with their reasons to ``out_dir/violations``; the
-    project table with progress recomputed for the projects that loaded lines
-    touch (over existing plus loaded tasks) goes to ``out_dir/project``. Tasks
-    that earlier loads wrote to ``out_dir`` count throughout.
-    Returns one row per batch: lines, violations, accepted.
+    spark, log = t.task.sparkSession, FolderLog(t.task.sparkSession, out_dir)
+    earlier = loaded_tasks(spark, out_dir)
+    known, fresh = _new_lines(t, intake, earlier)
+    outcome = checkpointed(intake_ops.quarantine_outcome(known, fresh))
+    folder = log.new_folder()
+    intake_ops.typed_task_rows(outcome.filter("loaded"), keep=("batch_id", "line_no")).write.parquet(f"{folder}/task")
+    failed = outcome.filter(~F.col("loaded")).select("batch_id", "line_no", "reasons")
+    failed.join(intake_ops.distinct_lines(intake), ["batch_id", "line_no"]).write.parquet(f"{folder}/quarantine")
+    again = (earlier.join(intake.select("batch_id", "line_no").distinct(), ["batch_id", "line_no"], "left_semi")
+             .select("batch_id", "line_no", "taskno", F.lit(True).alias("loaded"),
+                     F.array().cast("array<string>").alias("reasons")))
+    outcome.select(*intake_ops.QUARANTINE_COLUMNS).unionByName(again).write.parquet(f"{folder}/outcome")
+    log.publish(folder)
+    return spark.read.parquet(f"{folder}/outcome")
+
+
+def append_batches(t: Tables, intake: DataFrame, out_dir: str) -> str:
+    """Append raw task batches, each all-or-nothing; returns the folder this call published.
+
+    It holds the accepted lines, typed, as ``task``, the failing lines of
+    rejected batches with their reasons as ``violations``, and one row per
+    batch (lines, violations, accepted) as ``batches``. Lines that earlier
+    calls loaded stay and are not judged again, so a batch sent twice is
+    accepted twice and loaded once.
     """
-    base = out_dir.rstrip("/")
-    lines, batches = intake_ops.batch_outcome(_with_earlier_loads(t, intake, f"{base}/task"), intake)
+    spark, log = t.task.sparkSession, FolderLog(t.task.sparkSession, out_dir)
+    earlier = loaded_tasks(spark, out_dir)
+    known, fresh = _new_lines(t, intake, earlier)
+    lines, batches = intake_ops.batch_outcome(known, fresh)
     lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
+    folder = log.new_folder()
     try:
         accepted = lines.filter(F.col("state") == "accepted")
-        _append_batches(intake_ops.typed_task_rows(accepted, keep=("batch_id",)), f"{base}/task")
-        rejected = (lines.filter(F.col("state") == "rejected").filter("fails")
-                    .select("batch_id", "line_no", "taskno", "reasons"))
-        _append_batches(rejected, f"{base}/violations")
-        loaded = loaded_tasks(t.task.sparkSession, f"{base}/task").drop("batch_id")
-        touched = loaded.select("pid").distinct()
-        all_tasks = t.task.join(touched, "pid", "left_semi").unionByName(loaded)
-        refreshed = with_progress(t.project.join(touched, "pid", "left_semi"), all_tasks)
-        untouched = t.project.join(touched, "pid", "left_anti")
-        write_snapshot(untouched.unionByName(refreshed), f"{base}/project", replace=True)
-        write_snapshot(batches, f"{base}/batches", replace=True)
+        intake_ops.typed_task_rows(accepted, keep=("batch_id", "line_no")).write.parquet(f"{folder}/task")
+        (lines.filter(F.col("state") == "rejected").filter("fails").select("batch_id", "line_no", "taskno", "reasons")
+         .write.parquet(f"{folder}/violations"))
+        again = (earlier.join(intake.select("batch_id", "line_no").distinct(), ["batch_id", "line_no"], "left_semi")
+                 .groupBy("batch_id").agg(F.count(F.lit(1)).alias("lines"), F.lit(0).cast("long").alias("violations"),
+                                          F.lit(True).alias("accepted")))
+        (batches.unionByName(again).groupBy("batch_id")
+         .agg(F.sum("lines").alias("lines"), F.sum("violations").alias("violations"), F.min("accepted").alias("accepted"))
+         .write.parquet(f"{folder}/batches"))
     finally:
         lines.unpersist()
-    return t.task.sparkSession.read.parquet(f"{base}/batches")
+    log.publish(folder)
+    return folder
+
+
+def validated_append(t: Tables, intake: DataFrame, out_dir: str) -> DataFrame:
+    """Append raw task batches, each all-or-nothing, and refresh touched progress.
+
+    The batches go to ``out_dir/loads`` (see ``append_batches``). The project
+    table, with progress recomputed over existing plus loaded tasks for the
+    projects that loaded lines touch, is released as ``project`` under
+    ``out_dir/tables``. Returns one row per batch: lines, violations, accepted.
+    """
+    spark, base = t.task.sparkSession, out_dir.rstrip("/")
+    folder = append_batches(t, intake, f"{base}/loads")
+    loaded = loaded_tasks(spark, f"{base}/loads").select(*t.task.columns)
+    touched = loaded.select("pid").distinct()
+    all_tasks = t.task.join(touched, "pid", "left_semi").unionByName(loaded)
+    refreshed = with_progress(t.project.join(touched, "pid", "left_semi"), all_tasks)
+    Releases(spark, f"{base}/tables").publish(
+        {"project": t.project.join(touched, "pid", "left_anti").unionByName(refreshed)})
+    return spark.read.parquet(f"{folder}/batches")
 
 
 # ---------------------------------------------------------------- SQL stating each result (checked in DuckDB by the tests)

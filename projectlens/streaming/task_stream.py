@@ -1,4 +1,4 @@
-"""Keeping task-derived views current from the streamed change feed.
+"""Keeping the task table and its views current from the streamed change feed.
 
 The stream's state is Spark's own streaming aggregation: per task number the
 change with the largest seq (``max_by``). That aggregate is commutative and
@@ -10,18 +10,15 @@ resumes without loss or double application.
 Each micro-batch's updated keys are written by ``foreachBatch`` into an
 overlay log partitioned by batch id (a replayed batch rewrites its own
 partition, so writes are idempotent). The current task table is the base
-snapshot with the overlay's latest change per key applied. After writing
-the overlay the sink also emits, for the keys the batch touched, the
-refreshed rows of a view (for example progress of the touched projects)
-into ``updates/batch_id=N``.
+snapshot with the overlay's latest change per key applied. A view over it is
+kept by adding the batch's new rows and taking away those they replace, and
+the view's rows that changed go to ``updates/batch_id=N``.
 """
 
 from __future__ import annotations
 
 import glob
 import os
-import re
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +29,8 @@ from pyspark.errors import AnalysisException
 
 from projectlens.model import TASK, TASK_CHANGES
 from projectlens.operators.changes import TASK_COLUMNS, apply_latest, change_key
+from projectlens.sources.published import FolderLog
+from projectlens.streaming.signed_views import SignedView, StoredView, signed_rows
 
 LATEST = T.StructType([
     T.StructField("taskno", T.StringType()),
@@ -80,42 +79,31 @@ class Overlay:
     """The durable log of per-key latest changes written by the stream.
 
     Batch ``b`` is written to ``path/batch_id=b``. Every ``compact_every``
-    batches the latest change per key up to that batch is also written as
-    ``path_compacted/upto=b``, so reads cost the newest compacted version
-    plus the batches after it rather than the whole history.
+    batches the latest change per key up to that batch is also published as
+    one table, so reads cost the newest such table plus the batches after it
+    rather than the whole history.
     """
 
     path: str
     compact_every: int = 50
 
-    @property
-    def compacted_root(self) -> str:
-        return self.path.rstrip("/") + "_compacted"
+    def _compacted(self, spark: SparkSession) -> FolderLog:
+        """Published tables, each noted with the batch it reaches up to."""
+        return FolderLog(spark, self.path.rstrip("/") + "_compacted")
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(self.path))
 
-    def _versions(self, spark: SparkSession) -> list[int]:
-        """Compacted versions present, from the file listing (no data is read)."""
-        try:
-            files = spark.read.parquet(self.compacted_root).inputFiles()
-        except AnalysisException:
-            return []
-        return sorted({int(m.group(1)) for f in files if (m := re.search(r"/upto=(\d+)/", f))})
-
-    def read(self, spark: SparkSession, before_batch: int | None = None,
-             newest_version: int | None = None) -> DataFrame:
+    def read(self, spark: SparkSession, before_batch: int | None = None) -> DataFrame:
         """Latest change per key over batches below ``before_batch`` (all when None)."""
-        versions = [v for v in self._versions(spark)
-                    if (before_batch is None or v < before_batch)
-                    and (newest_version is None or v <= newest_version)]
+        versions = {int(e.note): e.folder for e in self._compacted(spark).entries()
+                    if before_batch is None or int(e.note) < before_batch}
         parts = []
-        floor = -1
+        floor = max(versions, default=-1)
         if versions:
-            floor = versions[-1]
-            parts.append(spark.read.parquet(f"{self.compacted_root}/upto={floor}").select(*_LATEST_COLUMNS))
+            parts.append(spark.read.parquet(versions[floor]).select(*_LATEST_COLUMNS))
         try:
             log = spark.read.parquet(self.path).filter(F.col("batch_id") > F.lit(floor))
             if before_batch is not None:
@@ -131,15 +119,13 @@ class Overlay:
         return latest_of(out)
 
     def maybe_compact(self, spark: SparkSession, batch_id: int) -> None:
-        """Write the compacted version for ``batch_id`` when one is due.
-
-        Built only from strictly older versions and the log, so a version left
-        half-written by a failure is never read; the replayed batch rewrites it.
-        """
+        """Publish the latest changes up to ``batch_id`` as one table when that is due."""
         if (batch_id + 1) % self.compact_every:
             return
-        latest = self.read(spark, before_batch=batch_id + 1, newest_version=batch_id - 1)
-        latest.write.mode("overwrite").parquet(f"{self.compacted_root}/upto={batch_id}")
+        compacted = self._compacted(spark)
+        folder = compacted.new_folder()
+        self.read(spark, before_batch=batch_id + 1).write.parquet(folder)
+        compacted.publish(folder, str(batch_id))
 
 
 def current_tasks(base_task: DataFrame, latest: DataFrame) -> DataFrame:
@@ -147,27 +133,6 @@ def current_tasks(base_task: DataFrame, latest: DataFrame) -> DataFrame:
     return apply_latest(base_task.select(*TASK_COLUMNS), latest)
 
 
-@dataclass
-class View:
-    """A view over the current task table, refreshed per micro-batch for touched keys.
-
-    ``compute`` maps a task table to the view; ``keys`` maps task rows to the
-    view keys they contribute to (both the rows before and after a batch are
-    passed, so keys a task left are refreshed too); ``key_columns`` joins them.
-    """
-
-    compute: Callable[[DataFrame], DataFrame]
-    keys: Callable[[DataFrame], DataFrame]
-    key_columns: tuple[str, ...]
-    rows_for: Callable[[DataFrame, DataFrame], DataFrame] | None = None
-
-    def task_rows_for(self, tasks: DataFrame, touched: DataFrame) -> DataFrame:
-        """The task rows feeding the touched view keys (by default: same key columns)."""
-        if self.rows_for is not None:
-            return self.rows_for(tasks, touched)
-        return _null_safe_semi(tasks, touched, self.key_columns)
-
-
 def _null_safe_semi(df: DataFrame, keys: DataFrame, cols: tuple[str, ...]) -> DataFrame:
     """Rows of ``df`` whose ``cols`` equal a row of ``keys`` (nulls equal to nulls).
 
@@ -183,34 +148,32 @@ def _null_safe_semi(df: DataFrame, keys: DataFrame, cols: tuple[str, ...]) -> Da
 
 
 def run_task_stream(spark: SparkSession, base_task: DataFrame, changes: DataFrame, state_dir: str,
-                    view: View | None = None, available_now: bool = True,
+                    kept: StoredView | None = None, available_now: bool = True,
                     processing_time: str | None = None, compact_every: int = 50):
-    """Start the stream; returns (query, overlay). ``state_dir`` holds the
-    query checkpoint, the overlay log and per-batch view updates; reusing it
-    resumes the stream where it stopped."""
+    """Start the stream; returns (query, overlay).
+
+    ``state_dir`` holds the query checkpoint, the overlay log and, if a stored
+    view is ``kept`` current, its updates per batch; reusing it resumes the
+    stream where it stopped.
+    """
     base = state_dir.rstrip("/")
     overlay = Overlay(f"{base}/overlay", compact_every)
-    updates = f"{base}/updates"
+    if kept:
+        kept.start(base_task)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             overlay.write(batch, batch_id)
-            if view is not None:
+            if kept:
                 keys = batch.select("taskno")
-                previous = current_tasks(base_task.join(keys, "taskno", "left_semi"),
-                                         overlay.read(spark, before_batch=batch_id).join(keys, "taskno",
-                                                                                           "left_semi"))
-                now = current_tasks(base_task, overlay.read(spark))
-                touched = view.keys(previous.unionByName(now.join(keys, "taskno", "left_semi"))).distinct()
-                touched = touched.persist(StorageLevel.MEMORY_AND_DISK)
-                # aggregate only the task rows that feed the touched keys
-                refreshed = _null_safe_semi(view.compute(view.task_rows_for(now, touched)), touched,
-                                            view.key_columns)
-                (refreshed.withColumn("batch_id", F.lit(batch_id).cast("long"))
+                earlier = _null_safe_semi(overlay.read(spark, before_batch=batch_id), keys, ("taskno",))
+                before = current_tasks(base_task.join(keys, "taskno", "left_semi"), earlier)
+                after = current_tasks(base_task.limit(0), batch)
+                (kept.add(signed_rows(before, after), f"batch {batch_id}")
+                 .withColumn("batch_id", F.lit(batch_id).cast("long"))
                  .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                 .partitionBy("batch_id").parquet(updates))
-                touched.unpersist()
+                 .partitionBy("batch_id").parquet(f"{base}/updates"))
             overlay.maybe_compact(spark, batch_id)
         finally:
             batch.unpersist()
@@ -225,8 +188,9 @@ def run_task_stream(spark: SparkSession, base_task: DataFrame, changes: DataFram
 
 
 def consume(spark: SparkSession, base_task: DataFrame, changes: DataFrame, state_dir: str,
-            view: View | None = None) -> DataFrame:
-    """Run the stream over everything available, then return the current task table."""
-    query, overlay = run_task_stream(spark, base_task, changes, state_dir, view)
+            view: SignedView | None = None) -> DataFrame:
+    """Run the stream over everything available, then return the stored view, or without one the task table."""
+    kept = StoredView(spark, view, f"{state_dir.rstrip('/')}/view") if view else None
+    query, overlay = run_task_stream(spark, base_task, changes, state_dir, kept)
     query.awaitTermination()
-    return current_tasks(base_task, overlay.read(spark))
+    return kept.read() if kept else current_tasks(base_task, overlay.read(spark))

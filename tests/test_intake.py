@@ -100,24 +100,48 @@ def test_validated_append_matches_sequential(spark, data_root, scratch, folder):
     got = {r.batch_id: (r.lines, r.violations, r.accepted)
            for r in loads.validated_append(t, read_task_intake(spark, path), f"{scratch}/out").collect()}
     assert got == sequential_batches(path)
-    appended = spark.read.parquet(f"{scratch}/out/task").count()
+    appended = loads.loaded_tasks(spark, f"{scratch}/out/loads").count()
     assert appended == sum(v[0] for v in got.values() if v[2])
-    # a rerun rewrites the same batches instead of appending them again
-    loads.validated_append(t, read_task_intake(spark, path), f"{scratch}/out")
-    assert spark.read.parquet(f"{scratch}/out/task").count() == appended
+    # a rerun gives the same verdicts on loaded batches and appends nothing again
+    again = {r.batch_id: r.accepted for r in loads.validated_append(t, read_task_intake(spark, path), f"{scratch}/out").collect()}
+    assert again == {batch: verdict[2] for batch, verdict in got.items()}
+    assert loads.loaded_tasks(spark, f"{scratch}/out/loads").count() == appended
 
 
 def _line(batch, number, taskno, name="n"):
     return (batch, number, taskno, name, "2024-01-01", "", "Complete", "P1", "E1")
 
 
+def _loaded(spark, scratch):
+    """What either load has written under ``scratch``, which it keeps at different places."""
+    written = loads.loaded_tasks(spark, scratch).unionByName(loads.loaded_tasks(spark, f"{scratch}/loads"))
+    return sorted((r.taskno, r.batch_id, r.line_no) for r in written.collect())
+
+
 @pytest.mark.parametrize("load", [loads.validated_append, loads.quarantine_load])
 def test_a_later_load_counts_what_earlier_ones_wrote(spark, scratch, load):
     t = tables(spark, project=[project("P1"), project("P2")], employee=[employee("E1")])
     for lines in ([_line("B1", 1, "T1")], [_line("B2", 1, "T1"), _line("B3", 1, "T2")]):
         load(t, spark.createDataFrame(lines, TASK_INTAKE), scratch)
-    written = loads.loaded_tasks(spark, f"{scratch}/task")
-    assert sorted((r.taskno, r.batch_id) for r in written.collect()) == [("T1", "B1"), ("T2", "B3")]
+    assert _loaded(spark, scratch) == [("T1", "B1", 1), ("T2", "B3", 1)]
+
+
+@pytest.mark.parametrize("load", [loads.validated_append, loads.quarantine_load])
+def test_a_batch_in_two_calls_keeps_both_parts(spark, scratch, load):
+    t = tables(spark, project=[project("P1")], employee=[employee("E1")])
+    first, second = [_line("B1", 1, "T1"), _line("B1", 2, "T2")], [_line("B1", 3, "T3"), _line("B1", 2, "T2")]
+    for lines in (first, second):
+        load(t, spark.createDataFrame(lines, TASK_INTAKE), scratch)
+    assert _loaded(spark, scratch) == [("T1", "B1", 1), ("T2", "B1", 2), ("T3", "B1", 3)]
+
+
+@pytest.mark.parametrize("load", [loads.validated_append, loads.quarantine_load])
+def test_a_loaded_task_number_stays_taken(spark, scratch, load):
+    t = tables(spark, project=[project("P1")], employee=[employee("E1")])
+    load(t, spark.createDataFrame([_line("B5", 1, "T1")], TASK_INTAKE), scratch)
+    verdicts = load(t, spark.createDataFrame([_line("B1", 1, "T1"), _line("B5", 1, "T1")], TASK_INTAKE), scratch).collect()
+    assert {r.batch_id: r["accepted" if "accepted" in r else "loaded"] for r in verdicts} == {"B1": False, "B5": True}
+    assert _loaded(spark, scratch) == [("T1", "B5", 1)]
 
 
 def test_stream_holds_each_loaded_task_once(spark, scratch):

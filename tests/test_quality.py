@@ -3,9 +3,13 @@
 import datetime as dt
 import os
 
+import pytest
+
 from builders import company, customer, department, employee, project, requirement, tables, task
+from projectlens.model import LOAD_ORDER
 from projectlens.operators import quality as qa
 from projectlens.plans import loads
+from projectlens.sources.published import Releases
 
 
 def clean(spark):
@@ -68,6 +72,30 @@ def test_rebuild_writes_nothing_when_dirty_and_everything_when_clean(spark, scra
     assert not os.path.exists(f"{scratch}/dirty")
     ok = loads.rebuild_tables(fix_phones(clean(spark)), f"{scratch}/clean").collect()
     assert all(r.written for r in ok) and all(r.violations == 0 for r in ok)
-    assert sorted(os.listdir(f"{scratch}/clean")) == sorted(r.table_name for r in ok)
-    ages = {r.eid: r.age for r in spark.read.parquet(f"{scratch}/clean/employee").collect()}
+    released = Releases(spark, f"{scratch}/clean")
+    assert {r.table_name: released.read(r.table_name).count() for r in ok} == {r.table_name: r.rows_in for r in ok}
+    ages = {r.eid: r.age for r in released.read("employee").collect()}
     assert ages["E1"] == 33
+
+
+class Stopping(dict):
+    """Tables whose writing breaks off after three of them."""
+
+    def items(self):
+        yield from list(super().items())[:3]
+        raise InterruptedError("stopped")
+
+
+def test_readers_keep_the_old_tables_when_a_load_breaks_off(spark, scratch):
+    released = Releases(spark, scratch)
+    with pytest.raises(LookupError):
+        released.read("company")
+    first = {n: fix_phones(clean(spark)).get(n) for n in LOAD_ORDER}
+    assert released.publish(first, "first") == 1
+    emptied = {n: table.limit(0) for n, table in first.items()}
+    with pytest.raises(InterruptedError):
+        released.publish(Stopping(emptied))
+    assert released.versions() == [1]
+    assert all(released.read(n).count() == first[n].count() for n in LOAD_ORDER)
+    released.publish(emptied)
+    assert [released.read("company", version).count() for version in (1, 2, None)] == [first["company"].count(), 0, 0]
