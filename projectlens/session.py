@@ -97,7 +97,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
     Cuts the lineage, so a lost executor costs no earlier work, and gives a
     table that several later steps can read with only the columns they need.
+    Such tables often hold texts, which zstd makes much smaller.
     """
     path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
