@@ -70,25 +70,19 @@ def _hits(words: Column, shared: Column) -> Column:
                                           lambda hit: F.size(hit["places"]) > 0))
 
 
-def benchmark_hits(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
-                   item: str = "item_id") -> DataFrame:
-    """``docs`` with the benchmark text each row contains.
-
-    Adds a struct column ``benchmark_hits``: ``n_words``, ``places`` (positions
-    of words inside a confirmed window) and ``items`` (ids of those items as
-    text, sorted). Letters A-Z match in either case. Null and empty texts have
-    no words and match nothing, on either side. Repeated rows and keys are
-    judged one by one on their own text; a null item id counts as ''.
-    """
+def _judged(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
+            item: str = "item_id") -> DataFrame:
+    """Each row of ``docs`` as ``row`` with its ``hits``."""
+    row = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
     items = benchmark.select(F.coalesce(F.col(item).cast("string"), F.lit("")).alias("item"),
                              words_of(F.translate(text, UPPER, LOWER)).alias("words")).where(F.size("words") > 0)
     items = stored(items.select("item", "words", F.least(F.size("words"), F.lit(SPAN)).alias("span"))
                    .distinct().withColumn("entry", F.monotonically_increasing_id()), "benchmark-items")
     spans = sorted(r.span for r in items.select("span").distinct().collect())
     if not spans:
-        none = F.struct(F.size(words_of(F.col(text))).alias("n_words"), F.array().cast("array<int>").alias("places"),
-                        F.array().cast("array<string>").alias("items"))
-        return docs.withColumn("benchmark_hits", none)
+        none = F.struct(F.size(words_of(F.col(f"row.`{text}`"))).alias("n_words"),
+                        F.array().cast("array<int>").alias("places"), F.array().cast("array<string>").alias("items"))
+        return row.withColumn("hits", none)
     marks = [_exploded(items.where(F.col("span") == s), "entry", F.col("words"), [s]) for s in spans]
     for other in marks[1:]:
         marks[0] = marks[0].union(other)
@@ -101,19 +95,34 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", t
               .select("doc", "entry", (F.col("place") - F.col("item_place")).alias("shift")).distinct()
               .join(items, "entry").groupBy("doc")
               .agg(F.collect_list(F.struct("item", "words", "span", "shift")).alias("shared")))
-    row = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
     judged = (row.join(shared, F.col(f"row.`{key}`").eqNullSafe(F.col("doc")), "left")
               .select("row", F.size(words_of(F.col(f"row.`{text}`"))).alias("n_words"),
                       F.when(F.col("shared").isNotNull(), _hits(
                           words_of(F.translate(F.col(f"row.`{text}`"), UPPER, LOWER)), F.col("shared"))).alias("hits")))
     places = F.coalesce(F.array_distinct(F.flatten("hits.places")), F.array().cast("array<int>"))
     found = F.coalesce(F.array_sort(F.array_distinct("hits.item")), F.array().cast("array<string>"))
-    return judged.select("row", F.struct("n_words", places.alias("places"), found.alias("items")).alias("hits")).select(
+    return judged.select("row", F.struct("n_words", places.alias("places"), found.alias("items")).alias("hits"))
+
+
+def benchmark_hits(docs: DataFrame, benchmark: DataFrame, **names) -> DataFrame:
+    """``docs`` with the benchmark text each row contains.
+
+    Adds a struct column ``benchmark_hits``, in place of a column of that name:
+    ``n_words``, ``places`` (positions of words inside a confirmed window) and
+    ``items`` (ids of those items as text, sorted). Letters A-Z match in either
+    case. Null and empty texts have no words and match nothing, on either side.
+    Repeated rows and keys are judged one by one on their own text; a null item
+    id counts as ''. An empty benchmark is contained in nothing.
+
+    ``names`` can give the columns ``key`` (doc_id) and ``text`` of ``docs``
+    and ``item`` (item_id) of ``benchmark``.
+    """
+    return _judged(docs, benchmark, **names).select(
         *[F.col(f"row.`{c}`").alias(c) for c in docs.columns if c != "benchmark_hits"],
         F.col("hits").alias("benchmark_hits"))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **names) -> DataFrame:
     """``docs`` without the rows that contain benchmark text, columns unchanged."""
-    judged = benchmark_hits(docs, benchmark, **names)
-    return judged.where(F.size("benchmark_hits.items") == 0).select(*[F.col(f"`{c}`") for c in docs.columns])
+    clean = _judged(docs, benchmark, **names).where(F.size("hits.items") == 0)
+    return clean.select(*[F.col(f"row.`{c}`").alias(c) for c in docs.columns])

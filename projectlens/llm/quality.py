@@ -142,7 +142,7 @@ def train_quality(docs: DataFrame, ratings: DataFrame, key: str = "doc_id", text
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(sample, "key").select("grade", "text")
     rated = texts.mapInArrow(_counted, "grade int, features array<int>, values array<float>").toArrow()
     features, values = (rated.column(c).combine_chunks() for c in ("features", "values"))
-    sizes = np.array([len(x) for x in features])
+    sizes = np.array([len(x) for x in features], np.int64)
     return fit_ordinal(rated.column("grade").to_numpy(), np.repeat(np.arange(len(sizes)), sizes),
                        features.flatten().to_numpy(), values.flatten().to_numpy())
 
