@@ -142,6 +142,7 @@ class Tables:
             raise TypeError(f"unknown tables {sorted(unknown)}")
         self._loader = loader
         self._frames = dict(frames)
+        self._shared: dict[str, DataFrame] = {}
 
     def get(self, name: str) -> DataFrame:
         if name not in LOAD_ORDER:
@@ -160,6 +161,12 @@ class Tables:
         except KeyError as exc:
             raise AttributeError(name) from exc
 
+    def shared(self, name: str, make: Callable[[], DataFrame]) -> DataFrame:
+        """What ``make`` works out from these tables; made once and used by all that ask for ``name``."""
+        if name not in self._shared:
+            self._shared[name] = make()
+        return self._shared[name]
+
     def replace(self, **frames: DataFrame) -> "Tables":
         """A copy with some tables replaced; the others are shared (and still lazy)."""
         out = Tables(self._loader, **self._frames)

@@ -21,9 +21,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from projectlens.functions.expressions import (ALL, OVERTIME, deadline_label, exact, full_name,
-                                               full_name_strict, id_or_name, name_contains)
+                                               full_name_strict, id_or_name, name_contains, percent)
 from projectlens.model import Tables
-from projectlens.operators.progress import progress_by_pid, task_counts
+from projectlens.operators.progress import task_counts
 
 PART_TASKS = 1_000_000
 
@@ -41,9 +41,15 @@ def _project_cols(t: Tables) -> DataFrame:
     return t.project.select("pid", "p_name", "cost", "rid", "start_date", "end_date")
 
 
+def shared_task_counts(t: Tables) -> DataFrame:
+    """Tasks and completed tasks per project, worked out once for all reports over ``t``."""
+    return t.shared("task_counts", lambda: task_counts(t.task))
+
+
 def _attach_progress(df: DataFrame, t: Tables) -> DataFrame:
     """Add ``progress`` derived from the task table for ``df.pid`` (0.00 without tasks)."""
-    return (df.join(progress_by_pid(t.task), "pid", "left")
+    counts = shared_task_counts(t).select("pid", percent(F.col("completed"), F.col("total")).alias("progress"))
+    return (df.join(counts, "pid", "left")
             .withColumn("progress", F.coalesce("progress", F.lit(0).cast("decimal(5,2)"))))
 
 
@@ -57,7 +63,7 @@ def _join_projects(rows: DataFrame, t: Tables) -> DataFrame:
     """
     parts = F.ceil(F.col("total") / PART_TASKS)
     projects = _attach_progress(_project_cols(t), t)
-    large = F.broadcast(task_counts(t.task).where(parts > 1).select("pid", parts.alias("parts")))
+    large = F.broadcast(shared_task_counts(t).where(parts > 1).select("pid", parts.alias("parts")))
     copies = F.sequence(F.lit(0).cast("long"), F.coalesce("parts", F.lit(1)) - 1)
     projects = projects.join(large, "pid", "left").withColumn("part", F.explode(copies)).drop("parts")
     dealt = rows.join(large, "pid", "left").withColumn(

@@ -30,6 +30,15 @@ from projectlens.sources import tables as src
 from projectlens.sources.tables import load_tables
 
 
+# Reports with an argument each, one call per report and some searches by a fragment.
+EXAMPLE_CALLS = (
+    ("requirement_details", "R2"), ("customer_details", "Alex"), ("task_timeliness", "T1"), ("employee_timeliness", "E13"),
+    ("timeliness_by_name", "Emma"), ("employee_tasks", "E13"), ("contributor_projects", "E1"), ("manager_projects", "E10"),
+    ("company_summary", "CO1"), ("company_projects", "CO11"), ("timeliness_by_id", "E13"), ("customer_details", "mo"),
+    ("timeliness_by_name", "mo"), ("contributor_projects", "mo"),
+)
+
+
 def _tables(spark: SparkSession, base_dir: str):
     return load_tables(spark, base_dir)
 
@@ -380,6 +389,14 @@ def batch_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
     return search.batch_lookup(_tables(spark, base_dir), src.read_lookup_requests(spark, base_dir))
 
 
+def batch_lookup_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    return search.batch_lookup_rows(_tables(spark, base_dir), src.read_lookup_requests(spark, base_dir))
+
+
+def sql_table_functions_calls(spark: SparkSession, base_dir: str, calls=EXAMPLE_CALLS) -> DataFrame:
+    return sql_functions.call_functions(spark, _tables(spark, base_dir), calls)
+
+
 def sql_table_functions(spark: SparkSession, base_dir: str) -> DataFrame:
     return sql_functions.function_row_counts(spark, _tables(spark, base_dir))
 

@@ -8,6 +8,7 @@ write, so each source table is read a single time per job.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark import StorageLevel
@@ -19,10 +20,11 @@ from projectlens.model import LOAD_ORDER, SPECS, Tables
 from projectlens.operators import changes as ch
 from projectlens.operators import intake as intake_ops
 from projectlens.operators import quality as qa
+from projectlens.operators.delivery import type_delivery
 from projectlens.operators.entity_load import judge_entities
 from projectlens.operators.progress import (DEFAULT_AS_OF, age_sql_expr, progress_by_pid, with_age,
                                             with_progress)
-from projectlens.session import checkpointed
+from projectlens.session import checkpointed, stored
 from projectlens.sources.published import FolderLog, Releases, read_if_there
 from projectlens.sources.tables import write_snapshot
 
@@ -49,7 +51,7 @@ def derive_all(t: Tables, as_of=DEFAULT_AS_OF) -> Tables:
                      project=with_progress(t.project, t.task))
 
 
-def rebuild_tables(t: Tables, target_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def rebuild_tables(t: Tables, target_dir: str, as_of=DEFAULT_AS_OF, note: str = "") -> DataFrame:
     """All-or-nothing reload of the seven tables into ``target_dir``.
 
     Derives age and progress, validates every rule over the whole input, and
@@ -73,7 +75,7 @@ def rebuild_tables(t: Tables, target_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame
                    .collect())
         clean = all(r["violations"] == 0 for r in summary)
         if clean:
-            Releases(spark, target_dir).publish({n: derived.get(n) for n in LOAD_ORDER})
+            Releases(spark, target_dir).publish({n: derived.get(n) for n in LOAD_ORDER}, note)
     finally:
         qa.unpersist(cached)
     order = {n: i for i, n in enumerate(LOAD_ORDER)}
@@ -82,6 +84,33 @@ def rebuild_tables(t: Tables, target_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame
     return spark.createDataFrame(data, "table_name string, rows_in bigint, violations bigint, written boolean")
 
 
+def _with_derived(name: str, rows: DataFrame) -> DataFrame:
+    """``rows`` in the table's shape: progress 0.00 and age null until they are derived."""
+    start = {"age": F.lit(None).cast("int"), "progress": F.lit(0).cast("decimal(5,2)")}
+    return rows.withColumns({c: start[c] for c in SPECS[name].derived}).select(*SPECS[name].columns)
+
+
+def typed_delivery(spark: SparkSession, delivered: Mapping[str, DataFrame], out_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Type text deliveries of the tables and publish them as one release under ``out_dir``.
+
+    The release holds the typed tables (progress 0.00, age derived) and
+    ``bad_values``: table_name, row_key, column_name and value of all text
+    that couldn't be typed. Returns one row per delivered row: table_name,
+    row_key, fields (the typed values as text) and bad_columns.
+    """
+    typed = {name: stored(type_delivery(name, rows), f"typed-{name}") for name, rows in delivered.items()}
+    tables = {name: _with_derived(name, rows) for name, rows in typed.items()}
+    tables |= {name: with_age(tables[name], as_of) for name in tables if SPECS[name].person}
+    keyed = {name: rows.select(F.lit(name).alias("table_name"), F.col(SPECS[name].key).alias("row_key"), "*")
+             for name, rows in typed.items()}
+    bad = [rows.select("table_name", "row_key", F.inline("bad_values")) for rows in keyed.values()]
+    Releases(spark, out_dir).publish(tables | {"bad_values": reduce(DataFrame.unionByName, bad)})
+    told = [rows.select("table_name", "row_key", F.array(*[F.col(c).cast("string") for c in typed[name].columns[:-1]])
+                        .alias("fields"), F.col("bad_values.column_name").alias("bad_columns"))
+            for name, rows in keyed.items()]
+    return reduce(DataFrame.unionByName, told)
+
+
 def entity_load(t: Tables, out_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Load deliveries of all seven tables row by row, so that what is loaded breaks no rule.
 
@@ -91,10 +120,8 @@ def entity_load(t: Tables, out_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     table_name, row_key, loaded, reasons.
     """
     judged = judge_entities(t)
-    none = {"age": F.lit(None).cast("int"), "progress": F.lit(None).cast("decimal(5,2)")}
     loaded = derive_all(Tables(**{
-        name: rows.where(F.size("reasons") == 0).withColumns({c: none[c] for c in SPECS[name].derived})
-        .select(*SPECS[name].columns) for name, rows in judged.items()}), as_of)
+        name: _with_derived(name, rows.where(F.size("reasons") == 0)) for name, rows in judged.items()}), as_of)
     rejected = {f"{name}_rejected": rows.where(F.size("reasons") > 0) for name, rows in judged.items()}
     Releases(t.task.sparkSession, out_dir).publish({name: loaded.get(name) for name in LOAD_ORDER} | rejected)
     outcome = [rows.select(F.lit(name).alias("table_name"), F.col(SPECS[name].key).alias("row_key"),

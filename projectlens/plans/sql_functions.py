@@ -9,12 +9,16 @@ functions are replaceable (``CREATE OR REPLACE``) and callable as
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from projectlens.functions.expressions import full_name
 from projectlens.model import Tables
 from projectlens.operators import reports as rep
+from projectlens.operators.search import as_fields
 
 # The contains-pattern of a search text: wrapped in %, escaped ordinary characters unescaped.
 _PATTERN = r"regexp_replace(concat('%', q, '%'), '(\\\\[\\\\%_])|\\\\(.)', '$1$2')"
@@ -39,6 +43,7 @@ def _views(t: Tables) -> dict[str, DataFrame]:
         "task_timeliness": rep.task_timeliness(t),
         "employee_timeliness": rep.employee_timeliness(t),
         "timeliness_by_id": rep.timeliness_by_id(t),
+        "timeliness_by_name": rep.timeliness_by_id(t),
         "employee_tasks": rep.employee_tasks(t, matched=matched_emp, carry=("_name",)),
         "contributor_projects": rep.contributor_projects(t, matched=matched_emp, carry=("_name",)),
         "manager_projects": rep.manager_projects(t, matched=matched_emp, carry=("_name",)),
@@ -56,6 +61,8 @@ _FUNCTIONS = {
                          _match("cusid", "cusname")),
     "task_timeliness": ("taskno_arg", "taskno STRING, taskname STRING, status STRING", "taskno = taskno_arg"),
     "employee_timeliness": ("eid_arg", "eid STRING, taskname STRING, status STRING", "eid = eid_arg"),
+    "timeliness_by_id": ("eid_arg", "empid STRING, empname STRING, taskname STRING, status STRING", "empid = eid_arg"),
+    "timeliness_by_name": ("q", "empid STRING, empname STRING, taskname STRING, status STRING", _match(None, "empname")),
     "employee_tasks": ("q", "emp_id STRING, emp_name STRING, job STRING, manager_name STRING, "
                        "task_name STRING, task_status STRING", _match("emp_id", "_name")),
     "contributor_projects": ("q", "employee_id STRING, employee_name STRING, job STRING, manager_name STRING, "
@@ -94,17 +101,44 @@ def register(spark: SparkSession, t: Tables, prefix: str = "pm_") -> list[str]:
     return names
 
 
+def unregister(spark: SparkSession, prefix: str = "pm_") -> None:
+    """Drop the functions and their views as a set; those that don't exist are passed over."""
+    for name in [*_FUNCTIONS, "task_overtime_select"]:
+        spark.sql(f"DROP TEMPORARY FUNCTION IF EXISTS {name}")
+    for name in _FUNCTIONS:
+        spark.catalog.dropTempView(f"{prefix}{name}_all")
+
+
+def call_functions(spark: SparkSession, t: Tables, calls: Sequence[tuple[str, str]]) -> DataFrame:
+    """The rows that SQL calls of the reports give: call_no (from 1), report, argument and fields (as text)."""
+    register(spark, t)
+    try:
+        answers = []
+        for number, (report, argument) in enumerate(calls, 1):
+            if report not in _FUNCTIONS:
+                raise ValueError(f"no report {report!r}; known are {', '.join(_FUNCTIONS)}")
+            rows = spark.sql(f"SELECT * FROM {report}(:argument)", {"argument": argument})
+            answers.append(rows.select(F.lit(number).alias("call_no"), F.lit(report).alias("report"),
+                                       F.lit(argument).alias("argument"), as_fields(rows.columns)))
+        return reduce(DataFrame.unionByName, answers)
+    finally:
+        unregister(spark)
+
+
 def function_row_counts(spark: SparkSession, t: Tables) -> DataFrame:
-    """Register the functions and count the rows each returns for an empty search
-    (which matches every entity), as one DataFrame."""
+    """Register the functions and count the rows each returns, as one DataFrame.
+
+    Searches are called with an empty text, which matches every entity, and
+    functions that take an exact id with the smallest id there is.
+    """
     register(spark, t)
     parts = []
-    for name, (arg, _, _) in _FUNCTIONS.items():
+    for name, (arg, _, cond) in _FUNCTIONS.items():
         call = f"{name}('')"
+        if arg != "q":
+            key = cond.split(" = ")[0]
+            call = f"(SELECT min({key}) AS first FROM pm_{name}_all), LATERAL {name}(first)"
         parts.append(spark.sql(f"SELECT '{name}' AS function_name, count(*) AS row_count FROM {call}"))
     parts.append(spark.sql("SELECT 'task_overtime_select' AS function_name, count(*) AS row_count "
                            "FROM task_overtime_select('Name', '')"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, parts)

@@ -108,3 +108,25 @@ def test_batch_lookup_json_rows_equal_single_calls(spark, sf_tables):
         want = sorted(x.j for x in single.select(F.to_json(F.struct(*single.columns)).alias("j")).collect())
         got = sorted(x.result for x in batch.filter(F.col("request_id") == r.request_id).collect())
         assert got == want, (r.report, r.identifier)
+
+
+def test_lookup_rows_and_sql_calls_agree(spark, sf_tables):
+    t, _ = sf_tables
+    calls = [("company_summary", "CO1"), ("task_timeliness", "T1"), ("task_timeliness", "%"), ("timeliness_by_name", "an"),
+             ("timeliness_by_id", "E7"), ("manager_projects", "E1"), ("requirement_details", "")]
+    requests = spark.createDataFrame([(i, *call) for i, call in enumerate(calls, 1)] + [(99, "company_summary", None), (98, "x", "")],
+                                     LOOKUP_REQUESTS)
+    looked_up = search.batch_lookup_rows(t, requests)
+    told = sorted(((r.request_id, r.report, r.identifier, tuple(r.fields)) for r in looked_up.collect()), key=str)
+    called = sql_functions.call_functions(spark, t, calls)
+    assert told == sorted(((r.call_no, r.report, r.argument, tuple(r.fields)) for r in called.collect()), key=str)
+    assert {r[0] for r in told} >= {1, 2, 4, 6} and not {r[0] for r in told} & {3, 7, 98, 99}
+    with pytest.raises(Exception):
+        spark.sql("SELECT * FROM company_summary('CO1')").collect()  # the functions are gone again
+    # progress comes from one stored table: no report counts completed tasks itself
+    assert "Complete" not in looked_up._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_row_counts_call_exact_functions_with_an_id(spark, sf_tables):
+    counts = {r.function_name: r.row_count for r in sql_functions.function_row_counts(spark, sf_tables[0]).collect()}
+    assert counts["task_timeliness"] >= 1 and counts["requirement_details"] >= 1 and len(counts) == 12
