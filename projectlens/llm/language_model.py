@@ -1,37 +1,47 @@
 """Scoring texts with a language model that runs as a weighted automaton.
 
-States are single words. From a word, arcs lead to the words that followed it in
-training; any other word is reached by a failure arc and then by its share of
-all tokens. Words not met in training share the mass of words met once and are
-spelt out by letter runs of up to ``ORDER`` signs that back off in the same way.
-A text is its words in lower case and an end.
-
-An arc weighs what it adds to the way over the failure arc. So the score of a
-text is a plain sum over its words and word pairs, and the weights can stay in
-a table that grows with the corpus: every run of letters, word and pair counts,
-however rare. Texts look theirs up by a join.
+A text is read as its words in lower case, a space after each, and an end. The
+automaton's state is the last ``ORDER - 1`` signs read. An arc for the next
+sign weighs its probability there, smoothed by Witten and Bell's rule; where
+training has no arc, failure arcs lead to the state that forgets the oldest
+sign, at the cost of the chance that something new follows. One pass from left
+to right carries the state and adds up the weights.
+
+A second way through the automaton takes whole words by their share of all
+tokens and leaves ``SPELT`` of the weight to spelling. It ignores the words
+before, which suits lists and rare contexts. A text's probability is the mean
+of both ways.
+
+Every run of signs in training counts, however rare, so the model grows with
+the corpus and stays in shards. Texts are scored in units of one partition: a
+unit asks once for each arc that its texts take, the arc's shard follows the
+failure arcs and returns its weight, and the unit's texts are then walked.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from projectlens.llm.words import IS_SPACE, Block, blocks, mix
 from projectlens.session import stored
 
-ORDER = 5
-COMMON = 1 / 400_000
-LETTER_BACKOFF = 4.0
-PAIR_BACKOFFS = [10.0 ** (i / 2) for i in range(2, 15)]
+ORDER = 6
 END = 10
 END_WORD = 0
-SUMS = ["known", "base", "weight"]
+SPELT = 0.01
+WORDS, ARCS = 0, 1
+UNITS_PER_SHARD = 16
+ASKED = "shard int, unit int, kind int, keys array<long>, times array<long>"
+ANSWERED = "unit int, kind int, keys array<long>, counts array<long>, weights array<float>"
 
 
 def _stream(block: Block) -> tuple[np.ndarray, np.ndarray]:
@@ -56,119 +66,162 @@ def _stream(block: Block) -> tuple[np.ndarray, np.ndarray]:
     return out, bounds
 
 
-def _runs(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of the last ``ORDER`` signs at each sign of a word, spaces standing
-    before the word, and the token that each belongs to."""
-    begins = np.ones(len(data), bool)
-    begins[1:] = (data[:-1] == 32) | (data[:-1] == END)
-    token = np.cumsum(begins) - 1
-    place = np.arange(len(data)) - np.flatnonzero(begins)[token]
-    keys = data.astype(np.uint64)
+def _arcs(stream: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Each sign with the ``ORDER - 1`` before it, the latest in the lowest byte; ends stand before a text."""
+    place = np.arange(len(stream)) - np.repeat(bounds[:-1], np.diff(bounds))
+    keys = stream.astype(np.uint64)
     for back in range(1, ORDER):
-        part = np.full(len(data), 32, np.uint64)
-        part[back:] = data[: len(data) - back]
-        part[place < back] = 32
+        part = np.full(len(stream), END, np.uint64)
+        part[back:] = stream[: len(stream) - back]
+        part[place < back] = END
         keys |= part << np.uint64(8 * back)
-    kept = data != END
-    return keys[kept], token[kept]
+    return keys
 
 
-def _tokens(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Words and ends of all texts, the pair that each forms with the token before it, and its text."""
+def _tokens(block: Block) -> tuple[np.ndarray, np.ndarray]:
+    """Words and ends of all texts, with the bounds of each text."""
     hashes, bounds = block.word_hashes()
-    tokens = np.insert(hashes, bounds[1:], np.uint64(END_WORD))
-    before = np.concatenate([np.array([END_WORD], np.uint64), tokens[:-1]])
-    pairs = mix(before * np.uint64(0x9E3779B97F4A7C15) + tokens + np.uint64(1))
-    return tokens, pairs, np.repeat(np.arange(len(bounds) - 1), np.diff(bounds) + 1)
+    return np.insert(hashes, bounds[1:], np.uint64(END_WORD)), bounds + np.arange(len(bounds))
 
 
-def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of words (kind 0) and of letter runs (kind 1)."""
+def _count_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each sign follows each other one."""
+    counts = np.zeros(1 << 16, np.int64)
     for block in blocks(batches):
-        for kind, found in enumerate((_tokens(block)[0], _runs(_stream(block)[0])[0])):
-            names, counts = np.unique(found, return_counts=True)
-            yield pa.RecordBatch.from_pydict({"kind": pa.array(np.full(len(names), kind, np.int32)),
-                                              "name": names.view(np.int64), "n": counts.astype(np.int64)})
+        counts += np.bincount((_arcs(*_stream(block)) & np.uint64(0xFFFF)).astype(np.int64), minlength=1 << 16)
+    seen = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_pydict({"pair": seen, "times": counts[seen]})
 
 
-def _count_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in blocks(batches):
-        tokens, pairs, _ = _tokens(block)
-        names, first, counts = np.unique(pairs, return_index=True, return_counts=True)
-        yield pa.RecordBatch.from_pydict({"pair": names.view(np.int64), "name": tokens[first].view(np.int64),
-                                          "times": counts.astype(np.int64)})
+def _smoothed(times: np.ndarray, state: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    """Chance of each arc by its count and the arcs of its ``state``; ``shorter`` is the chance one failure arc on."""
+    total, kinds = np.bincount(state, times), np.bincount(state, times > 0)
+    all_new = total[state] == 0
+    return np.where(all_new, shorter, (times + kinds[state] * shorter) / np.maximum(total + kinds, 1)[state])
 
 
-def _list_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The different words of each block."""
-    for block in blocks(batches):
-        data = _stream(block)[0]
-        ends = np.flatnonzero((data == 32) | (data == END)) + 1
-        names, first = np.unique(_tokens(block)[0], return_index=True)
-        starts = np.concatenate([[0], ends])
-        yield pa.RecordBatch.from_pydict({"name": names.view(np.int64), "text": pa.array(
-            [data[starts[i]: ends[i] - 1].tobytes() for i in first], pa.binary()).cast(pa.string())})
+def pair_chances(counts: np.ndarray) -> np.ndarray:
+    """Chance of a sign (low byte) after another (high byte), for all pairs of signs."""
+    signs = counts.reshape(256, 256).sum(axis=0)
+    single = _smoothed(signs, np.zeros(256, np.int64), np.full(256, 1 / 256))
+    return _smoothed(counts, np.arange(1 << 16) >> 8, np.tile(single, 256))
 
 
-def _list_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The letter runs of each word in a table of words."""
-    for block in blocks(batches):
-        data, bounds = _stream(block)
-        runs, _ = _runs(data)
-        word = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds) - 1)
-        yield pa.RecordBatch.from_pydict({"name": block.rows.column("name").to_numpy()[word], "run": runs.view(np.int64)})
-
-
-def _join_common(rows: DataFrame, table: DataFrame, on: str, common: Column) -> DataFrame:
-    """Inner join that sends the ``common`` rows of ``table`` to every task, so that
-    the many rows asking for one of them need not meet in one place."""
-    few = F.broadcast(table.where(common))
-    asked = rows.join(F.broadcast(table.where(common).select(on)), on, "left_anti")
-    return rows.join(few, on).unionByName(asked.join(table.where(~common), on))
-
-
-def _parts(run: str) -> Column:
-    """Keys of the runs of 1 to ``ORDER`` signs that end a run, each followed by that of its context."""
-    parts = []
-    for size in range(1, ORDER + 1):
-        ending = F.col(run).bitwiseAND(F.lit((1 << 8 * size) - 1))
-        parts += [ending + F.lit(2 * size << 48), F.shiftright(ending, 8) + F.lit(2 * size + 1 << 48)]
-    return F.array(*parts)
-
-
-def _spelling(words: DataFrame, runs: DataFrame) -> DataFrame:
-    """Log10 probability of the letters of each of ``words`` by the counts of all letter runs."""
-    counts = runs.select(F.explode(_parts("name")).alias("part"), "n").groupBy("part").agg(F.sum("n").alias("n"))
-    spelt = stored(words.mapInArrow(_list_runs, "name long, run long"), "model-spelling")
-    asked = spelt.select("run").distinct().select("run", F.posexplode(_parts("run")).alias("place", "part"))
-    short = F.col("part") < F.lit(6 << 48)
-    found = _join_common(asked, counts, "part", short).groupBy("run").agg(
-        *[F.coalesce(F.sum(F.when(F.col("place") == i, F.col("n"))), F.lit(0)).alias(f"n{i}") for i in range(2 * ORDER)])
-    for size in range(ORDER):
-        shorter = F.col("chance") if size else F.lit(1 / 256)
-        found = found.withColumn("chance", (F.col(f"n{2 * size}") + LETTER_BACKOFF * shorter)
-                                 / (F.col(f"n{2 * size + 1}") + LETTER_BACKOFF))
-    chances = asked.select("run").distinct().join(found.select("run", "chance"), "run", "left")
-    letter = F.log10(F.coalesce("chance", F.lit(1 / 256)))
-    return spelt.join(chances, "run").groupBy("name").agg(F.sum(letter).alias("letters"))
-
-
-def _reader(names: np.ndarray, sums: list[np.ndarray]) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Adds up the common words and pairs of each text and lists the others."""
-    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def arc_chances(keys: np.ndarray, times: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """Chances of distinct arcs. ``keys`` holds all arcs whose states end in the same two signs, if it holds one."""
+    chance = pairs[(keys & np.uint64(0xFFFF)).astype(np.int64)]
+    for size in range(3, ORDER + 1):
+        runs, at = np.unique(keys & np.uint64((1 << 8 * size) - 1), return_inverse=True)
+        shorter = np.zeros(len(runs))
+        shorter[at] = chance
+        _, state = np.unique(runs >> np.uint64(8), return_inverse=True)
+        chance = _smoothed(np.bincount(at, times), state, shorter)[at]
+    return chance
+
+
+def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    keys, at = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
+    return keys, np.bincount(at, np.concatenate([n for _, n in parts]), len(keys)).astype(np.int64)
+
+
+def _asker(shards: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The distinct words and arcs of each unit, with how often training texts have them."""
+        found = defaultdict(list)
         for block in blocks(batches):
-            tokens, pairs, text = _tokens(block)
-            n, asked = block.rows.num_rows, np.stack([tokens, pairs], axis=1).ravel()
-            text = np.repeat(text, 2)
-            at = np.minimum(np.searchsorted(names, asked), len(names) - 1)
-            common = names[at] == asked
-            split = np.concatenate([[0], np.cumsum(np.bincount(text[~common], minlength=n))]).astype(np.int32)
+            units = block.rows.column("unit").to_numpy()
+            learned = block.rows.column("learned").to_numpy(zero_copy_only=False).astype(np.int64)
+            stream, signs = _stream(block)
+            tokens, words = _tokens(block)
+            for kind, keys, bounds in ((WORDS, tokens, words), (ARCS, _arcs(stream, signs), signs)):
+                text = np.repeat(np.arange(len(units)), np.diff(bounds))
+                for unit in np.unique(units):
+                    own = units[text] == unit
+                    parts = found[int(unit), kind]
+                    parts.append(_merged([(keys[own], learned[text[own]])]))
+                    if len(parts) > 1 and sum(len(k) for k, _ in parts[1:]) > len(parts[0][0]):
+                        parts[:] = [_merged(parts)]
+        for (unit, kind), parts in found.items():
+            keys, times = _merged(parts)
+            group = keys if kind == WORDS else (keys >> np.uint64(8)) & np.uint64(0xFFFF)
+            shard = (mix(group) % np.uint64(shards)).astype(np.int32)
+            order = np.argsort(shard, kind="stable")
+            used, firsts = np.unique(shard[order], return_index=True)
+            offsets = pa.array(np.append(firsts, len(keys)).astype(np.int32))
             yield pa.RecordBatch.from_arrays(
-                [block.rows.column("others"), block.rows.column("row"), pa.array(np.bincount(text, minlength=n) // 2),
-                 *[pa.array(np.bincount(text[common], part[at[common]], n)) for part in sums],
-                 pa.ListArray.from_arrays(pa.array(split), pa.array(asked[~common].view(np.int64)))],
-                names=["others", "row", "n_tokens", *SUMS, "rare"])
-    return read
+                [pa.array(used), pa.array(np.full(len(used), unit, np.int32)), pa.array(np.full(len(used), kind, np.int32)),
+                 pa.ListArray.from_arrays(offsets, pa.array(keys[order].view(np.int64))),
+                 pa.ListArray.from_arrays(offsets, pa.array(times[order]))],
+                names=["shard", "unit", "kind", "keys", "times"])
+    return ask
+
+
+def _answerer(pairs: np.ndarray) -> Callable[[pa.Table], pa.Table]:
+    def answer(asked: pa.Table) -> pa.Table:
+        """What a shard knows of the words and arcs asked for; its number of words goes to unit -1."""
+        tables = []
+        for kind in (WORDS, ARCS):
+            rows = asked.filter(pc.equal(asked.column("kind"), kind)).combine_chunks()
+            if not rows.num_rows:
+                continue
+            lists = rows.column("keys").combine_chunks()
+            flat = lists.flatten().to_numpy().view(np.uint64)
+            keys, at = np.unique(flat, return_inverse=True)
+            times = np.bincount(at, rows.column("times").combine_chunks().flatten().to_numpy(), len(keys))
+            offsets = pa.array(lists.offsets.to_numpy() - lists.offsets[0].as_py())
+            value = pa.array(times[at].astype(np.int64)) if kind == WORDS else pa.array(
+                np.log10(arc_chances(keys, times, pairs))[at].astype(np.float32))
+            told, none = pa.ListArray.from_arrays(offsets, value), pa.nulls(rows.num_rows)
+            tables.append(pa.Table.from_arrays(
+                [rows.column("unit"), rows.column("kind"), rows.column("keys"),
+                 (told if kind == WORDS else none).cast(pa.list_(pa.int64())),
+                 (none if kind == WORDS else told).cast(pa.list_(pa.float32()))],
+                names=["unit", "kind", "keys", "counts", "weights"]))
+            if kind == WORDS:
+                tables.append(pa.Table.from_pylist([{"unit": -1, "kind": WORDS, "keys": [], "counts": [
+                    int(np.count_nonzero(times))], "weights": None}], tables[0].schema))
+        return pa.concat_tables(tables)
+    return answer
+
+
+def _known(answers: pa.Table, kind: int, column: str) -> tuple[np.ndarray, np.ndarray]:
+    rows = answers.filter(pc.equal(answers.column("kind"), kind)).combine_chunks()
+    keys = rows.column("keys").combine_chunks().flatten().to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    return keys[order], rows.column(column).combine_chunks().flatten().to_numpy()[order]
+
+
+def text_scores(letters: np.ndarray, counts: np.ndarray, text: np.ndarray, size: int) -> np.ndarray:
+    """Log10 probabilities of texts, by the spelling of each token and its count among ``size`` in training."""
+    by_word = np.log10((1 - SPELT) * counts / max(size, 1) + SPELT * 10.0 ** np.maximum(letters, -300))
+    ways = np.stack([np.bincount(text, by_word), np.bincount(text, letters)])
+    return ways.max(axis=0) + np.log10((1 + 10.0 ** -np.abs(ways[0] - ways[1])) / 2)
+
+
+def _walker(size: int, schema: pa.Schema) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    def walk(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        """Scores of a unit's texts; for unit -1, the number of words known."""
+        if not texts.num_rows:
+            words = sum(sum(counts) for counts in answers.column("counts").to_pylist())
+            return pa.Table.from_pylist([{"words": words}], schema)
+        words, counts = _known(answers, WORDS, "counts")
+        arcs, weights = _known(answers, ARCS, "weights")
+        scored = []
+        for block in blocks(texts.select(["others", "text"]).to_batches()):
+            stream, signs = _stream(block)
+            tokens, bounds = _tokens(block)
+            n = block.rows.num_rows
+            text = np.repeat(np.arange(n), np.diff(bounds))
+            count = counts[np.searchsorted(words, tokens)]
+            weight = weights[np.searchsorted(arcs, _arcs(stream, signs))].astype(np.float64)
+            begins = np.flatnonzero(np.append(True, (stream[:-1] == 32) | (stream[:-1] == END)))
+            scored.append(pa.RecordBatch.from_arrays(
+                [block.rows.column("others"), pa.array(np.diff(bounds)), pa.array(np.bincount(text[count > 0], minlength=n)),
+                 pa.array(np.bincount(text, np.log10(count + 0.5), n)),
+                 pa.array(text_scores(np.add.reduceat(weight, begins), count, text, size)),
+                 pa.nulls(n, pa.int64())], schema=schema))
+        return pa.Table.from_batches(scored, schema)
+    return walk
 
 
 def score_texts(docs: DataFrame, training: Column, text: str = "text") -> DataFrame:
@@ -177,60 +230,32 @@ def score_texts(docs: DataFrame, training: Column, text: str = "text") -> DataFr
 
     ``base_score`` is the add-half word model: the sum over words and one end
     of log10((c + 0.5) / (N + 0.5 (V + 1))). ``score`` is the automaton's log10
-    probability. ``n_known`` counts tokens met in training and ``train_tokens``
-    is N. Null texts are empty: just an end. Without training rows N and both
-    scores are 0.
-
-    How much a word's followers count against the shares of all words is the
-    value under which each training pair is likeliest given all the others.
-    Weights of common words and pairs go to every task; by their share of all
-    tokens they are at most ``2 / COMMON``. Others are looked up by a join.
+    probability of the text. ``n_known`` counts tokens met in training and
+    ``train_tokens`` is N. Null texts are empty: just an end. Repeated rows
+    count and are scored each on its own. Without training rows N and both
+    scores are 0; an empty table gives no rows. A unit holds one partition of
+    the input, so a very long text is walked as a whole.
     """
-    learned = docs.where(training).select(F.col(text).alias("text"))
-    counts = stored(learned.mapInArrow(_count, "kind int, name long, n long").groupBy("kind", "name")
-                    .agg(F.sum("n").alias("n")), "model-counts")
-    words = counts.where("kind = 0").select("name", "n")
-    size = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("N"), F.count(F.lit(1)).alias("V"),
-                     F.count_if(F.col("n") == 1).alias("once")).first()
     others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text]).alias("others")
-    if not size.N:
-        n_tokens = F.size(F.array_remove(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), "")) + 1
-        none = F.lit(0).cast("long")
-        return docs.select(others, n_tokens.cast("long").alias("n_tokens"), none.alias("n_known"),
-                           none.alias("train_tokens"), F.lit(0.0).alias("base_score"), F.lit(0.0).alias("score"))
-    new = (size.once + 0.5) / (size.N + 1)
-    common = F.col("n") >= size.N * COMMON
-    share = F.col("n") * ((1 - new) / size.N)
-    followers = learned.mapInArrow(_count_pairs, "pair long, name long, times long").groupBy("pair", "name").agg(
-        F.sum("times").alias("times"))
-    pairs = stored(_join_common(followers, words, "name", common).select(
-        F.col("pair").alias("name"), F.col("times").alias("n"), share.cast("float").alias("share")), "model-pairs")
-    fit = lambda table, rest: table.agg(*[F.sum(F.col("n") * F.log10(F.col("n") - 1 + b * rest)) for b in PAIR_BACKOFFS]).first()
-    fits = np.array(fit(pairs, F.col("share"))) - np.array(fit(words, F.lit(1.0)))
-    backoff = PAIR_BACKOFFS[int(fits.argmax())]
-    base = lambda n: F.log10((n + 0.5) / F.lit(size.N + 0.5 * (size.V + 1)))
-    zero = F.lit(0.0)
-    known = words.select("name", "n", F.lit(1.0).alias("known"), base(F.col("n")).alias("base"),
-                         (F.log10(share) + F.log10(backoff / (F.col("n") + backoff))).alias("weight")).unionByName(
-        pairs.select("name", "n", zero.alias("known"), zero.alias("base"),
-                     F.log10(1 + F.col("n") / (backoff * F.col("share"))).alias("weight")))
-    often = known.where(common).toArrow()
-    names = often.column("name").to_numpy().view(np.uint64)
-    order = np.argsort(names)
-    rows = docs.select(others, F.col(text).alias("text"), F.monotonically_increasing_id().alias("row"))
-    read = stored(rows.mapInArrow(_reader(names[order], [often.column(c).to_numpy()[order] for c in SUMS]), T.StructType([
-        rows.schema["others"], T.StructField("row", T.LongType()), T.StructField("n_tokens", T.LongType()),
-        *[T.StructField(c, T.DoubleType()) for c in SUMS], T.StructField("rare", T.ArrayType(T.LongType()))])), "model-read")
-    unseen = (docs.where(~F.coalesce(training, F.lit(False))).select(F.col(text).alias("text"))
-              .mapInArrow(_list_words, "name long, text string").groupBy("name").agg(F.first("text").alias("text"))
-              .join(words, "name", "left_anti"))
-    spelt = _spelling(unseen, counts.where("kind = 1")).select(
-        "name", zero.alias("known"), base(F.lit(0)).alias("base"), (F.col("letters") + float(np.log10(new))).alias("weight"))
-    weights = known.where(~common).drop("n").unionByName(spelt)
-    rare = (read.select("row", F.explode("rare").alias("name")).join(weights, "name").groupBy("row")
-            .agg(*[F.sum(c).alias(f"rare_{c}") for c in SUMS]))
-    whole = lambda c: F.col(c) + F.coalesce(f"rare_{c}", zero)
-    return (read.drop("rare").join(rare, "row", "left")
-            .select("others", "n_tokens", whole("known").cast("long").alias("n_known"),
-                    F.lit(size.N).cast("long").alias("train_tokens"), whole("base").alias("base_score"),
-                    whole("weight").alias("score")))
+    rows = stored(docs.select(others, F.col(text).alias("text"), F.coalesce(training, F.lit(False)).alias("learned"),
+                              F.spark_partition_id().alias("unit")), "model-texts")
+    counts = np.zeros(1 << 16, np.int64)
+    counted = rows.where("learned").select("text").mapInArrow(_count_pairs, "pair long, times long")
+    for row in counted.groupBy("pair").agg(F.sum("times").alias("times")).collect():
+        counts[row.pair] = row.times
+    size = int(counts.reshape(256, 256)[:, [32, END]].sum())
+
+    units = rows.agg(F.coalesce(F.max("unit"), F.lit(0))).first()[0] + 1
+    asked = rows.select("unit", "learned", "text").mapInArrow(_asker(8 + units // UNITS_PER_SHARD), ASKED)
+    answers = asked.groupBy("shard").applyInArrow(_answerer(pair_chances(counts)), ANSWERED)
+    schema = T.StructType([rows.schema["others"], *[T.StructField(name, kind) for name, kind in (
+        ("n_tokens", T.LongType()), ("n_known", T.LongType()), ("base", T.DoubleType()), ("score", T.DoubleType()),
+        ("words", T.LongType()))]])
+    scored = stored(rows.groupBy("unit").cogroup(answers.groupBy("unit")).applyInArrow(
+        _walker(size, to_arrow_schema(schema)), schema), "model-scores")
+    words = scored.agg(F.coalesce(F.sum("words"), F.lit(0))).first()[0]
+    known = F.lit(bool(size))
+    return scored.where("words IS NULL").select(
+        "others", "n_tokens", "n_known", F.lit(size).cast("long").alias("train_tokens"),
+        F.when(known, F.col("base") - F.col("n_tokens") * F.log10(F.lit(size + 0.5 * (words + 1)))).otherwise(0.0).alias("base_score"),
+        F.when(known, F.col("score")).otherwise(0.0).alias("score"))
