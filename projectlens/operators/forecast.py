@@ -71,10 +71,13 @@ def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
 def task_overrun_forecast(t: Tables) -> DataFrame:
     """Open tasks (no finish time) with their risk of finishing after the deadline.
 
-    A missing feature counts as 0, so every open task is scored. The feature
-    table is checkpointed once, so fitting the scaler, fitting
+    A missing feature counts as 0, so every open task is scored. Without
+    finished tasks of both kinds there is nothing to learn and risks are null.
+    The feature table is checkpointed once, so fitting the scaler, fitting
     the model and scoring all read it instead of recomputing its joins.
     """
     feats = checkpointed(task_features(t).fillna(0.0, list(FEATURES)))
-    model = fit(feats)
-    return score(model, feats.filter(F.col("late").isNull()))
+    unfinished = feats.filter(F.col("late").isNull())
+    if feats.select("late").dropna().distinct().count() < 2:
+        return unfinished.select("taskno", "pid", "eid", "slack_days", F.lit(None).cast("double").alias("risk"))
+    return score(fit(feats), unfinished)

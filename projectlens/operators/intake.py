@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from projectlens.functions.bitmap import perhaps_among
 from projectlens.model import Tables
 from projectlens.session import checkpointed
 
@@ -80,7 +81,9 @@ def classify_lines(t: Tables, intake: DataFrame) -> DataFrame:
     (task number already in the task table).
     """
     lines = conform_rows(distinct_lines(intake)).withColumn("batch_no", batch_number(F.col("batch_id")))
-    lines = _flag_known(lines, "taskno", t.task, "taskno", "in_task")
+    # the task table is by far the largest here: only rows that may match are shuffled
+    taken = perhaps_among(t.task.select("taskno"), "taskno", lines.select("taskno"))
+    lines = _flag_known(lines, "taskno", taken, "taskno", "in_task")
     lines = _flag_known(lines, "pid", t.project, "pid", "pid_ok")
     lines = _flag_known(lines, "eid", t.employee, "eid", "eid_ok")
     too_long = None

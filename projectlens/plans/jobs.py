@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from projectlens.model import TASK
 from projectlens.operators import analytics as an
 from projectlens.operators import changes as ch
 from projectlens.operators import forecast, merging
@@ -22,11 +23,13 @@ from projectlens.operators import reports as rep
 from projectlens.operators import search
 from projectlens.plans import loads, sql_functions
 from projectlens.session import new_run_dir, stored
+from projectlens.streaming import change_counts
 from projectlens.streaming import task_stream as stream
 from projectlens.streaming import intake_stream as intake_streaming
 from projectlens.streaming import signed_views as views
 from projectlens.streaming.live_projects import LiveProjects
 from projectlens.sources import tables as src
+from projectlens.sources.buckets import BucketedTable
 from projectlens.sources.tables import load_tables
 
 
@@ -252,6 +255,18 @@ def apply_changes(spark: SparkSession, base_dir: str) -> DataFrame:
                                         new_run_dir(spark, "task"))
 
 
+def bucketed_task_changes(spark: SparkSession, base_dir: str, buckets: int = 16, parts: int = 2) -> DataFrame:
+    """Put the task table into buckets, then apply the feed in ``parts``, rewriting only the buckets each touches."""
+    tasks, changes = _tables(spark, base_dir).task, _changes(spark, base_dir)
+    table = BucketedTable(spark, new_run_dir(spark, "task-buckets"), TASK, "taskno", buckets)
+    table.append(tasks)
+    last = changes.agg(F.max("seq")).first()[0] or 0
+    for part in range(parts):
+        loads.apply_changes_to_buckets(table, changes.where(
+            (F.col("seq") > last * part // parts - (part == 0)) & (F.col("seq") <= last * (part + 1) // parts)))
+    return table.read()
+
+
 def progress_incremental(spark: SparkSession, base_dir: str) -> DataFrame:
     return loads.progress_incremental_snapshot(_tables(spark, base_dir), _changes(spark, base_dir),
                                                new_run_dir(spark, "project"))
@@ -373,6 +388,12 @@ def live_project_table(spark: SparkSession, base_dir: str, state_dir: str | None
     return live.read()
 
 
+def daily_change_counts_stream(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
+    folder = state_dir or new_run_dir(spark, "change-counts")
+    change_counts.run_daily_change_counts(spark, _change_stream(spark, base_dir), folder).awaitTermination()
+    return change_counts.current_counts(spark, folder)
+
+
 def intake_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _tables(spark, base_dir)
     lines = intake_streaming.read_intake_stream(spark, src.table_path(base_dir, "pm_task_intake"))

@@ -25,6 +25,7 @@ from projectlens.operators.entity_load import judge_entities
 from projectlens.operators.progress import (DEFAULT_AS_OF, age_sql_expr, progress_by_pid, with_age,
                                             with_progress)
 from projectlens.session import checkpointed, stored
+from projectlens.sources.buckets import BucketedTable
 from projectlens.sources.published import FolderLog, Releases, read_if_there
 from projectlens.sources.tables import write_snapshot
 
@@ -180,6 +181,15 @@ def apply_changes_snapshot(t: Tables, changes: DataFrame, out_path: str) -> Data
     return write_and_read(ch.apply_changes(t.task, changes), out_path)
 
 
+def apply_changes_to_buckets(table: BucketedTable, changes: DataFrame) -> int:
+    """Apply one part of the change feed to a task table in buckets; returns the buckets rewritten.
+
+    Parts must come in the order of their ``seq``, and may overlap.
+    """
+    latest = stored(ch.latest_changes(changes), "latest-changes")
+    return table.rewrite(latest.select("taskno"), lambda tasks: ch.apply_latest(tasks, latest))
+
+
 def progress_incremental_snapshot(t: Tables, changes: DataFrame, out_path: str) -> DataFrame:
     """Write the project table with touched projects' progress recomputed."""
     return write_and_read(ch.progress_incremental(t, changes), out_path)

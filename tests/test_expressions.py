@@ -5,6 +5,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from projectlens.functions.bitmap import perhaps_among
 from projectlens.functions.expressions import (ALL, contains_pattern, deadline_label, id_or_name, OVERTIME,
                                                percent, whole_years)
 
@@ -66,3 +67,14 @@ def test_deadline_label_boundaries(spark):
     assert got == ["In Time", "Over Time", "Over Time"]
     got = [r.x for r in df.select(deadline_label(F.col("f"), F.col("e"), OVERTIME).alias("x")).collect()]
     assert got == ["In Time", "Overtime", "Overtime"]
+
+
+def test_bitmap_keeps_all_matches_and_few_others(spark):
+    rows = spark.range(200_000).selectExpr("concat('T', id) AS taskno", "id AS other").unionByName(
+        spark.createDataFrame([(None, 1)], "taskno string, other long"))
+    named = rows.where("other % 1000 = 7 OR other = 1")
+    kept = perhaps_among(rows, "taskno", named)
+    assert kept.columns == rows.columns
+    assert kept.join(named.dropna(), ["taskno", "other"], "left_semi").count() == named.dropna().count() == 201
+    assert kept.count() < 250
+    assert perhaps_among(rows, "taskno", named.limit(0)).count() == 0

@@ -48,6 +48,12 @@ def test_quarantine_reasons(spark):
     assert got[("B1", 5)] == (True, [])
 
 
+def test_only_possible_matches_of_the_task_table_are_shuffled(spark):
+    t = tables(spark, task=[task(f"T{i}", "P1", "E1") for i in range(3)])
+    plan = intake_ops.classify_lines(t, spark.createDataFrame([], TASK_INTAKE))._jdf.queryExecution().optimizedPlan().toString()
+    assert "getbit" in plan.lower()
+
+
 _SHAPE = re.compile(r"(\d{4})-(\d{2})-(\d{2})(?: (\d{2}):(\d{2}):(\d{2}))?")
 
 
