@@ -428,6 +428,10 @@ def task_overrun_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     return forecast.task_overrun_forecast(_tables(spark, base_dir))
 
 
+def task_overrun_forecast_eval(spark: SparkSession, base_dir: str) -> DataFrame:
+    return forecast.forecast_quality(_tables(spark, base_dir))
+
+
 # ---- merging and history
 
 def customer_merge(spark: SparkSession, base_dir: str) -> DataFrame:

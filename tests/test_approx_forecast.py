@@ -1,11 +1,14 @@
 """Approximate aggregates within their stated error, and the forecast's held-out accuracy."""
 
+import datetime as dt
 import math
 
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
+from builders import project, tables, task
+from projectlens.functions.ranking import with_place
 from projectlens.operators import analytics as an
 from projectlens.operators import forecast as fc
 from projectlens.operators.reports import company_summary
@@ -67,3 +70,35 @@ def test_forecast_scores_every_open_task(t):
                                                                  "left_semi").count()
     assert scored.count() == open_rows
     assert scored.filter((F.col("risk") < 0) | (F.col("risk") > 1)).count() == 0
+
+
+def test_forecast_quality_on_held_out_tasks(t):
+    rows = fc.forecast_quality(t).orderBy("decile").collect()
+    cases = (t.task.join(t.project.select("pid", "end_date"), "pid").where(F.col("finishtime").isNotNull())
+             .where(F.col("accepttime") >= F.lit(fc.SPLIT_AT).cast("timestamp_ntz"))
+             .select("taskno", "accepttime", "finishtime", "end_date").distinct().collect())
+    late = [c.finishtime > c.end_date for c in cases]
+    assert [r.decile for r in rows] == list(range(1, 11)) and sum(r.tasks for r in rows) == len(cases)
+    assert sorted((r.tasks for r in rows), reverse=True) == [r.tasks for r in rows] and rows[0].tasks - rows[-1].tasks <= 1
+    assert sum(r.late for r in rows) == sum(late) and rows[0].late_share > rows[-1].late_share
+    slack = [(c.end_date - c.accepttime).total_seconds() for c in cases]
+    order = sorted(range(len(cases)), key=lambda i: -slack[i])
+    ranks = {i: place + 1 for place, i in enumerate(order)}
+    positives = sum(late)
+    by_slack = (sum(ranks[i] for i in ranks if late[i]) - positives * (positives + 1) / 2) / (positives * (len(late) - positives))
+    assert len({r.auc for r in rows}) == 1 and rows[0].auc >= by_slack - 0.05
+
+
+def test_places_follow_the_order(t):
+    placed = with_place(t.task.select("taskno", "eid"), F.col("eid").desc(), F.col("taskno")).collect()
+    expected = sorted(((r.eid, r.taskno) for r in t.task.collect()), key=lambda p: p[1])
+    expected.sort(key=lambda p: p[0], reverse=True)
+    assert [(r.eid, r.taskno) for r in sorted(placed, key=lambda r: r.place)] == expected
+    assert sorted(r.place for r in placed) == list(range(1, len(expected) + 1))
+
+
+def test_quality_without_anything_to_learn_from(spark):
+    held = [task(f"T{i}", "P1", "E1", finish=dt.datetime(2024, 2 + 6 * (i % 2), 1)) for i in range(3)]
+    rows = fc.forecast_quality(tables(spark, project=[project("P1")], task=held)).orderBy("decile").collect()
+    assert [(r.decile, r.tasks, r.auc) for r in rows] == [(1, 1, 0.5), (2, 1, 0.5), (3, 1, 0.5)]
+    assert fc.forecast_quality(tables(spark)).count() == 0
