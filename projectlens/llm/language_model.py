@@ -40,6 +40,7 @@ END_WORD = 0
 SPELT = 0.01
 WORDS, ARCS = 0, 1
 UNITS_PER_SHARD = 16
+MOST_PARTS = 1 << 22
 ASKED = "shard int, unit int, kind int, keys array<long>, times array<long>"
 ANSWERED = "unit int, kind int, keys array<long>, counts array<long>, weights array<float>"
 
@@ -66,18 +67,49 @@ def _stream(block: Block) -> tuple[np.ndarray, np.ndarray]:
     return out, bounds
 
 
-def _arcs(stream: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Each sign with the ``ORDER - 1`` before it, the latest in the lowest byte; ends stand before a text."""
-    place = np.arange(len(stream)) - np.repeat(bounds[:-1], np.diff(bounds))
-    keys = stream.astype(np.uint64)
-    for back in range(1, ORDER):
-        part = np.full(len(stream), END, np.uint64)
-        part[back:] = stream[: len(stream) - back]
-        part[place < back] = END
-        keys |= part << np.uint64(8 * back)
+def _arcs(stream: np.ndarray, bounds: np.ndarray, size: int = ORDER) -> np.ndarray:
+    """Each sign with the ``size - 1`` before it, the latest in the lowest byte; ends stand before a text."""
+    keys, width = stream.astype(np.uint64), 1
+    while width < size:
+        more = min(width, size - width)
+        keys[width:] |= (keys[:-width] & np.uint64((1 << 8 * more) - 1)) << np.uint64(8 * width)
+        width += more
+    ends = int.from_bytes(bytes([END]) * size)
+    for place in range(size - 1):
+        at = bounds[:-1][np.diff(bounds) > place] + place
+        own = (1 << 8 * (place + 1)) - 1
+        keys[at] = keys[at] & np.uint64(own) | np.uint64(ends & ~own)
     return keys
 
 
+class Lookup:
+    """Finds the places of keys that are all in ``known``, a whole array at a time."""
+
+    def __init__(self, known: np.ndarray) -> None:
+        self.known, self.bits = known, int(2 * len(known) + 2).bit_length()
+        self.slots = np.full(1 << self.bits, -1, np.int32)
+        left = np.arange(len(known))
+        aim = self._first_slot(known)
+        while len(left):
+            free = self.slots[aim] < 0
+            self.slots[aim[free]] = left[free]
+            waiting = self.slots[aim] != left
+            left, aim = left[waiting], (aim[waiting] + 1) & (len(self.slots) - 1)
+
+    def _first_slot(self, keys: np.ndarray) -> np.ndarray:
+        return (keys * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - self.bits)).astype(np.int64)
+
+    def places(self, keys: np.ndarray) -> np.ndarray:
+        aim = self._first_slot(keys)
+        found = self.slots[aim]
+        wrong = np.flatnonzero(self.known[found] != keys)
+        while len(wrong):
+            aim[wrong] = (aim[wrong] + 1) & (len(self.slots) - 1)
+            found[wrong] = self.slots[aim[wrong]]
+            wrong = wrong[self.known[found[wrong]] != keys[wrong]]
+        return found
+
+
 def _tokens(block: Block) -> tuple[np.ndarray, np.ndarray]:
     """Words and ends of all texts, with the bounds of each text."""
     hashes, bounds = block.word_hashes()
@@ -88,7 +120,7 @@ def _count_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often each sign follows each other one."""
     counts = np.zeros(1 << 16, np.int64)
     for block in blocks(batches):
-        counts += np.bincount((_arcs(*_stream(block)) & np.uint64(0xFFFF)).astype(np.int64), minlength=1 << 16)
+        counts += np.bincount(_arcs(*_stream(block), size=2).astype(np.int64), minlength=1 << 16)
     seen = np.flatnonzero(counts)
     yield pa.RecordBatch.from_pydict({"pair": seen, "times": counts[seen]})
 
@@ -130,16 +162,17 @@ def _asker(shards: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.Reco
         found = defaultdict(list)
         for block in blocks(batches):
             units = block.rows.column("unit").to_numpy()
-            learned = block.rows.column("learned").to_numpy(zero_copy_only=False).astype(np.int64)
+            learned = block.rows.column("learned").to_numpy(zero_copy_only=False)
             stream, signs = _stream(block)
             tokens, words = _tokens(block)
             for kind, keys, bounds in ((WORDS, tokens, words), (ARCS, _arcs(stream, signs), signs)):
                 text = np.repeat(np.arange(len(units)), np.diff(bounds))
                 for unit in np.unique(units):
-                    own = units[text] == unit
                     parts = found[int(unit), kind]
-                    parts.append(_merged([(keys[own], learned[text[own]])]))
-                    if len(parts) > 1 and sum(len(k) for k, _ in parts[1:]) > len(parts[0][0]):
+                    for counts in (True, False):
+                        own, times = np.unique(keys[((units == unit) & (learned == counts))[text]], return_counts=True)
+                        parts.append((own, times * counts))
+                    if sum(len(k) for k, _ in parts) > len(parts[0][0]) + MOST_PARTS:
                         parts[:] = [_merged(parts)]
         for (unit, kind), parts in found.items():
             keys, times = _merged(parts)
@@ -184,11 +217,10 @@ def _answerer(pairs: np.ndarray) -> Callable[[pa.Table], pa.Table]:
     return answer
 
 
-def _known(answers: pa.Table, kind: int, column: str) -> tuple[np.ndarray, np.ndarray]:
+def _known(answers: pa.Table, kind: int, column: str) -> tuple[Lookup, np.ndarray]:
     rows = answers.filter(pc.equal(answers.column("kind"), kind)).combine_chunks()
-    keys = rows.column("keys").combine_chunks().flatten().to_numpy().view(np.uint64)
-    order = np.argsort(keys)
-    return keys[order], rows.column(column).combine_chunks().flatten().to_numpy()[order]
+    keys, values = (rows.column(c).combine_chunks().flatten().to_numpy() for c in ("keys", column))
+    return Lookup(keys.view(np.uint64)), values
 
 
 def text_scores(letters: np.ndarray, counts: np.ndarray, text: np.ndarray, size: int) -> np.ndarray:
@@ -212,8 +244,8 @@ def _walker(size: int, schema: pa.Schema) -> Callable[[pa.Table, pa.Table], pa.T
             tokens, bounds = _tokens(block)
             n = block.rows.num_rows
             text = np.repeat(np.arange(n), np.diff(bounds))
-            count = counts[np.searchsorted(words, tokens)]
-            weight = weights[np.searchsorted(arcs, _arcs(stream, signs))].astype(np.float64)
+            count = counts[words.places(tokens)]
+            weight = weights[arcs.places(_arcs(stream, signs))].astype(np.float64)
             begins = np.flatnonzero(np.append(True, (stream[:-1] == 32) | (stream[:-1] == END)))
             scored.append(pa.RecordBatch.from_arrays(
                 [block.rows.column("others"), pa.array(np.diff(bounds)), pa.array(np.bincount(text[count > 0], minlength=n)),
