@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from projectlens.model import TASK
 from projectlens.operators import analytics as an
 from projectlens.operators import changes as ch
-from projectlens.operators import forecast, merging
+from projectlens.operators import company_shares, forecast, merging
 from projectlens.operators import intake as intake_ops
 from projectlens.operators import progress as prog
 from projectlens.operators import org
@@ -422,6 +422,16 @@ def sql_table_functions(spark: SparkSession, base_dir: str) -> DataFrame:
     return sql_functions.function_row_counts(spark, _tables(spark, base_dir))
 
 
+# ---- what companies carry
+
+def project_cost_shares(spark: SparkSession, base_dir: str) -> DataFrame:
+    return company_shares.project_cost_shares(_tables(spark, base_dir))
+
+
+def task_completion_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    return company_shares.task_completion_curve(_tables(spark, base_dir))
+
+
 # ---- forecasting
 
 def task_overrun_forecast(spark: SparkSession, base_dir: str) -> DataFrame:

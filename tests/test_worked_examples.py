@@ -9,6 +9,7 @@ from helpers import same_bag, spark_rows
 from projectlens.model import TASK_CHANGES
 from projectlens.operators import analytics as an
 from projectlens.operators import changes as ch
+from projectlens.operators import company_shares as shares
 from projectlens.operators import progress as prog
 from projectlens.operators import reports as rep
 
@@ -55,6 +56,23 @@ def test_summary(t, summary):
     same_bag(plain, EXPECTED[summary])
 
 
+def test_costs_are_shared_to_the_cent(spark):
+    t = tables(spark, company=[company(c) for c in ("CO1", "CO2", "CO10")], department=[department(f"D{c[2:]}", c) for c in ("CO1", "CO2", "CO10")],
+               employee=[employee("E1"), employee("E2", did="D2"), employee("E3", did="D10"), employee("E3", did="D10")],
+               project=[project("P1", cost="100.00"), project("P2", cost="-0.05"), project("P3")],
+               task=[task(f"T{i}", pid, eid) for i, (pid, eid) in enumerate(
+                   [("P1", "E1"), ("P1", "E2"), ("P1", "E3"), ("P2", "E1"), ("P2", "E2"), ("P3", "E9")])])
+    assert sorted(spark_rows(shares.project_cost_shares(t)), key=str) == sorted([
+        ("P1", "100.00", "CO1", 1, "33.34"), ("P1", "100.00", "CO10", 1, "33.33"), ("P1", "100.00", "CO2", 1, "33.33"),
+        ("P2", "-0.05", "CO1", 1, "-0.02"), ("P2", "-0.05", "CO2", 1, "-0.03"), ("P3", "100.00", None, 0, "100.00")], key=str)
+
+
+def test_open_share_counts_unfinished_tasks_until_today(t):
+    # on 2024-02-10: T4 took 0 days, T1 took 31, T2 and T3 have been open for 40
+    rows = spark_rows(shares.task_completion_curve(t, dt.datetime(2024, 2, 10)))
+    assert sorted(rows) == [("CO1", 0, 4, 1, 0.75), ("CO1", 31, 3, 1, 0.5)]
+
+
 def test_overdue_open_tasks(t):
     rows = spark_rows(an.overdue_open_tasks(t, dt.datetime(2024, 7, 2)))
     assert rows == [("T2", "P1", "E2", "2024-06-30 00:00:00", 2)]
