@@ -18,6 +18,10 @@ fewer than ``MATCHES`` can be left out (a linked pair does so about once in
 Candidates agreeing in ``MATCHES`` coordinates are confirmed on the full
 shingle sets. Texts with equal sets are one class from the start, so exact
 copies are never paired.
+
+Tables that grow with the corpus are joined by sorting both sides: as
+compressed files of numbers they look small enough to broadcast long before
+the driver could hold them.
 """
 
 from __future__ import annotations
@@ -112,7 +116,7 @@ def _posting_lists(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
     shared = posted.groupBy("key").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
     own = Window.partitionBy("row")
     lists = (
-        posted.join(shared, "key")
+        posted.join(shared.hint("merge"), "key")
         .withColumn("values", F.count(F.lit(1)).over(own)).withColumn("spread", F.sum("texts").over(own))
         .withColumn("rarity", F.row_number().over(own.orderBy("texts", "key")))
         .where(F.col("rarity") <= F.col("values") - MATCHES + 1).select("key", "row", "spread"))
@@ -128,13 +132,13 @@ def _posting_lists(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
 def _candidates(lists: DataFrame, pivots: DataFrame, classes: DataFrame, least_percent: int) -> DataFrame:
     """Pairs (row, pivot) that share a posting list and agree in ``MATCHES`` coordinates."""
     pivots = pivots.select("key", F.col("row").alias("pivot"), F.col("spread").alias("width"))
-    pairs = stored(lists.join(pivots, "key").where("width > spread OR (width = spread AND pivot < row)")
+    pairs = stored(lists.join(pivots.hint("merge"), "key").where("width > spread OR (width = spread AND pivot < row)")
                    .select("row", "pivot").distinct(), "near-met")
     classes = _perhaps_among(classes, pairs.select("row").union(pairs.select("pivot")))
     mine = classes.select("row", F.col("signature").alias("mine"), F.col("n_shingles").alias("n"))
     theirs = classes.select(F.col("row").alias("pivot"), F.col("signature").alias("theirs"), F.col("n_shingles").alias("m"))
     agreeing = F.size(F.filter(F.zip_with("mine", "theirs", lambda a, b: a == b), lambda same: same))
-    return (pairs.join(mine, "row").join(theirs, "pivot")
+    return (pairs.join(mine.hint("merge"), "row").join(theirs.hint("merge"), "pivot")
             .where(100 * F.least("n", "m") >= least_percent * F.greatest("n", "m"))
             .withColumn("matches", agreeing).where(F.col("matches") >= MATCHES)
             .select("row", "pivot", "n", "m"))
@@ -142,8 +146,8 @@ def _candidates(lists: DataFrame, pivots: DataFrame, classes: DataFrame, least_p
 
 def _confirmed(pairs: DataFrame, runs: DataFrame, least_percent: int) -> DataFrame:
     """The pairs whose full shingle sets reach the similarity."""
-    both = (pairs.join(runs.withColumnRenamed("runs", "mine"), "row")
-            .join(runs.select(F.col("row").alias("pivot"), F.col("runs").alias("theirs")), "pivot")
+    both = (pairs.join(runs.withColumnRenamed("runs", "mine").hint("merge"), "row")
+            .join(runs.select(F.col("row").alias("pivot"), F.col("runs").alias("theirs")).hint("merge"), "pivot")
             .withColumn("common", F.size(F.array_intersect("mine", "theirs"))))
     return both.where(100 * F.col("common") >= least_percent * (F.col("n") + F.col("m") - F.col("common"))).select(
         "row", "pivot")
@@ -174,17 +178,17 @@ def _block_links(least_percent: int) -> Callable[[pa.Table], pa.Table]:
 def _links_within_long_lists(members: DataFrame, pivots: DataFrame, components: DataFrame, runs: DataFrame,
                              least_percent: int) -> DataFrame:
     """Links between texts of one long list that are in different components."""
-    component = components.select(F.col("node").alias("row"), "component")
+    component = components.select(F.col("node").alias("row"), "component").hint("merge")
     placed = (members.join(component, "row", "left")
               .select("key", "row", F.coalesce("component", "row").alias("component")))
     main = (pivots.where("rank = 1").select("key", "row").join(component, "row", "left")
             .select("key", F.coalesce("component", "row").alias("main")))
-    placed = stored(placed.join(main, "key").select("key", "row", "component",
-                                                    (F.col("component") != F.col("main")).alias("apart")), "near-long")
+    placed = stored(placed.join(main.hint("merge"), "key").select("key", "row", "component",
+                                                                  (F.col("component") != F.col("main")).alias("apart")), "near-long")
     counts = placed.groupBy("key").agg(
         F.ceil(F.count(F.lit(1)) / BLOCK_TEXTS).alias("parts"),
         F.ceil(F.count_if("apart") / BLOCK_TEXTS).alias("apart_parts")).where("apart_parts > 0")
-    dealt = placed.join(counts, "key")
+    dealt = placed.join(counts.hint("merge"), "key")
     part, apart_part = (F.pmod(F.xxhash64("row"), F.col(c)) for c in ("parts", "apart_parts"))
     every = lambda c: F.explode(F.sequence(F.lit(0), F.col(c) - 1))
     columns = ["key", "row", "component"]
@@ -192,7 +196,7 @@ def _links_within_long_lists(members: DataFrame, pivots: DataFrame, components:
              .withColumn("apart", F.lit(False)))
     apart = (dealt.where("apart").select(*columns, apart_part.alias("apart_part"), every("parts").alias("part"))
              .withColumn("apart", F.lit(True)))
-    return (whole.unionByName(apart).join(runs, "row").groupBy("key", "part", "apart_part")
+    return (whole.unionByName(apart).join(runs.hint("merge"), "row").groupBy("key", "part", "apart_part")
             .applyInArrow(_block_links(least_percent), "row long, pivot long"))
 
 
@@ -226,20 +230,20 @@ def near_groups(docs: DataFrame, keep_text: bool = True, text: str = "text", ord
     lists, pivots = _posting_lists(classes)
     pairs = stored(_candidates(lists, pivots, classes, least_percent), "near-candidates")
     long_keys = lists.groupBy("key").agg(F.count(F.lit(1)).alias("texts")).where(F.col("texts") > PIVOTS + 1)
-    members = stored(lists.join(long_keys, "key").select("key", "row"), "near-long")
+    members = stored(lists.join(long_keys.hint("merge"), "key").select("key", "row"), "near-long")
     named = stored(pairs.select("row").union(pairs.select("pivot")).union(members.select("row")).distinct(), "near-named")
-    runs = stored(_perhaps_among(texts.select("row", "text"), named).join(named, "row").mapInArrow(
+    runs = stored(_perhaps_among(texts.select("row", "text"), named).join(named.hint("merge"), "row").mapInArrow(
         _lister(words), "row long, runs array<int>"), "near-shingles")
     links = stored(_confirmed(pairs, runs, least_percent), "near-links")
     components = connected_components(links, "row", "pivot")
     more = stored(_links_within_long_lists(members, pivots, components, runs, least_percent), "near-links")
     if not more.isEmpty():
         components = connected_components(links.union(more), "row", "pivot")
-    grouped = sets.join(components.withColumnRenamed("node", "row"), "row", "left").withColumn(
+    grouped = sets.join(components.withColumnRenamed("node", "row").hint("merge"), "row", "left").withColumn(
         "component", F.coalesce("component", "row"))
     firsts = grouped.groupBy("component").agg(F.min("lowest").alias("group"), F.min_by("first", "lowest").alias("keep"))
-    found = grouped.join(firsts, "component").select("digest", "group", "keep")
-    answer = signed.drop("signature").join(found, "digest", "left")
+    found = grouped.join(firsts.hint("merge"), "component").select("digest", "group", "keep")
+    answer = signed.drop("signature").join(found.hint("merge"), "digest", "left")
     group = F.coalesce("group", "order")
     return answer.select("others", *["text"] * keep_text, "n_shingles",
                          F.when(group != LAST, group).alias("group"),

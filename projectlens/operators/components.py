@@ -22,7 +22,8 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     to its smallest neighbour, then its smaller neighbours likewise, so the
     links shrink towards one star per component in a logarithmic number of
     passes. Neighbour minima are pre-aggregated, so a node with very many
-    links is never gathered in one task.
+    links is never gathered in one task. Joins sort both sides, since compressed
+    links take several times their size once they are broadcast.
     """
     ends = links.select(F.col(left).alias("a"), F.col(right).alias("b")).where("a <> b")
     current = stored(ends.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct(),
@@ -31,10 +32,10 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     while seen[0]:
         both = current.union(current.select("v", "u"))
         lowest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        large = both.where("v > u").join(lowest, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        large = both.where("v > u").join(lowest.hint("merge"), "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         large = stored(large, "components")
         lowest = large.groupBy("u").agg(F.min("v").alias("m"))
-        small = (large.join(lowest, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        small = (large.join(lowest.hint("merge"), "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
                  .union(lowest.select("u", F.col("m").alias("v"))).distinct())
         current = stored(small, "components")
         now = _signature(current)
