@@ -84,7 +84,7 @@ def _settle(leads: DataFrame) -> DataFrame:
         groups = digits.groupBy("group", "digit").agg(
             F.count(F.lit(1)).alias("rows"), F.sum("size").alias("group_size"), F.max("order").alias("keep_order"),
             F.max_by("row", "order").alias("keep_row"))
-        split = stored(digits.join(groups, ["group", "digit"]).select(
+        split = stored(digits.join(groups.hint("merge"), ["group", "digit"]).select(
             "row", "order", "size", "group_size", "keep_order", "keep_row",
             F.when((F.col("rows") > 1) & (F.col("rest") != ""), F.col("rest")).alias("rest")), "radix")
         settled = split.where("rest is null").select("row", "group_size", "keep_order", "keep_row")
@@ -116,7 +116,7 @@ def exact_groups(docs: DataFrame, text: str = "text", order: str = "doc_id") ->
         T.StructField("text_sha256", T.StringType())])
     marked = stored(rows.mapInArrow(_merge_locally, schema), "exact-dedup")
     groups = _settle(marked.where("size > 0").select("row", "order", "size", "text"))
-    return (marked.join(groups.withColumnRenamed("row", "lead"), "lead")
+    return (marked.join(groups.withColumnRenamed("row", "lead").hint("merge"), "lead")
             .select("others", "text", (F.col("row") == F.col("keep_row")).alias("kept"),
                     F.when(F.col("keep_order") != smallest, F.col("keep_order")).alias("keep_order"),
                     "group_size", "text_sha256"))
