@@ -5,7 +5,8 @@ job that returns its violations as (table_name, rule, column_name, row_key,
 value), all text. Row-level rules (required values, lengths, allowed
 values) are evaluated together in one pass per table by exploding an array
 of candidate violations; keys and uniqueness are aggregations; references
-are anti-joins against the parent's distinct keys.
+are values that occur in the child and not in the parent, found by grouping
+both together.
 """
 
 from __future__ import annotations
@@ -16,7 +17,9 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from projectlens.functions.bitmap import perhaps_among
 from projectlens.model import GENDERS, LOAD_ORDER, SPECS, VIOLATION, Tables
+from projectlens.session import stored
 
 DEFAULT_CUTOFF = dt.datetime(2020, 1, 1)
 ROW_RULES = ("not_null", "length", "domain")
@@ -118,20 +121,30 @@ def check_unique(t: Tables) -> DataFrame:
     return _union([unique_violations(t.get(n), n) for n in ("customer", "employee")])
 
 
+def _without_parent(references: DataFrame, keys: DataFrame) -> DataFrame:
+    """Distinct values of the one column of ``references`` that ``keys`` does not hold, nulls left out.
+
+    One aggregation of both sides together: a task holds each value once and
+    sorts nothing.
+    """
+    held = references.toDF("_ref").withColumn("_held", F.lit(False)).union(keys.withColumn("_held", F.lit(True)))
+    return (held.where(F.col("_ref").isNotNull()).groupBy("_ref").agg(F.max("_held").alias("_held"))
+            .where("NOT _held").select("_ref"))
+
+
 def foreign_key_violations(t: Tables, name: str) -> list[DataFrame]:
     spec = SPECS[name]
     child = t.get(name)
     parts = []
     for fk in spec.foreign_keys:
-        parent_keys = t.get(fk.parent).select(F.col(fk.parent_column).alias("_ref")).distinct()
-        refs = child.filter(F.col(fk.column).isNotNull()).select(F.col(fk.column).alias("_ref"))
-        # Missing values are found among the distinct references first, so the
-        # child rows are only matched against the (usually tiny) set of
-        # orphan values instead of being shuffled by reference.
-        missing = refs.distinct().join(parent_keys, "_ref", "left_anti")
-        orphans = (child.filter(F.col(fk.column).isNotNull())
-                   .select(F.col(spec.key).alias("row_key"), F.col(fk.column).alias("_ref"))
-                   .join(missing, "_ref", "left_semi"))
+        # Missing values are found among the distinct references first. A bitmap
+        # of them leaves out nearly all sound child rows while they are scanned,
+        # so only the few others are shuffled by reference. (A semi-join would be
+        # moved in front of the bitmap.)
+        missing = stored(_without_parent(child.select(fk.column), t.get(fk.parent).select(fk.parent_column)),
+                         f"orphans-{name}")
+        rows = child.select(F.col(spec.key).alias("row_key"), F.col(fk.column).alias("_ref"))
+        orphans = perhaps_among(rows, "_ref", missing).join(missing.hint("merge"), "_ref")
         parts.append(orphans.select(F.lit(name).alias("table_name"), F.lit("foreign_key").alias("rule"),
                                     F.lit(fk.column).alias("column_name"), "row_key",
                                     F.col("_ref").alias("value")))
@@ -156,15 +169,20 @@ def check_delete_restrict(t: Tables, cutoff=DEFAULT_CUTOFF) -> DataFrame:
                     F.col("pid").alias("value")))
 
 
-def all_violations(t: Tables) -> DataFrame:
-    """Every rule over every table (row rules in one pass per table)."""
+def all_violations(t: Tables, keyed: Tables | None = None) -> DataFrame:
+    """Every rule over every table (row rules in one pass per table).
+
+    ``keyed`` can give the same rows before columns were derived: no key,
+    reference or unique value is derived, so these rules can do without.
+    """
+    keyed = keyed or t
     parts = []
     for n in LOAD_ORDER:
         parts.append(row_rule_violations(t.get(n), n))
-        parts.append(primary_key_violations(t.get(n), n))
+        parts.append(primary_key_violations(keyed.get(n), n))
         if SPECS[n].unique:
-            parts.append(unique_violations(t.get(n), n))
-        parts.extend(foreign_key_violations(t, n))
+            parts.append(unique_violations(keyed.get(n), n))
+        parts.extend(foreign_key_violations(keyed, n))
     return _union(parts)
 
 

@@ -99,3 +99,12 @@ def test_readers_keep_the_old_tables_when_a_load_breaks_off(spark, scratch):
     assert all(released.read(n).count() == first[n].count() for n in LOAD_ORDER)
     released.publish(emptied)
     assert [released.read("company", version).count() for version in (1, 2, None)] == [first["company"].count(), 0, 0]
+
+
+def test_references_without_parent_are_found_without_sorting(spark):
+    references = spark.createDataFrame([("a",), ("a",), ("b",), ("B",), (None,)], "did string")
+    keys = spark.createDataFrame([("b",), ("b",), ("c",), (None,)], "key string")
+    missing = qa._without_parent(references, keys)
+    plan = missing._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" not in plan and plan.count("Exchange") == 1
+    assert sorted(r[0] for r in missing.collect()) == ["B", "a"]
