@@ -10,7 +10,7 @@ to, so a chain of n managers takes about log2(n) rounds.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from projectlens.model import LOAD_ORDER, SPECS, Tables
@@ -29,6 +29,18 @@ def _repeated(rows: DataFrame, column: str) -> DataFrame:
     return rows.where(F.col(column).isNotNull()).groupBy(column).count().where("count > 1").select(column)
 
 
+def _delivered(rows: DataFrame, key: str) -> DataFrame:
+    """The distinct ``rows`` with ``_key``: another one has the same key.
+
+    Equal rows have equal keys, so one shuffle by key serves both. Rows
+    without a key are spread by all their values.
+    """
+    apart = F.when(F.col(key).isNull(), F.xxhash64(*rows.columns))
+    rows = rows.withColumn("_apart", apart).repartition(key, "_apart").distinct()
+    same = F.count(F.lit(1)).over(Window.partitionBy(key, "_apart"))
+    return rows.withColumn("_key", F.col(key).isNotNull() & (same > 1)).drop("_apart")
+
+
 def _missing(rows: DataFrame, column: str, loaded: DataFrame) -> DataFrame:
     """Values of ``column`` that are no loaded key."""
     keys = loaded.toDF(column)
@@ -64,11 +76,11 @@ def judge_entities(t: Tables) -> dict[str, DataFrame]:
     loaded: dict[str, DataFrame] = {}
     for name in LOAD_ORDER:
         spec = SPECS[name]
-        rows = t.get(name).select(*[c for c in spec.columns if c not in spec.derived]).distinct()
+        rows = t.get(name).select(*[c for c in spec.columns if c not in spec.derived])
         columns = rows.columns
-        rows = stored(rows, f"delivered-{name}")
+        rows = stored(_delivered(rows, spec.key), f"delivered-{name}")
         flags: dict[str, list[str]] = {"primary_key": ["_key"], "unique": [], "foreign_key": []}
-        marked = _flag(rows, _repeated(rows, spec.key), spec.key, "_key")
+        marked = rows
         for column in spec.unique:
             marked = _flag(marked, _repeated(rows, column), column, f"_{column}_repeats")
             flags["unique"].append(f"_{column}_repeats")

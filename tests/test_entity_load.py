@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from builders import company, customer, department, employee, project, requirement, tables, task
 from helpers import duck, duck_rows, same_bag, spark_rows
 from projectlens.model import LOAD_ORDER, SPECS
-from projectlens.operators.entity_load import ENTITY_LOAD_SQL
+from projectlens.operators.entity_load import ENTITY_LOAD_SQL, _delivered
 from projectlens.operators.quality import all_violations
 from projectlens.plans import loads
 from projectlens.sources.published import Releases
@@ -80,3 +80,11 @@ def test_whole_tables(spark, data_root, scratch, folder):
     assert all_violations(loaded).count() == 0
     assert all(loaded.get(n).schema.names == SPECS[n].columns for n in LOAD_ORDER)
     assert loaded.project.where(F.col("progress").isNull()).count() == 0
+
+
+def test_one_shuffle_finds_equal_rows_and_repeated_keys(spark):
+    rows = spark.createDataFrame([("a", 1), ("a", 1), ("b", 1), ("b", 2), (None, 1), (None, 1), (None, 2)], "key string, n int")
+    found = _delivered(rows, "key")
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert sorted(map(tuple, found.collect()), key=str) == [
+        ("a", 1, False), ("b", 1, True), ("b", 2, True), (None, 1, False), (None, 2, False)]
