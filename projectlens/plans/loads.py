@@ -64,7 +64,7 @@ def rebuild_tables(t: Tables, target_dir: str, as_of=DEFAULT_AS_OF, note: str =
     cached = qa.persisted(t)
     try:
         derived = derive_all(cached, as_of)
-        counts = qa.violation_counts(qa.all_violations(derived))
+        counts = qa.violation_counts(qa.all_violations(derived, keyed=cached))
         rows = [cached.get(n).agg(F.count(F.lit(1)).alias("rows_in"))
                 .select(F.lit(n).alias("table_name"), "rows_in") for n in LOAD_ORDER]
         rows_in = rows[0]
