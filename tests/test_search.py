@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from builders import company, customer, employee, tables
+from builders import company, customer, department, employee, project, requirement, tables, task
 from projectlens.model import LOOKUP_REQUESTS
 from projectlens.operators import reports as rep
 from projectlens.operators import search
@@ -130,3 +130,50 @@ def test_lookup_rows_and_sql_calls_agree(spark, sf_tables):
 def test_row_counts_call_exact_functions_with_an_id(spark, sf_tables):
     counts = {r.function_name: r.row_count for r in sql_functions.function_row_counts(spark, sf_tables[0]).collect()}
     assert counts["task_timeliness"] >= 1 and counts["requirement_details"] >= 1 and len(counts) == 12
+
+
+def steps_after_repeating(df):
+    """Names of the plan's steps that rows go through once they have been repeated per request."""
+    above, found, repeats = [], set(), 0
+    for line in df._jdf.queryExecution().executedPlan().toString().splitlines():
+        step = line.lstrip(" :+-")
+        depth = len(line) - len(step)
+        above = [(d, s) for d, s in above if d < depth]
+        if "Generate explode(_requests" in step:
+            repeats += 1
+            found |= {s for _, s in above}
+        above.append((depth, step))
+    return repeats, found
+
+
+def made_up_tables(spark):
+    """Two equal rows of one employee, a manager, and tasks, all made up."""
+    return tables(spark, company=[company("CO1"), company("CO2", "Ann & Co")], department=[department("D1", "CO1")],
+                  customer=[customer("C1")], requirement=[requirement("R1", "C1")],
+                  project=[project("P1"), project("P2", cost="7.50")],
+                  employee=[employee("E1", manager="E2"), employee("E1", manager="E2"), employee("E2", "Bo", "Ann"),
+                            employee("E3", None, "Ann")],
+                  task=[task("T1", "P1", "E1"), task("T2", "P2", "E1", "Open", None), task("T3", "P2", "E3")])
+
+
+@pytest.mark.parametrize("answer, repeats", [(search.batch_lookup, 11), (search.batch_lookup_rows, 11), (search.entity_search, 3)])
+def test_answers_are_never_shuffled_per_request(spark, answer, repeats):
+    requests = spark.createDataFrame([(i, "employee_tasks", "%") for i in range(3)], LOOKUP_REQUESTS)
+    number, steps = steps_after_repeating(answer(made_up_tables(spark), requests))
+    assert number == repeats
+    assert not [s for s in steps if "Exchange" in s or "Join" in s or "Sort" in s or "Aggregate" in s]
+
+
+def test_equal_requests_and_equal_rows_keep_their_number(spark):
+    t = made_up_tables(spark)
+    calls = [(report, text) for report in search.LOOKUP_REPORTS for text in ("E1", "ann", "%", "CO1", "T1", "R1")]
+    requests = spark.createDataFrame([(n * 100 + i, *call) for i, call in enumerate(calls) for n in range(2)], LOOKUP_REQUESTS)
+    got = {}
+    for r in search.batch_lookup(t, requests).collect():
+        got.setdefault(r.request_id, []).append(r.result)
+    for report in ("employee_tasks", "manager_projects", "timeliness_by_name", "company_summary"):
+        for text in ("E1", "ann", "%"):
+            single = search.single_call(t, report, text)
+            want = sorted(r.j for r in single.select(F.to_json(F.struct(*single.columns)).alias("j")).collect())
+            i = calls.index((report, text))
+            assert sorted(got.get(i, [])) == sorted(got.get(100 + i, [])) == want, (report, text)
