@@ -48,10 +48,10 @@ def _row_rule_candidates(name: str, rules: tuple[str, ...]) -> list[Column]:
     return out
 
 
-def broken_row_rules(name: str) -> Column:
-    """Names of the row-level rules that a row of table ``name`` breaks."""
-    found = F.filter(F.array(*_row_rule_candidates(name, ROW_RULES)), lambda v: v.isNotNull())
-    return F.array_distinct(F.transform(found, lambda v: v["rule"]))
+def broken_row_rules(name: str) -> dict[str, Column]:
+    """For each row-level rule of table ``name``, whether a row breaks it."""
+    candidates = {rule: _row_rule_candidates(name, (rule,)) for rule in ROW_RULES}
+    return {rule: F.coalesce(*found).isNotNull() for rule, found in candidates.items() if found}
 
 
 def row_rule_violations(df: DataFrame, name: str, rules: tuple[str, ...] = ROW_RULES) -> DataFrame:
@@ -61,8 +61,9 @@ def row_rule_violations(df: DataFrame, name: str, rules: tuple[str, ...] = ROW_R
     if not candidates:
         return df.sparkSession.createDataFrame([], VIOLATION)
     found = F.filter(F.array(*candidates), lambda v: v.isNotNull())
-    return (df.select(F.col(spec.key).cast("string").alias("row_key"), found.alias("v"))
-            .filter(F.size("v") > 0)
+    # Sound rows leave before an array is built for each.
+    return (df.where(F.coalesce(*candidates).isNotNull())
+            .select(F.col(spec.key).cast("string").alias("row_key"), found.alias("v"))
             .select(F.explode("v").alias("v"), "row_key")
             .select(F.lit(name).alias("table_name"), "v.rule", "v.column_name", "row_key", "v.value"))
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from builders import company, customer, department, employee, project, requirement, tables, task
 from helpers import duck, duck_rows, same_bag, spark_rows
 from projectlens.model import LOAD_ORDER, SPECS
+from projectlens.operators import entity_load
 from projectlens.operators.entity_load import ENTITY_LOAD_SQL, _delivered
 from projectlens.operators.quality import all_violations
 from projectlens.plans import loads
@@ -88,3 +89,23 @@ def test_one_shuffle_finds_equal_rows_and_repeated_keys(spark):
     assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
     assert sorted(map(tuple, found.collect()), key=str) == [
         ("a", 1, False), ("b", 1, True), ("b", 2, True), (None, 1, False), (None, 2, False)]
+
+
+def test_only_rows_in_doubt_are_set_aside_for_comparison(spark, monkeypatch):
+    aside, stored = {}, entity_load.stored
+
+    def counted(df, name):
+        out = stored(df, name)
+        aside[name] = aside.get(name, 0) + out.count()
+        return out
+
+    monkeypatch.setattr(entity_load, "stored", counted)
+    tasks = [task(f"T{i}", "P1", "E1") for i in range(1000)]
+    tasks += [tasks[5], task("T6", "P1", "E1", "Open"), task("T2000", "P9", "E1"), task(None, "P1", "E1")]
+    t = tables(spark, company=[company("CO1")], department=[department("D1", "CO1")], customer=[customer("C1")],
+               requirement=[requirement("R1", "C1")], project=[project("P1")], employee=[employee("E1")], task=tasks)
+    judged = entity_load.judge_entities(t)["task"]
+    failing = sorted((str(r.taskno), r.reasons) for r in judged.where("size(reasons) > 0").collect())
+    assert failing == [("None", ["not_null"]), ("T2000", ["foreign_key"]), ("T6", ["primary_key"]), ("T6", ["primary_key"])]
+    assert judged.count() == 1003
+    assert sum(n for name, n in aside.items() if name.endswith("-task") and name != "judged-task") < 20
